@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wardlens.functions.values import as_column
 
 _DATE_AND_TIME = r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
 _FRACTION = r"(?:\.\d+)?"
+_EPOCH, _AFTER_ALL_TIMES = "timestamp_ntz'1970-01-01'", "timestamp_ntz'10000-01-01'"
 
 
 def parse_time(text: Column | str, fractions: bool = False) -> Column:
@@ -38,6 +41,19 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / 86400
 
 
+def time_order(time: Column | str, tie: Column | str, priority: Column | str | None = None) -> Column:
+    """One number that sorts rows by time (nulls last), then by a ``priority`` below 16, then by an integer.
+
+    As the key of ``min_by`` or ``max_by``, a struct of the three would make Spark sort all rows. A decimal
+    keeps the aggregation hashed.
+    """
+    seconds = (F.coalesce(as_column(time), F.expr(_AFTER_ALL_TIMES)) - F.expr(_EPOCH)).cast("decimal(18,6)")
+    slot = (seconds * 1_000_000).cast("long") * 16
+    if priority is not None:
+        slot += as_column(priority)
+    return slot * F.lit(Decimal(2**64)) + as_column(tie)
+
+
 def window_end(start: Column | str, hours: float) -> Column:
     """The time ``hours`` after ``start``."""
     return as_column(start) + F.make_dt_interval(secs=F.lit(hours * 3600))

@@ -27,11 +27,16 @@ def constant(value: Sequence | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_finite(value: Column | str) -> Column:
+    """False for NaN and both infinities, and null for null."""
+    # Spark orders NaN above infinity, so one comparison rejects all three.
+    return F.abs(as_column(value)) < math.inf
+
+
 def finite(value: Column | str) -> Column:
     """The value as a double, with NaN and both infinities turned into null."""
     number = as_column(value).cast("double")
-    # Spark orders NaN above infinity, so one comparison rejects all three.
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(is_finite(number), number)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -44,11 +49,6 @@ def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def within(value: Column, low: float, high: float, closed: bool) -> Column:
-    """Whether the value lies between the limits, which count as inside only if ``closed``."""
-    return value.between(low, high) if closed else (value > low) & (value < high)
-
-
 def recode(value: Column | str, mapping: Mapping) -> Column:
     """Look the value up in a short mapping; anything unlisted becomes null."""
     value = as_column(value)

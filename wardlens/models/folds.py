@@ -20,8 +20,8 @@ _MIN_TASK_CELLS = 500_000
 _MAX_TASK_CELLS = 16_000_000
 
 
-def training_rows(df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Store ``label``, ``features`` and ``keep`` in a layout that depends on their content alone.
+def training_rows(df: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
+    """Store ``label``, ``features`` and the ``keys`` of a row in a layout that depends on the keys alone.
 
     Learners draw their samples by partition and position, so this makes a fit repeatable whatever the
     input files look like and whichever executors are lost. Small inputs get few partitions, because each
@@ -32,9 +32,8 @@ def training_rows(df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFr
         raise UnusableData("There are no training rows.")
     busy_cores = min(math.ceil(cells / _MIN_TASK_CELLS), parallelism(df.sparkSession))
     partitions = max(math.ceil(cells / _MAX_TASK_CELLS), busy_cores)
-    identity = F.xxhash64(*df.columns)
-    ordered = df.repartition(partitions, identity).sortWithinPartitions(identity)
-    return materialize(ordered.select(F.col(label).alias("label"), "features", *keep))
+    rows = df.select(F.col(label).alias("label"), "features", *keys)
+    return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,8 @@ class Folds:
     @classmethod
     def of(cls, assigned: DataFrame, label: str, count: int = FOLDS) -> Folds:
         """Store the result of :func:`assign_folds` or :func:`oversample_within_folds` for fitting."""
-        return cls(training_rows(assigned, label, ["fold", "fit_only"]), count)
+        keys = [name for name in assigned.columns if name not in (label, "features")]
+        return cls(training_rows(assigned, label, keys), count)
 
     @staticmethod
     def is_fitted(fold: int) -> Column:
@@ -63,20 +63,21 @@ class Folds:
         return self.rows.where(self.is_fitted(fold))
 
     def held_out(self, fold: int) -> DataFrame:
-        """The rows that the fold's model is judged on."""
+        """The rows that the fold's model is scored on."""
         return self.rows.where((F.col("fold") == fold) & ~F.col("fit_only"))
 
 
 def assign_folds(df: DataFrame, label: str, keys: Sequence[str], count: int = FOLDS) -> DataFrame:
     """Stratified folds of the rows as they are."""
-    return stratified_folds(df.select(*keys, label, "features"), label, keys, count).withColumn("fit_only", F.lit(False))
+    assigned = stratified_folds(df.select(*keys, label, "features"), label, keys, count)
+    return assigned.withColumn("fit_only", F.lit(False))
 
 
 def oversample_within_folds(
     real: DataFrame, label: str, key: str, count: int = FOLDS, recall: float | None = None
 ) -> DataFrame:
     """Stratified folds of real rows, each balanced by synthetic rows made from its fitted part alone."""
-    assigned = materialize(assign_folds(real, label, [key], count))
+    assigned = materialize(assign_folds(real, label, [key], count).withColumn("copy_no", F.lit(0)))
 
     def made_for(fold: int) -> DataFrame:
         added = synthetic_rows(assigned.where(Folds.is_fitted(fold)), label, key, recall=recall)

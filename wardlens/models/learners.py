@@ -137,7 +137,8 @@ class TreeLearner(Learner):
             return materialize(scored.selectExpr("fold", "label", f"{candidate} as candidate", "model_output as score"))
 
         longest_first = sorted(range(len(candidates)), key=lambda number: -self.cost(candidates[number]))
-        return stack(concurrently(spark, [partial(of_fit, number, fold) for number in longest_first for fold in numbers]))
+        fits = [partial(of_fit, candidate, fold) for candidate in longest_first for fold in numbers]
+        return stack(concurrently(spark, fits))
 
     def score(self, classifier: Any, rows: DataFrame) -> DataFrame:
         scored = classifier.transform(rows.withColumn("_vector", array_to_vector("features")))
@@ -153,8 +154,8 @@ class TreeLearner(Learner):
 
     def explain(self, path: str, rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
         table = materialize(trees.read_mllib_trees(rows.sparkSession, path, self.name, features))
-        carried = [*keep, "features"]
-        values = trees.TreeEnsembles(table, features).shapley_values(unpack(rows, "features", features, carried), carried)
+        ensemble, carried = trees.TreeEnsembles(table, features), [*keep, "features"]
+        values = ensemble.shapley_values(unpack(rows, "features", features, carried), carried)
         return values.select(*keep, "feature", F.get("features", "position").alias("z"), "phi", "base_value")
 
     @abstractmethod

@@ -6,17 +6,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.values import constant, decide, finite, ratio, sigmoid
+from wardlens.cluster import local_table
+from wardlens.functions.values import constant, decide, quoted, ratio, sigmoid
 from wardlens.operators.relational import to_long
 from wardlens.sources.schemas import LINEAR_TERMS
 
-# Keeps an absurd input from overflowing into infinities that would cancel to NaN.
-_Z_LIMIT = 1e290
-
 
 @dataclass(frozen=True)
 class Term:
@@ -54,22 +51,17 @@ class LinearModel:
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each ``coefficient`` with its ``abs_rank`` from the largest, then the unranked intercept."""
         ranked = sorted(self.terms, key=lambda term: (-abs(term.coefficient), term.feature))
-        columns = {
-            "feature": [*(term.feature for term in ranked), "intercept"],
-            "coefficient": [*(term.coefficient for term in ranked), self.intercept],
-            "abs_rank": pa.array([*range(1, len(ranked) + 1), None], pa.int32()),
-        }
-        return spark.createDataFrame(pa.table(columns))
+        rows = [(term.feature, term.coefficient, rank) for rank, term in enumerate(ranked, start=1)]
+        rows.append(("intercept", self.intercept, None))
+        return local_table(spark, "feature string, coefficient double, abs_rank int", rows)
 
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``log_odds``, ``probability`` and ``predicted`` (above one half). Works on streams too."""
-        parts = [
-            term.coefficient * _scaled(finite(term.feature), F.lit(term.center), F.lit(term.spread))
-            for term in self.terms
-            if term.coefficient
-        ]
+        parts = [_contribution(term) for term in self.terms if term.coefficient and term.spread]
+        # Absurd inputs can overflow to infinities of both signs; they then cancel.
+        log_odds = F.nanvl(F.expr(_total(["0D", *parts])), F.lit(0.0)) + self.intercept
         return (
-            df.select(*keep, _total([F.lit(float(self.intercept)), *parts]).alias("log_odds"))
+            df.select(*keep, log_odds.alias("log_odds"))
             .withColumn("probability", sigmoid(F.col("log_odds")))
             .withColumn("predicted", decide("probability", inclusive=False))
         )
@@ -92,14 +84,16 @@ class LinearModel:
     def _cells(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         terms = constant(list(map(asdict, self.terms)), f"array<struct<{LINEAR_TERMS.ddl}>>")
         cells = to_long(df, self.features, keep).withColumn("term", F.get(terms, "position"))
-        return cells.withColumn("z", _scaled(F.col("value"), F.col("term.center"), F.col("term.spread")))
+        return cells.withColumn("z", ratio(F.col("value") - F.col("term.center"), F.col("term.spread")))
 
 
-def _scaled(value: Column, center: Column, spread: Column) -> Column:
-    return F.least(F.greatest(ratio(value - center, spread), F.lit(-_Z_LIMIT)), F.lit(_Z_LIMIT))
+def _contribution(term: Term) -> str:
+    """A term's log-odds in SQL, kept brief so that dozens of them fit one compiled method."""
+    value = f"double({quoted(term.feature)})"
+    return f"if(abs({value}) < double('inf'), ({value} - {term.center}D) * {term.coefficient / term.spread}D, 0)"
 
 
-def _total(parts: Sequence[Column]) -> Column:
+def _total(parts: Sequence[str]) -> str:
     """The sum as a balanced tree, which stays shallow for any number of terms."""
     middle = len(parts) // 2
-    return _total(parts[:middle]) + _total(parts[middle:]) if middle else parts[0]
+    return f"({_total(parts[:middle])} + {_total(parts[middle:])})" if middle else parts[0]

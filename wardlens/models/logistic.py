@@ -142,7 +142,7 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _NewtonSearch:
-    """One problem's progress: the best ``point`` so far and the ``trial`` that the next scan should judge."""
+    """One problem's progress: the best ``point`` so far and the ``trial`` that the next scan evaluates."""
 
     def __init__(self, problem: Problem, width: int, tolerance: float):
         self.problem, self.tolerance = problem, tolerance

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.cluster import local_table
 from wardlens.errors import UnusableData
 from wardlens.functions.values import SEED
 from wardlens.models.folds import Folds
@@ -24,9 +24,7 @@ log = logging.getLogger(__name__)
 
 Space = Mapping[str, Sequence[Any]]
 
-_SCORES = pa.schema(
-    {"params": pa.string(), "fold": pa.int32(), "score": pa.float64(), "mean_score": pa.float64(), "is_best": pa.bool_()}
-)
+_SCORES = "params string, fold int, score double, mean_score double, is_best boolean"
 
 
 def grid(space: Space) -> tuple[Settings, ...]:
@@ -52,19 +50,19 @@ class SearchResult:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate and fold, with the settings as JSON text."""
         rows = [
-            dict(zip(_SCORES.names, (json.dumps(settings), fold, score, _mean(scores), settings == self.best)))
+            (json.dumps(settings), fold, score, _mean(scores), settings == self.best)
             for settings, scores in zip(self.candidates, self.fold_scores)
             for fold, score in enumerate(scores)
         ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows, _SCORES))
+        return local_table(spark, _SCORES, rows)
 
 
 @dataclass(frozen=True)
 class Search:
-    """Candidate settings of a learner, judged by the mean of ``metric`` over folds.
+    """Candidate settings of a learner, ranked by the mean of ``metric`` over folds.
 
     ``metric`` is a column of :func:`ranking_areas`. ``left_out`` names options that were wanted but that
-    the learner lacks. ``fallback`` is used, if given, when the folds cannot judge the candidates.
+    the learner lacks. ``fallback`` is used, if given, when the folds cannot rank the candidates.
     """
 
     learner: Learner

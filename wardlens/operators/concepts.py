@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.values import finite, recode, within
+from wardlens.cluster import local_table
+from wardlens.functions.values import finite
+
+_DICTIONARY = (
+    "code int, concept string, priority int, offset double, multiplier double, divisor double, low double, high double"
+)
 
 
 @dataclass(frozen=True)
@@ -19,20 +24,21 @@ class Conversion:
     multiplier: float = 1.0
     divisor: float = 1.0
 
-    def apply(self, value: Column) -> Column:
-        """The value in the new unit."""
-        return (value + self.offset) * self.multiplier / self.divisor
-
 
 @dataclass(frozen=True)
 class Item:
-    """A source code, the concept that it measures, and the way to the concept's unit if it differs."""
+    """A source code, the concept that it measures, and the way to the concept's unit.
+
+    With ``limits``, only converted values strictly between the two are plausible.
+    """
 
     code: int
     concept: str
-    conversion: Conversion | None = None
+    conversion: Conversion = Conversion()
+    limits: tuple[float, float] | None = None
 
 
+SAME_UNIT = Conversion()
 INCHES_TO_CM = Conversion(multiplier=2.54)
 POUNDS_TO_KG = Conversion(multiplier=0.453592)
 FAHRENHEIT_TO_CELSIUS = Conversion(offset=-32, multiplier=5, divisor=9)
@@ -46,21 +52,20 @@ def concept_names(items: Sequence[Item]) -> list[str]:
 def map_concepts(events: DataFrame, items: Sequence[Item], code: str = "itemid", value: str = "valuenum") -> DataFrame:
     """Keep the events of listed items, adding ``concept``, ``value`` and ``priority``.
 
-    ``value`` is converted, and null if the source value is missing or not finite. ``priority`` is the
-    item's place in the dictionary, for breaking ties between items of one concept.
+    ``value`` is converted, and null if the source value is missing or not finite; an item with limits
+    keeps only its plausible values. ``priority`` is the item's place in the dictionary, for breaking ties
+    between items of one concept. The dictionary is joined because a chain of conditions over it would
+    generate a method too long for the JVM to compile.
     """
-    reading = finite(value)
-    converted = {item.code: item.conversion.apply(reading) for item in items if item.conversion}
-    return events.where(F.col(code).isin([item.code for item in items])).withColumns(
-        {
-            "concept": recode(code, {item.code: item.concept for item in items}),
-            "value": recode(code, converted).otherwise(reading),
-            "priority": recode(code, {item.code: place for place, item in enumerate(items)}),
-        }
+    entries = [
+        (item.code, item.concept, place, *astuple(item.conversion), *(item.limits or (None, None)))
+        for place, item in enumerate(items)
+    ]
+    dictionary = local_table(events.sparkSession, _DICTIONARY, entries)
+    converted = (finite(value) + dictionary["offset"]) * dictionary["multiplier"] / dictionary["divisor"]
+    plausible = dictionary["low"].isNull() | ((converted > dictionary["low"]) & (converted < dictionary["high"]))
+    listed = events.where(F.col(code).isin([item.code for item in items]))
+    named = listed.join(F.broadcast(dictionary), (listed[code] == dictionary["code"]) & plausible)
+    return named.withColumn("value", converted).drop(
+        *(dictionary[name] for name in dictionary.columns if name not in ("concept", "priority"))
     )
-
-
-def keep_plausible(readings: DataFrame, limits: Mapping[str, tuple[float, float]], closed: bool = False) -> DataFrame:
-    """Drop the readings of limited concepts that are missing or out of range; others all stay."""
-    verdicts = {concept: within(F.col("value"), low, high, closed) for concept, (low, high) in limits.items()}
-    return readings.where(recode("concept", verdicts).otherwise(True))

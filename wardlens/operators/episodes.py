@@ -7,23 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.times import time_order
 from wardlens.operators.relational import stack
 
 
 def first_episode(episodes: DataFrame, entity: str, start: str, tie: str, fill_nulls: bool = False) -> DataFrame:
-    """Each entity's first episode by ``start`` (nulls last), then by the unique column ``tie``.
+    """Each entity's first episode by ``start`` (nulls last), then by the unique integer ``tie``.
 
     With ``fill_nulls`` every column separately takes its first non-null value, so a gap in the first
     episode is filled from a later one. This is an aggregate rather than a window so that an entity with
     very many episodes is reduced before the shuffle.
     """
-    order = F.struct(F.col(start).isNull(), start, tie)
+    order = F.col("_order")
     firsts = [
         F.min_by(name, F.when(F.col(name).isNotNull(), order) if fill_nulls else order).alias(name)
         for name in episodes.columns
         if name != entity
     ]
-    return episodes.groupBy(entity).agg(*firsts).select(*episodes.columns)
+    return episodes.withColumn("_order", time_order(start, tie)).groupBy(entity).agg(*firsts).select(*episodes.columns)
 
 
 def attach_outcome(

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.times import window_end
+from wardlens.functions.times import time_order, window_end
 from wardlens.functions.values import finite, quoted
 
 BASIC_STATISTICS = ("mean", "min", "max", "std", "count")
@@ -32,19 +32,20 @@ def events_in_window(
     def period(moment: Column) -> Column:
         return F.floor(F.unix_date(moment.cast("date")) / period_days)
 
-    opens, closes = F.col(anchor), window_end(anchor, hours)
-    windows = anchors.withColumn("_period", F.explode(F.sequence(period(opens), period(closes))))
+    opens, closes = F.col(anchor), F.col("_closes")
+    windows = anchors.withColumn("_closes", window_end(anchor, hours))
+    windows = windows.withColumn("_period", F.explode(F.array_distinct(F.array(period(opens), period(closes)))))
     joined = events.withColumn("_period", period(F.col(time))).join(windows, [*keys, "_period"])
-    return joined.where(F.col(time).between(opens, closes)).drop("_period")
+    return joined.where(F.col(time).between(opens, closes)).drop("_period", "_closes")
 
 
-def summarize_events(events: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[str] = ()) -> DataFrame:
+def summarize_events(events: DataFrame, keys: Sequence[str], value: str, order: Column | None = None) -> DataFrame:
     """Per key, :data:`BASIC_STATISTICS` of the finite values; ``std`` is the sample deviation.
 
-    Given ``order_by``, :data:`TREND_STATISTICS` follow: the first and last finite value and their
+    Given an ``order``, :data:`TREND_STATISTICS` follow: the first and last finite value and their
     difference. A key whose values are all missing has count 0 and nulls otherwise.
     """
-    reading = F.col("_reading")
+    readings, reading = events.withColumn("_reading", finite(value)), F.col("_reading")
     statistics = {
         "mean": F.avg(reading),
         "min": F.min(reading),
@@ -52,18 +53,19 @@ def summarize_events(events: DataFrame, keys: Sequence[str], value: str, order_b
         "std": F.stddev_samp(reading),
         "count": F.count(reading),
     }
-    if order_by:
-        order = F.when(reading.isNotNull(), F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0]))
-        first, last = F.min_by(reading, order), F.max_by(reading, order)
+    if order is not None:
+        readings = readings.withColumn("_order", F.when(reading.isNotNull(), order))
+        first, last = F.min_by(reading, "_order"), F.max_by(reading, "_order")
         statistics |= {"first": first, "last": last, "delta": last - first}
-    grouped = events.withColumn("_reading", finite(value)).groupBy(*keys)
-    return grouped.agg(*(statistic.alias(name) for name, statistic in statistics.items()))
+    return readings.groupBy(*keys).agg(*(statistic.alias(name) for name, statistic in statistics.items()))
 
 
-def first_event(events: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, ``order_by`` and ``columns`` of the event that comes first."""
-    earliest = F.min(F.struct(*order_by, *columns)).alias("earliest")
-    return events.groupBy(*keys).agg(earliest).select(*keys, "earliest.*")
+def first_event(events: DataFrame, keys: Sequence[str], time: str, position: str, value: str) -> DataFrame:
+    """Per key, the ``position``, ``time`` and ``value`` of the earliest event; ties go to the lowest position."""
+    grouped = events.withColumn("_order", time_order(time, position)).groupBy(*keys)
+    return grouped.agg(
+        F.min_by(position, "_order").alias(position), F.min(time).alias(time), F.min_by(value, "_order").alias(value)
+    )
 
 
 def collapse_repeats(events: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:

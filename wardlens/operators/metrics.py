@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.values import finite, ratio
+from wardlens.functions.values import is_finite, ratio
 from wardlens.operators.quantiles import SKETCH_ACCURACY
 from wardlens.operators.relational import join_groups
 from wardlens.operators.running import balanced_cuts, running_totals
@@ -23,7 +23,7 @@ CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 def usable_scores(df: DataFrame, label: str, score: str) -> DataFrame:
     """The rows with a known label and a finite score, with those two named ``label`` and ``score``."""
-    usable = df.where(F.col(label).isin(0, 1) & finite(score).isNotNull())
+    usable = df.where(F.col(label).isin(0, 1) & is_finite(score))
     return usable.withColumns({"label": F.col(label), "score": F.col(score)})
 
 
@@ -136,7 +136,8 @@ def approx_roc_curve(scored: DataFrame, groups: Sequence[str], points: int = 100
     """
     grain = 2 * points
     shares = F.expr(f"array({', '.join(f'{(step + 0.5) / grain}D' for step in range(grain))})")
-    sketches = scored.groupBy(*groups, "label").agg(F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("scores"))
+    quantiles = F.percentile_approx("score", shares, SKETCH_ACCURACY)
+    sketches = scored.groupBy(*groups, "label").agg(quantiles.alias("scores"))
     stand_ins = sketches.repartition(*groups).select(*groups, "label", F.explode("scores").alias("threshold"))
     tied = stand_ins.groupBy(*groups, "threshold").agg(F.sum("label").alias("positives"), F.count("*").alias("size"))
 

@@ -6,17 +6,17 @@ divides by the sample deviation, where these steps need the exact median and the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from wardlens.cluster import pin
+from wardlens.cluster import local_table, pin
 from wardlens.errors import UnusableData
-from wardlens.functions.values import clip, constant, finite, quoted
+from wardlens.functions.values import constant, is_finite, quoted
 from wardlens.functions.vectors import vector_of
 from wardlens.operators.profile import count_values
 from wardlens.operators.quantiles import Quantiles, approx_quantiles, exact_quantiles
@@ -58,10 +58,10 @@ class Preparation:
         Features without any value are dropped, and a constant one becomes 0. Pass ``approx_quantiles``
         to save a scan of a very large table.
         """
-        rules = _require_some(_learn_bounds(df, features, quantiles))
+        rules = _learn_bounds(df, features, quantiles)
         cells = _cells_with_rules(df, rules)
-        value, rule = F.col("value"), F.col("rule")
-        ready = F.coalesce(_clipped(value, rule), rule["fill_value"])
+        value = F.col("value")
+        ready = _clipped_or_filled(value, F.col("rule"))
         varies = F.min("ready") < F.max("ready")
         moments = (
             cells.select("position", "value", ready.alias("ready"))
@@ -92,12 +92,12 @@ class Preparation:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per rule."""
-        return spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, self.rules))), _RULE_FIELDS).coalesce(1)
+        return local_table(spark, _RULE_FIELDS, map(astuple, self.rules)).coalesce(1)
 
     def vectors(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and the prepared values as one array, ``features``, that holds no null."""
         require_columns(df.columns, self.features, "The table to prepare")
-        prepared = F.zip_with(vector_of(self.features), _literal(self.rules), lambda x, rule: _scaled(finite(x), rule))
+        prepared = F.zip_with(vector_of(self.features), _literal(self.rules), _scaled)
         return df.select(*keep, prepared.alias("features"))
 
     def cells(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -107,10 +107,17 @@ class Preparation:
         return _cells_with_rules(df, self.rules, keep).select(*keep, "feature", z.alias("z"))
 
 
+def require_features(features: list) -> list:
+    """Pass on a list with an entry per feature, but stop the job if it is empty."""
+    if not features:
+        raise UnusableData("No feature remains: every candidate column is excluded or has no values.")
+    return features
+
+
 def candidate_features(df: DataFrame, label: str, excluded: Collection[str]) -> list[str]:
     """The numeric columns that are neither the label nor excluded."""
     require_columns(df.columns, [label], "The feature table")
-    return _require_some(
+    return require_features(
         [
             column.name
             for column in df.schema
@@ -129,7 +136,7 @@ def column_roles(df: DataFrame, label: str, excluded: Collection[str]) -> DataFr
         .otherwise("feature")
     )
     roles = pin(count_values(df, df.columns).select(name, role.alias("role"), "n_values"))
-    _require_some(roles.where(F.col("role") == "feature").take(1))
+    require_features(roles.where(F.col("role") == "feature").take(1))
     return roles
 
 
@@ -147,7 +154,7 @@ def winsorize(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> Da
 
 def impute_median(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per cell of the features that have values, the median standing in where one is missing."""
-    rules = _require_some(_learn_bounds(df, features, exact_quantiles))
+    rules = require_features(_learn_bounds(df, features, exact_quantiles))
     return _cells_with_rules(df, rules, keep).select(
         *keep,
         "feature",
@@ -172,14 +179,10 @@ def _learn_bounds(df: DataFrame, features: Sequence[str], quantiles: Quantiles)
     return [FeatureRule(features[row.position], row.p01, row.p99, row.p01 < row.p99, row.p50) for row in sorted(found)]
 
 
-def _require_some(features: list) -> list:
-    if not features:
-        raise UnusableData("No feature remains: every candidate column is excluded or has no values.")
-    return features
-
-
 def _literal(rules: Sequence[FeatureRule]) -> Column:
-    return constant(list(map(asdict, rules)), f"array<struct<{_RULE_FIELDS}>>")
+    """The numbers that a cell needs, by position. A feature that is not clipped gets infinite bounds."""
+    numbers = [asdict(rule if rule.clipped else replace(rule, p01=-math.inf, p99=math.inf)) for rule in rules]
+    return constant(numbers, "array<struct<p01 double, p99 double, fill_value double, center double, spread double>>")
 
 
 def _cells_with_rules(df: DataFrame, rules: Sequence[FeatureRule], keep: Sequence[str] = ()) -> DataFrame:
@@ -187,9 +190,9 @@ def _cells_with_rules(df: DataFrame, rules: Sequence[FeatureRule], keep: Sequenc
     return cells.withColumn("rule", F.get(_literal(rules), "position"))
 
 
-def _clipped(value: Column, rule: Column) -> Column:
-    return F.when(rule["clipped"], clip(value, rule["p01"], rule["p99"])).otherwise(value)
+def _clipped_or_filled(value: Column, rule: Column) -> Column:
+    return F.when(is_finite(value), F.least(F.greatest(value, rule["p01"]), rule["p99"])).otherwise(rule["fill_value"])
 
 
 def _scaled(value: Column, rule: Column) -> Column:
-    return (F.coalesce(_clipped(value, rule), rule["fill_value"]) - rule["center"]) / rule["spread"]
+    return (_clipped_or_filled(value, rule) - rule["center"]) / rule["spread"]

@@ -83,7 +83,8 @@ def count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missingness(df: DataFrame, features: Sequence[str], top: int = 15) -> DataFrame:
     """The ``top`` features with the most missing values, and the missing cells of all features."""
-    missing = count_values(df, features).selectExpr("column_name as feature", "n_rows", "n_rows - n_values as n_missing")
+    counts = count_values(df, features)
+    missing = counts.selectExpr("column_name as feature", "n_rows", "n_rows - n_values as n_missing")
     worst_first = Window.orderBy(F.desc("n_missing"), "feature")
     everything = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = missing.select(

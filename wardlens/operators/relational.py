@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.values import constant, finite, quoted
+from wardlens.cluster import local_table
+from wardlens.functions.values import finite, quoted
 from wardlens.functions.vectors import name_at, vector_of
 
 
@@ -45,7 +46,7 @@ def to_long(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) ->
 
 def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     """One row per feature name, so that a report lists them all even for an empty table."""
-    return spark.range(1, numPartitions=1).select(F.explode(constant(list(features), "array<string>")).alias("feature"))
+    return local_table(spark, "feature string", zip(features))
 
 
 def unpack(df: DataFrame, vector: str, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.cluster import parallelism
+from wardlens.functions.values import SEED
 from wardlens.operators.relational import join_groups
 
-_BUCKETS_PER_TASK = 4
+BUCKET_ROWS = 200_000
+
 _MAX_BUCKETS = 50_000
+_SAMPLE_PER_BUCKET = 32
 
 
-def balanced_cuts(df: DataFrame, column: str) -> list[float]:
-    """Ascending values that cut a finite column into ranges of about equal size, a few per task."""
-    spark = df.sparkSession
-    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    buckets = min(tasks * _BUCKETS_PER_TASK, _MAX_BUCKETS)
-    shares = F.expr(f"array({', '.join(f'{step / buckets}D' for step in range(1, buckets))})")
-    (cuts,) = df.agg(F.percentile_approx(column, shares, 4 * buckets)).first()
-    return sorted({cut + 0.0 for cut in cuts or [0.0]})
+def balanced_cuts(df: DataFrame, column: str, bucket_rows: int = BUCKET_ROWS) -> list[float]:
+    """Ascending values, from a bounded sample, that cut a finite column into ranges of about equal size."""
+    rows = df.count()
+    buckets = min(math.ceil(rows / bucket_rows), _MAX_BUCKETS)
+    if buckets <= 1:
+        return []
+    wanted = buckets * _SAMPLE_PER_BUCKET
+    sample = df.select(column).sample(min(wanted / rows, 1.0), SEED).limit(2 * wanted).toArrow()[column].to_numpy()
+    return np.unique(np.quantile(sample, np.arange(1, buckets) / buckets, method="lower") + 0.0).tolist()
 
 
 def running_totals(
@@ -35,24 +39,24 @@ def running_totals(
     ``cuts``; windows run inside buckets only and take the sum of the higher buckets as an offset. Any
     cuts give the same result, and :func:`balanced_cuts` gives even tasks.
     """
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_bucket")
-    rows = bucketizer.transform(df.withColumns(dict(amounts)))
-
-    whole_group = Window.partitionBy(*groups)
-    so_far = whole_group.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = rows.groupBy(*groups, "_bucket").agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = buckets.select(
-        *groups,
-        "_bucket",
-        *((F.sum(name).over(so_far) - F.col(name)).alias(f"_{name}_offset") for name in amounts),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
-    )
-
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(F.desc(order))
-    in_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows.withColumns({name: F.sum(name).over(in_bucket) for name in amounts})
+    rows, whole_group = df.withColumns(dict(amounts)), Window.partitionBy(*groups)
+    totals = {f"{name}_total": F.sum(name).over(whole_group) for name in amounts}
+    if not cuts:
+        return rows.withColumns(totals | _running(amounts, groups, order))
+
+    rows = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_bucket").transform(rows)
+    bucket = [*groups, "_bucket"]
+    offsets = {f"_{name}_offset": total - F.col(name) for name, total in _running(amounts, groups, "_bucket").items()}
+    buckets = rows.groupBy(*bucket).agg(*(F.sum(name).alias(name) for name in amounts))
+    buckets = buckets.withColumns(totals | offsets).drop(*amounts)
     return (
-        join_groups(local, offsets, [*groups, "_bucket"])
+        join_groups(rows.withColumns(_running(amounts, bucket, order)), buckets, bucket)
         .withColumns({name: F.col(name) + F.col(f"_{name}_offset") for name in amounts})
-        .drop("_bucket", *(f"_{name}_offset" for name in amounts))
+        .drop("_bucket", *offsets)
     )
+
+
+def _running(columns: Iterable[str], partition: Sequence[str], order: str) -> dict[str, Column]:
+    falling = Window.partitionBy(*partition).orderBy(F.desc(order))
+    so_far = falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(name).over(so_far) for name in columns}

@@ -47,7 +47,9 @@ def select_cohort(stays: DataFrame, labels: DataFrame, study: Study = AS_PUBLISH
     return with_mortality(index_stays(stays, study), labels, repeats=True).withColumn(LABEL, F.col(LABEL) == 1)
 
 
-def cohort_attrition(patients: DataFrame, stays: DataFrame, labels: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
+def cohort_attrition(
+    patients: DataFrame, stays: DataFrame, labels: DataFrame, study: Study = AS_PUBLISHED
+) -> DataFrame:
     """The five counts of the study's flow chart."""
     with_stay = stays.select(PATIENT).distinct()
     return attrition(

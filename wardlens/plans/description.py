@@ -41,7 +41,8 @@ def to_nine_decimals(matrix: DataFrame) -> DataFrame:
         # Larger doubles have no digits beyond the ninth decimal.
         return f"if(abs({name}) < 8e6, rint({name} * 1e9) / 1e9, {name}) as {name}"
 
-    return matrix.selectExpr(*(cleaned(quoted(name)) if kind == "double" else quoted(name) for name, kind in matrix.dtypes))
+    columns = (cleaned(quoted(name)) if kind == "double" else quoted(name) for name, kind in matrix.dtypes)
+    return matrix.selectExpr(*columns)
 
 
 def baseline_table(matrix: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging risk models: the study's six metrics, subgroups, and cross-validation without leaks."""
+"""Evaluating risk models: the study's six metrics, subgroups, and cross-validation without leaks."""
 
 from __future__ import annotations
 
@@ -65,13 +65,12 @@ def cross_validate_without_leaks(
         fitted = assigned.where(F.col("fold") != fold)
         preparation = Preparation.fit(fitted, features)
         real = materialize(preparation.vectors(fitted, [STAY, LABEL]))
-        rows = training_rows(materialize(smote(real, LABEL, STAY, recall=recall)), LABEL, ["copy_no"])
+        rows = training_rows(materialize(smote(real, LABEL, STAY, recall=recall)), LABEL, [STAY, "copy_no"])
         n_train, n_synthetic = rows.agg(F.count_if(F.col("copy_no") == 0), F.count_if(F.col("copy_no") > 0)).first()
         model = RiskModel.fit(learner, settings, preparation, rows)
         scored = model.score(assigned.where(F.col("fold") == fold), ["fold", LABEL])
-        return scored.selectExpr(
-            "fold", f"{n_train}L as n_train", f"{n_synthetic}L as n_synthetic", f"{LABEL} as label", "model_output as score"
-        )
+        sizes = f"{n_train}L as n_train", f"{n_synthetic}L as n_synthetic"
+        return scored.selectExpr("fold", *sizes, f"{LABEL} as label", "model_output as score")
 
     scores = materialize(stack(concurrently(matrix.sparkSession, [partial(of_fold, fold) for fold in range(FOLDS)])))
     groups = ["fold", "n_train", "n_synthetic"]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import age_at, bmi, gender_code
 from wardlens.functions.icd import CHAPTER_NAMES, icd_chapter
-from wardlens.functions.times import days_between, window_end
-from wardlens.functions.values import finite
-from wardlens.operators.concepts import Item, concept_names, keep_plausible, map_concepts
+from wardlens.functions.times import days_between, time_order, window_end
+from wardlens.functions.values import is_finite
+from wardlens.operators.concepts import Item, concept_names, map_concepts
 from wardlens.operators.episodes import category_counts, episodes_before
 from wardlens.operators.events import (
     BASIC_STATISTICS,
@@ -32,7 +32,6 @@ from wardlens.plans.study import (
     AS_PUBLISHED,
     BMI_LIMITS,
     BODY_SIZE_ITEMS,
-    BODY_SIZE_LIMITS,
     PATIENT,
     STAY,
     STAY_KEYS,
@@ -43,7 +42,7 @@ from wardlens.sources.tables import SourceTables
 
 FEATURES = "features"
 
-_BODY_SIZE_COLUMNS = {concept: (concept, "first") for concept in BODY_SIZE_LIMITS}
+_BODY_SIZE_COLUMNS = {concept: (concept, "first") for concept in concept_names(BODY_SIZE_ITEMS)}
 _CHAPTER_COLUMNS = {chapter: f"prev_dx_{chapter}_count" for chapter in CHAPTER_NAMES}
 
 
@@ -84,16 +83,16 @@ def lab_features(labs: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHED
 
 def lab_trends(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
     """Per stay and item, the first and last usable early result by time. ``labs`` may be a stream."""
-    results = early_labs(labs.where(finite("valuenum").isNotNull()), stays, study)
-    result = F.struct("charttime", "row_seq", "valuenum")
-    start, end = F.min(result), F.max(result)
-    return results.groupBy(STAY, "itemid").agg(
+    results = early_labs(labs.where(is_finite("valuenum")), stays, study)
+    start, end = F.min_by("valuenum", "order"), F.max_by("valuenum", "order")
+    grouped = results.withColumn("order", time_order("charttime", "row_seq")).groupBy(STAY, "itemid")
+    return grouped.agg(
         F.count("*").alias("n_values"),
-        start["charttime"].alias("start_time"),
-        end["charttime"].alias("end_time"),
-        start["valuenum"].alias("start_value"),
-        end["valuenum"].alias("end_value"),
-        (end["valuenum"] - start["valuenum"]).alias("delta"),
+        F.min("charttime").alias("start_time"),
+        F.max("charttime").alias("end_time"),
+        start.alias("start_value"),
+        end.alias("end_value"),
+        (end - start).alias("delta"),
     )
 
 
@@ -152,14 +151,22 @@ def _chart_summary(chart: DataFrame, cohort: DataFrame, study: Study, items: Seq
 
     A body size needs only the stay's id and has the longer window; a vital sign needs all three ids.
     """
-    owner = F.struct(PATIENT, ADMISSION)
-    stays = cohort.select(STAY, "intime", owner.alias("owner"))
-    readings = keep_plausible(map_concepts(chart, items), BODY_SIZE_LIMITS)
-    near = events_in_window(readings, stays, [STAY], "charttime", "intime", max(study.body_size_hours, study.window_hours))
-    time = F.col("charttime")
-    counts = F.when(F.col("concept").isin(*BODY_SIZE_LIMITS), time <= window_end("intime", study.body_size_hours))
-    counts = counts.otherwise((owner == F.col("owner")) & (time <= window_end("intime", study.window_hours)))
-    return summarize_events(near.where(counts), [STAY, "concept"], "value", ["charttime", "priority", "row_seq"])
+    stays = cohort.select(
+        STAY,
+        "intime",
+        F.col(PATIENT).alias("own_patient"),
+        F.col(ADMISSION).alias("own_admission"),
+        window_end("intime", study.window_hours).alias("vitals_end"),
+        window_end("intime", study.body_size_hours).alias("body_size_end"),
+    )
+    hours = max(study.body_size_hours, study.window_hours)
+    near = events_in_window(map_concepts(chart, items), stays, [STAY], "charttime", "intime", hours)
+
+    time, is_body_size = F.col("charttime"), F.col("itemid").isin([item.code for item in BODY_SIZE_ITEMS])
+    same_ids = (F.col(PATIENT) == F.col("own_patient")) & (F.col(ADMISSION) == F.col("own_admission"))
+    counts_until = F.when(is_body_size, F.col("body_size_end")).when(same_ids, F.col("vitals_end"))
+    order = F.when(is_body_size, time_order(time, "row_seq", "priority"))
+    return summarize_events(near.where(time <= counts_until), [STAY, "concept"], "value", order)
 
 
 def _with_bmi(sizes: DataFrame) -> DataFrame:
@@ -169,7 +176,7 @@ def _with_bmi(sizes: DataFrame) -> DataFrame:
 
 def _lab_block(labs: DataFrame, cohort: DataFrame, study: Study) -> DataFrame:
     results = early_labs(map_concepts(labs, study.lab_items), cohort, study)
-    order = ["charttime", "row_seq"] if study.labs_in_time_order else ["row_seq"]
+    order = time_order("charttime", "row_seq") if study.labs_in_time_order else F.col("row_seq")
     columns = wide_columns(concept_names(study.lab_items), BASIC_STATISTICS + TREND_STATISTICS)
     return widen(summarize_events(results, [STAY, "concept"], "value", order), STAY, "concept", columns)
 

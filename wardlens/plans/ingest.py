@@ -81,7 +81,8 @@ class StayStore:
     def load(self, stays: DataFrame) -> None:
         """Store the stays known before the feed, unless that has been done."""
         if "initial" not in self.stays.batches():
-            self.stays.upsert(stays.selectExpr(*FIELDS, "bigint(null) as last_line_no", "true as was_loaded"), "initial")
+            rows = stays.selectExpr(*FIELDS, "bigint(null) as last_line_no", "true as was_loaded")
+            self.stays.upsert(rows, "initial")
 
     def merge(self, lines: DataFrame, batch: str) -> None:
         """Merge raw lines. A stay takes the whole row of its highest line, in whichever batch that comes."""
@@ -94,7 +95,8 @@ class StayStore:
 
     def read(self) -> DataFrame:
         """The current stays, each with its ``origin`` (kept, updated or inserted) and ``last_line_no``."""
-        origin = F.when(F.col("last_line_no").isNull(), "kept").when(F.col("was_loaded"), "updated").otherwise("inserted")
+        untouched = F.col("last_line_no").isNull()
+        origin = F.when(untouched, "kept").when(F.col("was_loaded"), "updated").otherwise("inserted")
         return self.stays.read().select(*FIELDS, origin.alias("origin"), "last_line_no")
 
 

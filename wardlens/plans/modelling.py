@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlens.cluster import concurrently
 from wardlens.models.attribution import top_features
-from wardlens.models.folds import training_rows
 from wardlens.models.learners import LOGISTIC, Learner, Settings
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.search import Search
 from wardlens.operators.metrics import class_report, confusion, precision_recall_curve, roc_curve, threshold_counts
-from wardlens.operators.sampling import TEST, TRAIN
+from wardlens.operators.sampling import TEST
 from wardlens.plans.evaluation import six_metrics
 from wardlens.plans.study import LABEL, STAY
 from wardlens.plans.training_sets import SETS, TrainingSets
@@ -26,7 +25,7 @@ TOP_COEFFICIENTS = 10
 
 def fit_on_train(sets: TrainingSets, learner: Learner, settings: Settings) -> RiskModel:
     """One model of the whole train set."""
-    return RiskModel.fit(learner, settings, sets.preparation, training_rows(sets.split(TRAIN), LABEL))
+    return RiskModel.fit(learner, settings, sets.preparation, sets.train_rows())
 
 
 def held_out_test(predictions: DataFrame, model: str) -> DataFrame:

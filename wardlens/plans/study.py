@@ -7,23 +7,22 @@ from dataclasses import dataclass
 
 from wardlens.models.learners import BOOSTED, FOREST, LOGISTIC, Settings
 from wardlens.models.search import Search, grid, random_draw
-from wardlens.operators.concepts import FAHRENHEIT_TO_CELSIUS, INCHES_TO_CM, POUNDS_TO_KG, Item
+from wardlens.operators.concepts import FAHRENHEIT_TO_CELSIUS, INCHES_TO_CM, POUNDS_TO_KG, SAME_UNIT, Item
 
 PATIENT, ADMISSION, STAY = STAY_KEYS = ("subject_id", "hadm_id", "stay_id")
 LABEL = "mortality"
 CLASS_NAMES = ("Survivors (0)", "Non-survivors (1)")
 
+# Plausible heights and weights lie strictly between their limits, and a plausible BMI on or between its own.
+HEIGHT_LIMITS, WEIGHT_LIMITS, BMI_LIMITS = (50, 250), (20, 300), (10, 70)
 # Charted heights and weights. Of readings at one time, the item listed first wins.
 BODY_SIZE_ITEMS = (
-    Item(226730, "height_cm"),
-    Item(226707, "height_cm", INCHES_TO_CM),
-    Item(226512, "weight_kg"),
-    Item(224639, "weight_kg"),
-    Item(226531, "weight_kg", POUNDS_TO_KG),
+    Item(226730, "height_cm", SAME_UNIT, HEIGHT_LIMITS),
+    Item(226707, "height_cm", INCHES_TO_CM, HEIGHT_LIMITS),
+    Item(226512, "weight_kg", SAME_UNIT, WEIGHT_LIMITS),
+    Item(224639, "weight_kg", SAME_UNIT, WEIGHT_LIMITS),
+    Item(226531, "weight_kg", POUNDS_TO_KG, WEIGHT_LIMITS),
 )
-# Plausible heights and weights lie strictly between these limits, and a plausible BMI on or between its own.
-BODY_SIZE_LIMITS = {"height_cm": (50, 250), "weight_kg": (20, 300)}
-BMI_LIMITS = (10, 70)
 
 # Identifiers, times, and columns that give the outcome away.
 NOT_MODEL_FEATURES = (
@@ -105,8 +104,8 @@ class Study:
             Item(220045, "heart_rate"),
             Item(220210, "respiratory_rate"),
             Item(220052, "map"),
-            Item(223761, "temperature", FAHRENHEIT_TO_CELSIUS if self.true_temperature_units else None),
-            Item(223762, "temperature", None if self.true_temperature_units else FAHRENHEIT_TO_CELSIUS),
+            Item(223761, "temperature", FAHRENHEIT_TO_CELSIUS if self.true_temperature_units else SAME_UNIT),
+            Item(223762, "temperature", SAME_UNIT if self.true_temperature_units else FAHRENHEIT_TO_CELSIUS),
             Item(220179, "sbp"),
             Item(220180, "dbp"),
             Item(220277, "spo2"),

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from wardlens.cluster import concurrently, materialize
 from wardlens.errors import UnusableData
 from wardlens.functions.values import finite
-from wardlens.models.folds import Folds, assign_folds, oversample_within_folds
+from wardlens.models.folds import Folds, assign_folds, oversample_within_folds, training_rows
 from wardlens.operators.oversampling import real_rows, synthetic_rows
-from wardlens.operators.preparation import Preparation
+from wardlens.operators.preparation import Preparation, require_features
 from wardlens.operators.profile import missingness
 from wardlens.operators.relational import stack
 from wardlens.operators.sampling import SPLITS, TRAIN, class_balance, stratified_split
 from wardlens.plans.description import model_features
 from wardlens.plans.study import AS_PUBLISHED, LABEL, STAY, Study
 from wardlens.sources.schemas import require_columns
-from wardlens.sources.stages import Run, Stage
+from wardlens.sources.stages import Run, Stage, write_stage
 from wardlens.sources.tables import read_feature_file
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,10 @@ class TrainingSets:
         """One row per stay."""
         return self.rows.where(F.col("copy_no") == 0).select(STAY, LABEL, "split", "features")
 
+    def train_rows(self) -> DataFrame:
+        """The train set, laid out for fitting."""
+        return training_rows(self.split(TRAIN), LABEL, [STAY, "copy_no"])
+
     def folds(self) -> Folds:
         """The train set, divided for cross-validation."""
         if self.balanced_folds is None:
@@ -78,6 +82,7 @@ def split_and_learn(matrix: DataFrame, on_train: bool) -> tuple[DataFrame, Prepa
 def prepared_splits(matrix: DataFrame, on_train: bool) -> TrainingSets:
     """The three sets without synthetic rows."""
     rows, preparation = split_and_learn(matrix, on_train)
+    require_features(preparation.features)
     return TrainingSets(real_rows(materialize(preparation.vectors(rows, [STAY, "split", LABEL]))), preparation)
 
 
@@ -91,19 +96,18 @@ def training_sets(matrix: DataFrame, study: Study = AS_PUBLISHED) -> TrainingSet
         matrix.sparkSession, [partial(step, train, LABEL, STAY, recall=study.neighbour_recall) for step in steps]
     )
     rows = stack([sets.rows, added.withColumn("split", F.lit(TRAIN))])
-    return TrainingSets(rows.select(STAY, "copy_no", "split", LABEL, "neighbour_id", "gap", "features"), sets.preparation, *folds)
+    rows = rows.select(STAY, "copy_no", "split", LABEL, "neighbour_id", "gap", "features")
+    return TrainingSets(rows, sets.preparation, *folds)
 
 
 def save_preparation(spark: SparkSession, preparation: Preparation, out_dir: str) -> DataFrame:
     """Store learned rules for later scoring, and return them as read back."""
-    run = Stage(spark, out_dir, PREPARATION).produce(lambda run: run.write_table(PREPARATION, preparation.to_table(spark)))
-    return run.read_table(PREPARATION)
+    return write_stage(preparation.to_table(spark), out_dir, PREPARATION)
 
 
 def save_splits(rows: DataFrame, out_dir: str) -> DataFrame:
     """Store rows so that each ``split`` can be read alone, and return them as read back."""
-    stage = Stage(rows.sparkSession, out_dir, "splits")
-    return stage.produce(lambda run: run.write_table("splits", rows, partition_by=["split"])).read_table("splits")
+    return write_stage(rows, out_dir, "splits", partition_by=["split"])
 
 
 def training_sets_job(

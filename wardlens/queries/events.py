@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import hours_between, minutes_between
-from wardlens.functions.values import finite
-from wardlens.operators.concepts import keep_plausible, map_concepts
+from wardlens.functions.values import finite, is_finite
+from wardlens.operators.concepts import map_concepts
 from wardlens.operators.events import collapse_repeats, events_in_window, first_event, summarize_events
 from wardlens.operators.profile import approx_coverage, coverage
 from wardlens.operators.quantiles import approx_quantiles, exact_quantiles
 from wardlens.operators.relational import stack
-from wardlens.plans.study import ADMISSION, BODY_SIZE_ITEMS, BODY_SIZE_LIMITS, CORRECTED, PATIENT, STAY
+from wardlens.plans.study import ADMISSION, BODY_SIZE_ITEMS, CORRECTED, PATIENT, STAY
 from wardlens.queries.cohort import cohort_stays
 from wardlens.sources.schemas import CHARTEVENTS, ICUSTAYS, LABEVENTS, USER_EVENTS
 from wardlens.sources.tables import read_table
@@ -34,23 +34,24 @@ def lab_events_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable, plausible bedside readings as named measurements in their true common units."""
     readings = map_concepts(read_table(spark, data_dir, CHARTEVENTS), CORRECTED.vital_items + BODY_SIZE_ITEMS)
-    usable = keep_plausible(readings.dropna(subset="value"), BODY_SIZE_LIMITS)
+    usable = readings.where(is_finite("valuenum"))
     return usable.select("row_seq", STAY, "charttime", "concept", F.col("value").alias("canonical_value"))
 
 
 def first_reading_after_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ICU stay and item, the first usable reading within a day of entry: a forward as-of join."""
-    usable = read_table(spark, data_dir, CHARTEVENTS).where(finite("valuenum").isNotNull())
+    usable = read_table(spark, data_dir, CHARTEVENTS).where(is_finite("valuenum"))
     stays = read_table(spark, data_dir, ICUSTAYS).select(STAY, "intime")
     early = events_in_window(usable, stays, [STAY], "charttime", "intime", hours=24)
-    first = first_event(early, [STAY, "itemid"], ["charttime", "row_seq"], ["valuenum", "intime"])
+    first = first_event(early, [STAY, "intime", "itemid"], "charttime", "row_seq", "valuenum")
     wait = minutes_between("intime", "charttime").alias("wait_minutes")
     return first.select(STAY, "itemid", "row_seq", "charttime", "valuenum", wait)
 
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bedside reading per stay, item and time, flagged if its copies disagree."""
-    return collapse_repeats(read_table(spark, data_dir, CHARTEVENTS), [STAY, "itemid", "charttime"], "row_seq", "valuenum")
+    chart = read_table(spark, data_dir, CHARTEVENTS)
+    return collapse_repeats(chart, [STAY, "itemid", "charttime"], "row_seq", "valuenum")
 
 
 def measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,14 @@ def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, how many cohort patients and admissions have it and how often its value is missing."""
     owners = {"n_subjects": PATIENT, "n_admissions": ADMISSION}
-    return coverage(_all_events(spark, data_dir), _ITEM, "valuenum", owners, cohort_stays(spark, data_dir).select(PATIENT))
+    patients = cohort_stays(spark, data_dir).select(PATIENT)
+    return coverage(_all_events(spark, data_dir), _ITEM, "valuenum", owners, patients)
 
 
 def approx_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, an estimate of how many patients and admissions have it."""
-    return approx_coverage(_all_events(spark, data_dir), _ITEM, {"approx_subjects": PATIENT, "approx_admissions": ADMISSION})
+    owners = {"approx_subjects": PATIENT, "approx_admissions": ADMISSION}
+    return approx_coverage(_all_events(spark, data_dir), _ITEM, owners)
 
 
 def user_first_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def user_first_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, USER_EVENTS).dropna(subset=["user_id", "ts", "event_type"])
     anchors = events.groupBy("user_id").agg(F.min("ts").alias("first_seen"))
     first_week = events_in_window(events, anchors, ["user_id"], "ts", "first_seen", hours=7 * 24)
-    return summarize_events(first_week, ["user_id", "event_type"], "value", ["ts", "event_id", "value"]).selectExpr(
+    order = F.struct("ts", "event_id", "value")
+    return summarize_events(first_week, ["user_id", "event_type"], "value", order).selectExpr(
         "user_id",
         "event_type",
         "count as n_values",
@@ -98,7 +102,8 @@ def user_first_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared = "itemid", PATIENT, ADMISSION, "valuenum"
     return stack(
-        read_table(spark, data_dir, table).select(F.lit(source).alias("source"), "itemid", PATIENT, ADMISSION, "valuenum")
+        read_table(spark, data_dir, table).select(F.lit(source).alias("source"), *shared)
         for source, table in {"chart": CHARTEVENTS, "lab": LABEVENTS}.items()
     )

@@ -65,7 +65,8 @@ def saved_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics of all three models on the registry."""
     stays, keep = registry(spark, data_dir), [STAY, LABEL]
     linear = saved_linear_model(spark, data_dir).score(stays, keep).withColumnRenamed("log_odds", "model_output")
-    scored = stack([linear.withColumn("model", F.lit(LOGISTIC.name)), saved_tree_models(spark, data_dir).score(stays, keep)])
+    trees = saved_tree_models(spark, data_dir).score(stays, keep)
+    scored = stack([linear.withColumn("model", F.lit(LOGISTIC.name)), trees])
     # Nine decimals keep sums that differ only in their order of addition tied.
     score = F.round("model_output", 9).alias("score")
     return six_metrics(materialize(scored.select("model", F.col(LABEL).alias("label"), score, "predicted")))

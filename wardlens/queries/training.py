@@ -133,7 +133,7 @@ def leak_effect_on_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coefficients(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     rows, preparation = standardized_registry(spark, data_dir)
-    solution = LOGISTIC.fit(training_rows(rows, LABEL), settings)
+    solution = LOGISTIC.fit(training_rows(rows, LABEL, [STAY]), settings)
     coefficients = LOGISTIC.named(solution, preparation.features).coefficients(spark)
     return coefficients.withColumn("objective", F.lit(solution.objective))
 

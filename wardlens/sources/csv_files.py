@@ -1,4 +1,4 @@
-"""Header CSV in and out, with RFC 4180 quoting."""
+"""Header CSV in and out, with RFC 4180 quoting. All text survives but NUL characters in quoted fields."""
 
 from __future__ import annotations
 

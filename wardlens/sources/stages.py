@@ -115,3 +115,14 @@ class Stage:
         (run.folder / MANIFEST).write_text(json.dumps(manifest))
         log.info("Wrote %s", run.path)
         return run
+
+
+def write_stage(df: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store a stage that consists of one table of the same name, and return it as read back."""
+    stage = Stage(df.sparkSession, out_dir, name)
+    return stage.produce(lambda run: run.write_table(name, df, partition_by)).read_table(name)
+
+
+def read_stage(spark: SparkSession, out_dir: str, stage: str, table: str | None = None) -> DataFrame:
+    """A table of a stage's current output; by default the one that is named like the stage."""
+    return Stage(spark, out_dir, stage).require().read_table(table or stage)

@@ -30,7 +30,8 @@ class SourceTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, multiline: bool = True) -> SourceTables:
         """All seven by :func:`read_table`."""
-        return cls(*concurrently(spark, [partial(read_table, spark, folder, table, multiline) for table in STUDY_TABLES]))
+        reads = [partial(read_table, spark, folder, table, multiline) for table in STUDY_TABLES]
+        return cls(*concurrently(spark, reads))
 
 
 def read_table(spark: SparkSession, folder: str, schema: TableSchema, multiline: bool = True) -> DataFrame:

@@ -68,7 +68,8 @@ def monitor_models(score_log: DataFrame, out_dir: str, interval: str | None = No
     keys = ["model", "month_start"]
     monthly = decided_scores(score_log).withColumn("month_start", F.trunc(F.col("scored_at").cast("date"), "month"))
     metrics = threshold_metrics(monthly, keys).withColumnsRenamed(DEATH_MEASURES)
-    return upsert_stream(metrics.select(*keys, *CONFUSION_CELLS, "death_precision", "death_recall"), keys, out_dir, interval)
+    monitored = metrics.select(*keys, *CONFUSION_CELLS, "death_precision", "death_recall")
+    return upsert_stream(monitored, keys, out_dir, interval)
 
 
 def follow_stay_feed(feed: DataFrame, stays: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:

@@ -57,9 +57,12 @@ def upsert_stream(
 
     def read() -> DataFrame:
         table = KeyedTable(spark, path, keys, _BATCH)
-        return table.read().drop(_BATCH) if table.stage.latest() else finish(spark.createDataFrame([], aggregate.schema))
+        if table.stage.latest() is None:
+            return finish(spark.createDataFrame([], aggregate.schema))
+        return table.read().drop(_BATCH)
 
-    return LiveTable(start(aggregate.writeStream.outputMode("update").foreachBatch(write_batch), out_dir, interval), read)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
+    return LiveTable(start(writer, out_dir, interval), read)
 
 
 def append_stream(rows: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
