@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, at, by_key, frame, read_report
 from wardlens.errors import MissingInput
 from wardlens.plans.ingest import load_sources_job
 from wardlens.sources.csv_files import write_csv, write_report
-from wardlens.sources.keyed_table import KeyedTable
+from wardlens.sources.keyed_table import KeyedTable, highest_version
 from wardlens.sources.schemas import ADMISSIONS, DIAGNOSES, ICUSTAYS, LABEVENTS, PATIENTS, STUDY_TABLES
 from wardlens.sources.stages import Stage, read_stage, write_stage
 from wardlens.sources.tables import read_feature_file, read_table
@@ -116,7 +116,7 @@ def test_an_empty_partitioned_stage_keeps_its_schema(spark, tmp_path):
 
 @pytest.mark.parametrize("first_size", [1, 20_000])
 def test_keyed_table_keeps_the_highest_version_through_compaction(spark, tmp_path, first_size):
-    table = KeyedTable(spark, tmp_path, ["id"], "version", sticky=["original"], max_parts=3)
+    table = KeyedTable(spark, tmp_path, highest_version(["id"], "version", sticky=["original"]), max_parts=3)
     table.upsert(spark.range(first_size).selectExpr("id", "int(null) as version", "true as original"), "first")
     for version in (3, 1, 5, 5, 2):
         rows = frame(spark, "id bigint, version int, original boolean", [(0, version, False), (-version, 0, False)])

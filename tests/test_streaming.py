@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame
+from tests.support import NAN, assert_same_rows, at, frame
 from wardlens.cli import main
 from wardlens.operators.events import summarize_events
 from wardlens.plans.features import early_vitals, lab_trends
@@ -70,12 +71,9 @@ def test_stay_feed(spark, tiny_dir, stays, in_two_runs):
     assert_same_rows(live, ingest.stay_feed_upsert(spark, tiny_dir))
 
 
-def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, tmp_path, monkeypatch):
-    landing, upsert = f"{tmp_path}/landing", KeyedTable.upsert
-    frame(spark, schemas.RISK_SCORES.ddl, [(1, "tool", at(0), 0.5, 1)]).write.parquet(landing)
-
-    def run():
-        return jobs.monitor_models(read_stream(spark, landing, schemas.RISK_SCORES), f"{tmp_path}/out").result()
+def crash_after_the_first_upsert(monkeypatch, run):
+    """Run a job that dies after it has stored a batch but before Spark has recorded that."""
+    upsert = KeyedTable.upsert
 
     def upsert_and_crash(*arguments):
         upsert(*arguments)
@@ -84,12 +82,47 @@ def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", upsert_and_crash)
         run()
+
+
+def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, tmp_path, monkeypatch):
+    landing = f"{tmp_path}/landing"
+    frame(spark, schemas.RISK_SCORES.ddl, [(1, "tool", at(0), 0.5, 1)]).write.parquet(landing)
+
+    def run():
+        return jobs.monitor_models(read_stream(spark, landing, schemas.RISK_SCORES), f"{tmp_path}/out").result()
+
+    crash_after_the_first_upsert(monkeypatch, run)
     assert [(row.month_start, row.tp) for row in run().collect()] == [(at(0).date(), 1)]
 
 
-def test_a_stream_without_input_yet_has_an_empty_table(spark, tiny_dir, tmp_path):
+def test_a_replayed_batch_is_not_accumulated_twice(spark, tmp_path, monkeypatch):
+    landing, ids = f"{tmp_path}/landing", {"subject_id": 1, "hadm_id": 1, "stay_id": 1}
+    stay = frame(spark, schemas.ICUSTAYS.ddl, [ids | {"intime": at(0)}])
+    for number, value in enumerate([1e9 + 1, NAN, 1e9 + 3]):
+        reading = ids | {"row_seq": number, "itemid": 220045, "charttime": at(number), "valuenum": value}
+        frame(spark, schemas.CHARTEVENTS.ddl, [reading]).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        chart = read_stream(spark, landing, schemas.CHARTEVENTS, files_per_batch=1)
+        return jobs.keep_vital_summaries(chart, stay, f"{tmp_path}/out").result()
+
+    crash_after_the_first_upsert(monkeypatch, run)
+    assert list(map(tuple, run().collect())) == [(1, "heart_rate", 2, 1e9 + 2, 1e9 + 1, 1e9 + 3, 2**0.5)]
+
+
+def test_a_table_ahead_of_its_checkpoint_stops_the_job(spark, tiny_dir, stays, tmp_path):
+    stays.write.parquet(f"{tmp_path}/landing")
+    KeyedTable(spark, f"{tmp_path}/out/table", DataFrame.distinct).upsert(stays, 7)
+    arriving = read_stream(spark, f"{tmp_path}/landing", schemas.ICUSTAYS)
+    with pytest.raises(StreamingQueryException, match="older than the table"):
+        jobs.keep_cohort(arriving, read_table(spark, tiny_dir, schemas.LABEL_DEATH), f"{tmp_path}/out").result()
+
+
+def test_a_stream_without_input_yet_has_an_empty_table(spark, tiny_dir, stays, tmp_path):
     (landing := Path(tmp_path, "landing")).mkdir()
     folders = ["--input", tiny_dir, "--landing", str(landing), "--output", f"{tmp_path}/out"]
     assert main(["stream", "monitoring", *folders]) == 0
     live = jobs.monitor_models(read_stream(spark, str(landing), schemas.RISK_SCORES), f"{tmp_path}/out")
     assert live.result().isEmpty()
+    trends = jobs.keep_lab_trends(read_stream(spark, str(landing), schemas.LABEVENTS), stays, f"{tmp_path}/labs")
+    assert trends.result().select("delta").isEmpty()

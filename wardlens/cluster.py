@@ -86,9 +86,11 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of ``df`` before costly per-row work; large inputs are not shuffled."""
-    cores = parallelism(df.sparkSession)
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    """Give every core an even share of a scan, before per-row work that costs far more than the shuffle.
+
+    Spark sizes tasks by bytes, so on its own it would leave such work on a few row groups to a few cores.
+    """
+    return df.repartition(max(parallelism(df.sparkSession), df.rdd.getNumPartitions()))
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

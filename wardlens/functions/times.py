@@ -21,9 +21,14 @@ def parse_time(text: Column | str, fractions: bool = False) -> Column:
     return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 
+def microseconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` as a whole number of microseconds, possibly negative."""
+    return F.call_function("div", as_column(end) - as_column(start), F.expr("interval 1 microsecond"))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in seconds, exact to the microsecond and possibly negative."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+    """``end - start`` in fractional seconds."""
+    return microseconds_between(start, end) / 1e6
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
@@ -47,8 +52,7 @@ def time_order(time: Column | str, tie: Column | str, priority: Column | str | N
     As the key of ``min_by`` or ``max_by``, a struct of the three would make Spark sort all rows. A decimal
     keeps the aggregation hashed.
     """
-    seconds = (F.coalesce(as_column(time), F.expr(_AFTER_ALL_TIMES)) - F.expr(_EPOCH)).cast("decimal(18,6)")
-    slot = (seconds * 1_000_000).cast("long") * 16
+    slot = microseconds_between(F.expr(_EPOCH), F.coalesce(as_column(time), F.expr(_AFTER_ALL_TIMES))) * 16
     if priority is not None:
         slot += as_column(priority)
     return slot * F.lit(Decimal(2**64)) + as_column(tie)

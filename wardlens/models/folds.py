@@ -10,29 +10,30 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.cluster import concurrently, materialize, parallelism
+from wardlens.cluster import MAX_CONCURRENT_JOBS, concurrently, materialize, parallelism
 from wardlens.errors import UnusableData
 from wardlens.operators.oversampling import synthetic_rows
 from wardlens.operators.relational import stack
 from wardlens.operators.sampling import FOLDS, stratified_folds
 
-_MIN_TASK_CELLS = 500_000
+_MIN_TASK_CELLS = 60_000
 _MAX_TASK_CELLS = 16_000_000
 
 
-def training_rows(df: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
+def training_rows(df: DataFrame, label: str, keys: Sequence[str], fits_at_once: int = 1) -> DataFrame:
     """Store ``label``, ``features`` and the ``keys`` of a row in a layout that depends on the keys alone.
 
     Learners draw their samples by partition and position, so this makes a fit repeatable whatever the
     input files look like and whichever executors are lost. Small inputs get few partitions, because each
-    of a learner's many scans pays for every task.
+    of a learner's many scans pays for every task, and fewer still if several fits share the cores.
     """
-    (cells,) = df.agg(F.sum(F.size("features"))).first()
-    if not cells:
+    count, example = concurrently(df.sparkSession, [df.count, df.select("features").first])
+    if not count:
         raise UnusableData("There are no training rows.")
-    busy_cores = min(math.ceil(cells / _MIN_TASK_CELLS), parallelism(df.sparkSession))
+    cells = count * len(example.features)
+    busy_cores = min(math.ceil(cells / fits_at_once / _MIN_TASK_CELLS), parallelism(df.sparkSession))
     partitions = max(math.ceil(cells / _MAX_TASK_CELLS), busy_cores)
-    rows = df.select(F.col(label).alias("label"), "features", *keys)
+    rows = df.select(F.col(label).cast("int").alias("label"), "features", *keys)
     return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
@@ -51,7 +52,7 @@ class Folds:
     def of(cls, assigned: DataFrame, label: str, count: int = FOLDS) -> Folds:
         """Store the result of :func:`assign_folds` or :func:`oversample_within_folds` for fitting."""
         keys = [name for name in assigned.columns if name not in (label, "features")]
-        return cls(training_rows(assigned, label, keys), count)
+        return cls(training_rows(assigned, label, keys, MAX_CONCURRENT_JOBS), count)
 
     @staticmethod
     def is_fitted(fold: int) -> Column:
@@ -62,9 +63,10 @@ class Folds:
         """The rows that the fold's model learns from."""
         return self.rows.where(self.is_fitted(fold))
 
-    def held_out(self, fold: int) -> DataFrame:
-        """The rows that the fold's model is scored on."""
-        return self.rows.where((F.col("fold") == fold) & ~F.col("fit_only"))
+    def held_out(self, fold: int | None = None) -> DataFrame:
+        """The rows that the fold's model is scored on, or by default those of all folds."""
+        scored = self.rows.where(~F.col("fit_only"))
+        return scored if fold is None else scored.where(F.col("fold") == fold)
 
 
 def assign_folds(df: DataFrame, label: str, keys: Sequence[str], count: int = FOLDS) -> DataFrame:

@@ -6,10 +6,12 @@ Training rows have a 0/1 ``label`` and a prepared ``features`` array.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any, ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from wardlens.cluster import concurrently, materialize
 from wardlens.errors import UnusableData
 from wardlens.functions.values import SEED, recode, sigmoid
-from wardlens.functions.vectors import dot
+from wardlens.functions.vectors import dot, from_matrix, to_matrix
 from wardlens.models import trees
 from wardlens.models.folds import Folds
 from wardlens.models.linear import LinearModel
@@ -85,13 +87,20 @@ class LogisticLearner(Learner):
         numbers = range(folds.count)
         problems = [Problem(**settings, subset=fold) for fold in numbers for settings in candidates]
         solutions = fit_logistic(folds.rows, problems, list(map(folds.is_fitted, numbers)), _RANKING_TOLERANCE)
+        terms = np.array([(*solution.coefficients, solution.intercept) for solution in solutions])
+        terms = terms.reshape(folds.count, len(candidates), -1)
 
-        def of_fold(fold: int) -> DataFrame:
-            own = [solution for problem, solution in zip(problems, solutions) if problem.subset == fold]
-            scores = F.posexplode(F.array(*map(self._log_odds, own))).alias("candidate", "score")
-            return folds.held_out(fold).select("fold", "label", scores)
+        def with_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, fold = to_matrix(batch["features"]), batch["fold"].to_numpy()
+                log_odds = np.empty((len(x), len(candidates)))
+                for number, own in enumerate(terms):
+                    # Unlike a matrix product, einsum adds in one order for all rows, so equal rows tie.
+                    log_odds[fold == number] = np.einsum("rf,cf->rc", x[fold == number], own[:, :-1]) + own[:, -1]
+                yield batch.select(["fold", "label"]).append_column("scores", from_matrix(log_odds))
 
-        return materialize(stack(map(of_fold, numbers)))
+        scored = folds.held_out().mapInArrow(with_scores, "fold int, label int, scores array<double>")
+        return materialize(scored).select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
 
     def score(self, classifier: Solution, rows: DataFrame) -> DataFrame:
         scored = rows.withColumn("model_output", self._log_odds(classifier))
@@ -123,6 +132,7 @@ class TreeLearner(Learner):
     inclusive = True
     estimator: ClassVar[type]
     model: ClassVar[type]
+    defaults: ClassVar[Settings] = {"seed": SEED}
 
     def fit(self, rows: DataFrame, settings: Settings) -> Any:
         return self._fit(self._examples(rows), settings)
@@ -175,7 +185,7 @@ class TreeLearner(Learner):
         return rows.select(label, array_to_vector("features").alias("_vector"), self._weights(counts).alias("weight"))
 
     def _fit(self, examples: DataFrame, settings: Settings) -> Any:
-        return self.estimator(featuresCol="_vector", weightCol="weight", **{"seed": SEED, **settings}).fit(examples)
+        return self.estimator(featuresCol="_vector", weightCol="weight", **{**self.defaults, **settings}).fit(examples)
 
 
 class ForestLearner(TreeLearner):
@@ -183,6 +193,8 @@ class ForestLearner(TreeLearner):
 
     name = trees.FOREST
     estimator, model = RandomForestClassifier, RandomForestClassificationModel
+    # Without cached node ids, every task of every level receives the whole forest and walks it from the roots.
+    defaults = {"seed": SEED, "cacheNodeIds": True}
 
     def cost(self, settings: Settings) -> float:
         breadth = 4 if settings.get("featureSubsetStrategy") == "all" else 1

@@ -58,7 +58,7 @@ class TreeEnsembles:
         output = F.col("model_output")
         probability = F.when(F.col("model") == BOOSTED, sigmoid(output)).otherwise(output)
         return (
-            self._over_trees(df, keep, TreeBlock.leaf_sums)
+            self._over_trees(self._rows(df, keep), TreeBlock.leaf_sums)
             .select("model", *keep, F.col("amount").alias("model_output"))
             .withColumn("probability", probability)
             .withColumn("predicted", decide("probability", inclusive=True))
@@ -69,7 +69,7 @@ class TreeEnsembles:
 
         A row's values and ``base_value`` add up to its ``model_output``.
         """
-        return self._over_trees(df, keep, TreeBlock.shapley_sums).select(
+        return self._over_trees(spread(self._rows(df, keep)), TreeBlock.shapley_sums).select(
             "model",
             *keep,
             "position",
@@ -78,9 +78,12 @@ class TreeEnsembles:
             recode("model", self.base_values).cast("double").alias("base_value"),
         )
 
-    def _over_trees(self, df: DataFrame, keep: Sequence[str], kernel: Kernel) -> DataFrame:
-        """``keep``, ``model``, ``position`` and ``amount`` for each column of a kernel that adds over trees."""
-        rows = df.select(*keep, vector_of(self.features).alias("_vector"))
+    def _rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return df.select(*keep, vector_of(self.features).alias("_vector"))
+
+    def _over_trees(self, rows: DataFrame, kernel: Kernel) -> DataFrame:
+        """The kept columns, ``model``, ``position`` and ``amount`` for each column of a kernel that adds over trees."""
+        keep = rows.columns[:-1]
         schema = StructType(rows.schema.fields[:-1]).add("model", StringType()).add("amounts", ArrayType(DoubleType()))
         features = self.features
 
@@ -98,8 +101,8 @@ class TreeEnsembles:
 
         amounts = F.posexplode("amounts").alias("position", "amount")
         if self.nodes <= self.max_block_nodes:
-            shared = df.sparkSession.sparkContext.broadcast(self.trees.toArrow())
-            sums = spread(rows).mapInArrow(lambda batches: apply(batches, shared.value), schema)
+            shared = rows.sparkSession.sparkContext.broadcast(self.trees.toArrow())
+            sums = rows.mapInArrow(lambda batches: apply(batches, shared.value), schema)
             sums = sums.select(*keep, "model", amounts)
         else:
             partial = self._by_tiles(rows, keep, apply, schema).select(*keep, "model", amounts)

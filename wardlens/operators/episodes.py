@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import time_order
-from wardlens.operators.relational import stack
+from wardlens.operators.relational import join_hot_keys, stack
 
 
 def first_episode(episodes: DataFrame, entity: str, start: str, tie: str, fill_nulls: bool = False) -> DataFrame:
@@ -34,10 +34,14 @@ def attach_outcome(
 
     An episode takes its earliest outcome, or with ``repeats`` appears once for each of its outcome rows.
     """
-    times = outcomes.select(*keys, time)
-    if not repeats:
-        times = times.where(F.col(time).isNotNull()).groupBy(*keys).agg(F.min(time).alias(time))
-    return episodes.join(times, list(keys), "left").withColumn(label, F.col(time).isNotNull().cast("int"))
+    keys, times = list(keys), outcomes.select(*keys, time)
+    if repeats:
+        # Spark cannot split a hot key on the right of an outer join, so the matches are joined on their own.
+        unmatched = episodes.join(times.select(keys).distinct(), keys, "left_anti")
+        joined = join_hot_keys(episodes, times, keys).unionByName(unmatched, allowMissingColumns=True)
+    else:
+        joined = episodes.join(times.dropna(subset=time).groupBy(keys).agg(F.min(time).alias(time)), keys, "left")
+    return joined.withColumn(label, F.col(time).isNotNull().cast("int"))
 
 
 def attrition(steps: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,7 +56,7 @@ def attrition(steps: Mapping[str, DataFrame]) -> DataFrame:
 
 def episodes_before(index: DataFrame, episodes: DataFrame, entity: str, index_time: str, start: str) -> DataFrame:
     """Each index row with every episode of its entity that began strictly before ``index_time``."""
-    return index.join(episodes, entity).where(F.col(start) < F.col(index_time))
+    return join_hot_keys(index, episodes, [entity]).where(F.col(start) < F.col(index_time))
 
 
 def category_counts(rows: DataFrame, key: str, category: Column, columns: Mapping[str, str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import time_order, window_end
@@ -27,10 +27,10 @@ def events_in_window(
     those close in time. It also keeps a following per-key aggregate from inheriting the join's
     partitioning, which leaves adaptive execution free to split a hot key's partition.
     """
-    period_days = max(1, math.ceil(hours * _WINDOWS_PER_PERIOD / 24))
+    period_seconds = max(1, math.ceil(hours * 3600 * _WINDOWS_PER_PERIOD))
 
     def period(moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / period_days)
+        return F.floor(F.unix_timestamp(moment) / period_seconds)
 
     opens, closes = F.col(anchor), F.col("_closes")
     windows = anchors.withColumn("_closes", window_end(anchor, hours))
@@ -60,6 +60,44 @@ def summarize_events(events: DataFrame, keys: Sequence[str], value: str, order:
     return readings.groupBy(*keys).agg(*(statistic.alias(name) for name, statistic in statistics.items()))
 
 
+def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine a few rows of :data:`BASIC_STATISTICS` per key into those of all their events together."""
+    count, mean, total = F.col("count"), F.col("mean"), F.sum("count")
+    same_key = Window.partitionBy(*keys)
+    centred = summaries.withColumn("_mean", F.try_divide(F.sum(count * mean).over(same_key), total.over(same_key)))
+    squares = (count - 1) * F.coalesce(F.col("std") ** 2, F.lit(0.0)) + count * (mean - F.col("_mean")) ** 2
+    low, high = F.min("min"), F.max("max")
+    std = F.when(low < high, F.sqrt(F.sum(squares) / (total - 1))).when(total > 1, 0.0)
+    merged = zip(BASIC_STATISTICS, (F.max("_mean"), low, high, std, total), strict=True)
+    return centred.groupBy(*keys).agg(*(statistic.alias(name) for name, statistic in merged))
+
+
+def event_trends(events: DataFrame, keys: Sequence[str], time: str, position: str, value: str) -> DataFrame:
+    """Per key: ``n_values``, the time and value at the ``start_`` and at the ``end_``, and their ``delta``.
+
+    Events go by ``time``, then by the integer ``position``. ``start_order`` and ``end_order`` are the
+    places of the two in that order, which :func:`merge_trends` needs.
+    """
+    facts = {"order": time_order(time, position), "time": F.col(time), "value": F.col(value)}
+    ends = (fact.alias(f"{end}_{name}") for name, fact in facts.items() for end in ("start", "end"))
+    return merge_trends(events.select(*keys, F.lit(1).alias("n_values"), *ends), keys)
+
+
+def merge_trends(trends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine rows of :func:`event_trends` into the trend of all their events together."""
+    start, end = F.min_by("start_value", "start_order"), F.max_by("end_value", "end_order")
+    return trends.groupBy(*keys).agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        start.alias("start_value"),
+        end.alias("end_value"),
+        (end - start).alias("delta"),
+        F.min("start_order").alias("start_order"),
+        F.max("end_order").alias("end_order"),
+    )
+
+
 def first_event(events: DataFrame, keys: Sequence[str], time: str, position: str, value: str) -> DataFrame:
     """Per key, the ``position``, ``time`` and ``value`` of the earliest event; ties go to the lowest position."""
     grouped = events.withColumn("_order", time_order(time, position)).groupBy(*keys)
@@ -89,12 +127,14 @@ def widen(summary: DataFrame, key: str, concept: str, columns: Mapping[str, tupl
     """Turn one row per key and concept into one row per key.
 
     ``columns`` maps each output name to its concept and statistic, so the schema is known before any job
-    runs. A concept that a key has no row for gives nulls, in its count too.
+    runs. A concept that a key has no row for gives nulls, in its count too. Unlike ``pivot``, this shuffles
+    the rows while they are still narrow; a key gathers at most one row per listed concept.
     """
     concepts = sorted({name for name, _ in columns.values()})
-    statistics = sorted({statistic for _, statistic in columns.values()})
-    pivoted = summary.groupBy(key).pivot(concept, concepts).agg(*(F.max(name).alias(name) for name in statistics))
-    # Spark leaves the statistic out of the column name when there is only one.
-    pivoted_name = "{}_{}" if len(statistics) > 1 else "{}"
-    renamed = (f"{quoted(pivoted_name.format(*source))} as {quoted(name)}" for name, source in columns.items())
-    return pivoted.selectExpr(key, *renamed)
+    entry = F.struct(concept, F.struct(*sorted({statistic for _, statistic in columns.values()})))
+    grouped = summary.where(F.col(concept).isin(concepts)).repartition(key).groupBy(key)
+    gathered = grouped.agg(F.map_from_entries(F.collect_list(entry)).alias("_found"))
+    slots = {name: f"_concept_{number}" for number, name in enumerate(concepts)}
+    listed = gathered.select(key, *(F.col("_found")[name].alias(slot) for name, slot in slots.items()))
+    cells = (f"{slots[source]}.{quoted(statistic)} as {quoted(name)}" for name, (source, statistic) in columns.items())
+    return listed.selectExpr(key, *cells)

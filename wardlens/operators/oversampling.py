@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.values import SEED, draw, uniform
 from wardlens.operators.neighbours import nearest_neighbours
+from wardlens.operators.relational import join_hot_keys
 from wardlens.operators.sampling import Counts, class_counts, part_number
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,8 @@ def synthetic_rows(
     neighbours = nearest_neighbours(minority, key, "features", k, recall)
     targets = minority.select(F.col(key).alias("neighbour_id"), F.col("features").alias("target"))
     between = F.zip_with("features", "target", lambda base, target: base + F.col("gap") * (target - base))
-    paired = bases.join(neighbours, [key, "place"]).join(targets, "neighbour_id")
+    # All copies of one vector have the same few neighbours.
+    paired = join_hot_keys(bases.join(neighbours, [key, "place"]), targets, ["neighbour_id"])
     return paired.withColumn("features", between).select(*columns)
 
 

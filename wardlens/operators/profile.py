@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.values import as_column, finite, quoted
+from wardlens.functions.values import finite, quoted
 from wardlens.functions.vectors import name_at
-from wardlens.operators.relational import feature_list, to_long
+from wardlens.operators.relational import feature_list, stack, to_long
 
 BINARY, CATEGORICAL, CONTINUOUS = "binary", "categorical", "continuous"
 MAX_LEVELS = 5
@@ -98,25 +98,30 @@ def missingness(df: DataFrame, features: Sequence[str], top: int = 15) -> DataFr
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: ``n_rows``, ``n_missing`` (null, NaN or empty text) and the exact ``n_distinct`` of the rest."""
+    """Per column: ``n_rows``, ``n_missing`` (null, NaN or empty text) and the exact ``n_distinct`` of the rest.
 
-    def present(name: str, data_type: str) -> Column:
-        value = as_column(name)
+    Each column is scanned and counted alone, so pass a columnar table. Several distinct counts in one
+    aggregate would shuffle every value in a row as wide as the table.
+    """
+
+    def of_column(name: str, data_type: str) -> DataFrame:
+        value = quoted(name)
         if data_type in _FLOATING:
-            return F.when(~F.isnan(value), value + 0.0)
-        return F.when(value != "", value) if data_type == "string" else value
-
-    values = [present(name, data_type) for name, data_type in df.dtypes]
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(value)).alias("n_missing"),
-            F.count_distinct(value).alias("n_distinct"),
+            value = f"nanvl({value}, null)"
+        elif data_type == "string":
+            value = f"nullif({value}, '')"
+        return (
+            df.groupBy(F.expr(value).alias("value"))
+            .count()
+            .selectExpr(
+                "coalesce(sum(count), 0) as n_rows",
+                "coalesce(sum(count) filter (where value is null), 0) as n_missing",
+                "count(value) as n_distinct",
+            )
+            .select(F.lit(name).alias("column_name"), "*")
         )
-        for name, value in zip(df.columns, values)
-    ]
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    return stack(of_column(*column) for column in df.dtypes)
 
 
 def coverage(

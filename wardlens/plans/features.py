@@ -20,6 +20,7 @@ from wardlens.operators.episodes import category_counts, episodes_before
 from wardlens.operators.events import (
     BASIC_STATISTICS,
     TREND_STATISTICS,
+    event_trends,
     events_in_window,
     summarize_events,
     wide_columns,
@@ -54,20 +55,24 @@ def demographics(cohort: DataFrame, patients: DataFrame, admissions: DataFrame)
 
 
 def early_vitals(chart: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
-    """The vital signs of each stay's window, as ``concept`` and ``value``. ``chart`` may be a stream."""
+    """The vital signs of each stay's window, as ``concept`` and ``value``."""
     readings = map_concepts(chart, study.vital_items)
     return events_in_window(readings, stays, STAY_KEYS, "charttime", "intime", study.window_hours)
 
 
 def early_labs(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
-    """The results of each stay's admission that fall in the stay's window. ``labs`` may be a stream."""
+    """The results of each stay's admission that fall in the stay's window."""
     return events_in_window(labs, stays, [PATIENT, ADMISSION], "charttime", "intime", study.window_hours)
 
 
+def vital_summaries(chart: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
+    """Five statistics per stay and vital sign that has early readings."""
+    return summarize_events(early_vitals(chart, stays, study), [STAY, "concept"], "value")
+
+
 def vital_features(chart: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
-    """Five statistics of each vital sign, for every stay."""
-    summary = summarize_events(early_vitals(chart, cohort, study), [STAY, "concept"], "value")
-    return _for_every_stay(cohort, widen(summary, STAY, "concept", _vital_columns(study)))
+    """The :func:`vital_summaries` as columns, for every stay."""
+    return _for_every_stay(cohort, widen(vital_summaries(chart, cohort, study), STAY, "concept", _vital_columns(study)))
 
 
 def bmi_features(chart: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
@@ -82,18 +87,9 @@ def lab_features(labs: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHED
 
 
 def lab_trends(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
-    """Per stay and item, the first and last usable early result by time. ``labs`` may be a stream."""
+    """Per stay and item, the :func:`event_trends` of the usable early results."""
     results = early_labs(labs.where(is_finite("valuenum")), stays, study)
-    start, end = F.min_by("valuenum", "order"), F.max_by("valuenum", "order")
-    grouped = results.withColumn("order", time_order("charttime", "row_seq")).groupBy(STAY, "itemid")
-    return grouped.agg(
-        F.count("*").alias("n_values"),
-        F.min("charttime").alias("start_time"),
-        F.max("charttime").alias("end_time"),
-        start.alias("start_value"),
-        end.alias("end_value"),
-        (end - start).alias("delta"),
-    )
+    return event_trends(results, [STAY, "itemid"], "charttime", "row_seq", "valuenum")
 
 
 def admissions_before(stays: DataFrame, admissions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wardlens.operators.integrity import check_report, repeated_rows, rows_where
 from wardlens.operators.profile import column_profile
 from wardlens.operators.relational import stack
 from wardlens.plans.study import ADMISSION, PATIENT, STAY, STAY_KEYS
-from wardlens.sources.keyed_table import KeyedTable
+from wardlens.sources.keyed_table import KeyedTable, highest_version
 from wardlens.sources.stages import Run, Stage
 from wardlens.sources.stay_feed import FIELDS, accepted_stays, parse_feed, rejected_lines
 from wardlens.sources.tables import SourceTables
@@ -75,8 +75,8 @@ class StayStore:
     """The stored table of ICU stays that the feed keeps current, and the quarantine of its bad lines."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.stays = KeyedTable(spark, f"{out_dir}/stays", [STAY], "last_line_no", sticky=["was_loaded"])
-        self.quarantine = KeyedTable(spark, f"{out_dir}/{QUARANTINE}", ["line_no"], "line_no")
+        self.stays = KeyedTable(spark, f"{out_dir}/stays", highest_version([STAY], "last_line_no", ["was_loaded"]))
+        self.quarantine = KeyedTable(spark, f"{out_dir}/{QUARANTINE}", highest_version(["line_no"], "line_no"))
 
     def load(self, stays: DataFrame) -> None:
         """Store the stays known before the feed, unless that has been done."""

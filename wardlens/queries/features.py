@@ -48,7 +48,8 @@ def lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_trends_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of every laboratory item over the first six hours, in time order."""
-    return features.lab_trends(read_table(spark, data_dir, LABEVENTS), cohort_stays(spark, data_dir, CORRECTED))
+    trends = features.lab_trends(read_table(spark, data_dir, LABEVENTS), cohort_stays(spark, data_dir, CORRECTED))
+    return trends.drop("start_order", "end_order")
 
 
 def diagnosis_chapters(spark: SparkSession, data_dir: str) -> DataFrame:

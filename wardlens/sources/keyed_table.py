@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,51 +12,49 @@ from wardlens.sources.stages import Run, Stage
 
 _ROWS = "rows"
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
-    """Parquet parts in which, for each key, the row with the highest ``version`` counts.
+    """A few Parquet parts whose rows ``merge`` reduces to one per key, keeping their columns.
 
-    Versions decide, not arrival, so batches may come in any order and a repeated batch changes nothing.
-    Each upsert is a :class:`Stage` run: it becomes visible whole or not at all. A ``sticky`` flag stays
-    true once any version of the row had it. One writer at a time is assumed.
+    Each upsert is a :class:`Stage` run: it becomes visible whole or not at all. One writer at a time is
+    assumed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        version: str,
-        sticky: Sequence[str] = (),
-        max_parts: int = 16,
-    ):
-        self.stage = Stage(spark, path)
-        self.keys, self.version, self.sticky, self.max_parts = list(keys), version, list(sticky), max_parts
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Add a named batch that has at most one row per key."""
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, max_parts: int = 16):
+        self.stage, self.merge, self.max_parts = Stage(spark, path), merge, max_parts
+
+    def upsert(self, rows: DataFrame, batch: str | int) -> None:
+        """Add a named or numbered batch that has at most one row per key."""
         latest = self.stage.latest()
         kept, folded = self._compaction(self._parts(latest) if latest else [])
 
         def build(run: Run) -> None:
-            merged = self._newest([rows, *(part.read_table(_ROWS) for part in folded)]) if folded else rows
-            run.write_table(_ROWS, merged)
+            run.write_table(_ROWS, self._merged([rows, *(part.read_table(_ROWS) for part in folded)]))
             run.facts.update(batch=batch, earlier_parts=[part.folder.name for part in kept])
 
         self.stage.produce(build)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = [part.read_table(_ROWS) for part in self._parts(self.stage.require())]
-        return self._newest(parts) if len(parts) > 1 else parts[0]
+        return self._merged([part.read_table(_ROWS) for part in self._parts(self.stage.require())])
 
-    def batches(self) -> set[str]:
-        """The names of the batches merged so far."""
+    def batches(self) -> set[str | int]:
+        """The batches merged so far."""
         return {run.facts["batch"] for run in self.stage.finished_runs()}
 
+    def last_batch(self) -> str | int | None:
+        """The batch merged last, or None if the table has not been written yet."""
+        latest = self.stage.latest()
+        return latest.facts["batch"] if latest else None
+
     def _parts(self, latest: Run) -> list[Run]:
         return [*map(self.stage.run, latest.facts["earlier_parts"]), latest]
 
+    def _merged(self, parts: list[DataFrame]) -> DataFrame:
+        return self.merge(stack(parts)) if len(parts) > 1 else parts[0]
+
     def _compaction(self, parts: list[Run]) -> tuple[list[Run], list[Run]]:
         """The parts to keep and those to fold into the next one.
 
@@ -69,10 +67,19 @@ class KeyedTable:
             return [bulk], recent
         return [], parts
 
-    def _newest(self, parts: list[DataFrame]) -> DataFrame:
-        versions = stack(parts)
-        payload = [name for name in versions.columns if name not in self.keys + self.sticky]
+
+def highest_version(keys: Sequence[str], version: str, sticky: Sequence[str] = ()) -> Merge:
+    """The merge in which each key's row of the highest ``version`` wins.
+
+    Versions decide, not arrival, so batches may come in any order and a repeated batch changes nothing.
+    A ``sticky`` flag stays true once any version of the row had it.
+    """
+
+    def merge(versions: DataFrame) -> DataFrame:
+        payload = [name for name in versions.columns if name not in (*keys, *sticky)]
         # Inside a struct a null version is the lowest; on its own it would hide the row.
-        newest = F.max_by(F.struct(*payload), F.struct(self.version)).alias("newest")
-        merged = versions.groupBy(*self.keys).agg(newest, *(F.max(name).alias(name) for name in self.sticky))
-        return merged.select(*self.keys, *self.sticky, "newest.*").select(*versions.columns)
+        newest = F.max_by(F.struct(*payload), F.struct(version)).alias("newest")
+        merged = versions.groupBy(*keys).agg(newest, *(F.max(name).alias(name) for name in sticky))
+        return merged.select(*keys, *sticky, "newest.*").select(*versions.columns)
+
+    return merge

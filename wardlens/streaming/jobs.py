@@ -1,44 +1,56 @@
 """The study's tables, kept current from streams by the same code that builds them in batch.
 
-Readings are stored weeks late and none may be lost, so no job sets a watermark. State is one small row per
-result row and is never expired; use the RocksDB state store on a cluster. Each job starts from the
-checkpoint in its ``out_dir``; ``interval`` is explained at :func:`wardlens.streaming.sinks.start`.
+Readings are stored weeks late and none may be lost, so no job sets a watermark. Results per patient or stay
+therefore accumulate in the stored table and not in a state store, which could never let a key go. Each job
+starts from the checkpoint in its ``out_dir``; ``interval`` is explained at :func:`wardlens.streaming.sinks.start`.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models.linear import LinearModel
-from wardlens.operators.events import summarize_events
+from wardlens.operators.events import merge_summaries, merge_trends
 from wardlens.operators.metrics import CONFUSION_CELLS, threshold_metrics
 from wardlens.plans.cohort import first_stays, with_mortality
 from wardlens.plans.evaluation import DEATH_MEASURES, decided_scores
-from wardlens.plans.features import early_vitals, lab_trends
+from wardlens.plans.features import lab_trends, vital_summaries
 from wardlens.plans.ingest import StayStore
-from wardlens.plans.study import AS_PUBLISHED, CORRECTED, PATIENT, STAY, STAY_KEYS, Study
-from wardlens.streaming.sinks import LiveTable, append_stream, start, upsert_stream
+from wardlens.plans.study import ADMISSION, AS_PUBLISHED, CORRECTED, PATIENT, STAY, STAY_KEYS, Study
+from wardlens.streaming.sinks import LiveTable, accumulate_stream, append_stream, start, upsert_stream
+
+_READING = ("itemid", "charttime", "valuenum")
 
 
 def keep_cohort(
-    stays: DataFrame, labels: DataFrame, out_dir: str, study: Study = CORRECTED, interval: str | None = None
+    stays: DataFrame,
+    labels: DataFrame,
+    out_dir: str,
+    min_stay_hours: float = CORRECTED.min_stay_hours,
+    interval: str | None = None,
 ) -> LiveTable:
-    """Each patient's first stay in a stream of ``stays``; an earlier one that turns up replaces it."""
+    """Each patient's whole first stay in a stream of ``stays``; an earlier one that turns up replaces it."""
+    earliest = partial(first_stays, study=CORRECTED)
+    in_cohort = F.coalesce(F.col("los_hours") >= min_stay_hours, F.lit(False))
 
-    def labelled(firsts: DataFrame) -> DataFrame:
-        in_cohort = F.coalesce(F.col("los_hours") >= study.min_stay_hours, F.lit(False))
-        return with_mortality(firsts.withColumn("in_cohort", in_cohort), labels).drop("deathtime")
+    def labelled_firsts(batch: DataFrame) -> DataFrame:
+        return with_mortality(earliest(batch).withColumn("in_cohort", in_cohort), labels)
 
-    firsts = first_stays(stays, study).select(*STAY_KEYS, "intime", "los_hours")
-    return upsert_stream(firsts, [PATIENT], out_dir, interval, labelled)
+    arriving = stays.select(*STAY_KEYS, "intime", "outtime")
+    live = accumulate_stream(arriving, labelled_firsts, earliest, out_dir, interval)
+    return live.showing(*STAY_KEYS, "intime", "los_hours", "in_cohort", "mortality")
 
 
 def keep_vital_summaries(
     chart: DataFrame, stays: DataFrame, out_dir: str, study: Study = AS_PUBLISHED, interval: str | None = None
 ) -> LiveTable:
     """Each stay's early vital sign statistics from a stream of ``chart`` events."""
-    summary = summarize_events(early_vitals(chart, stays, study), [STAY, "concept"], "value").selectExpr(
+    summarize = partial(vital_summaries, stays=stays, study=study)
+    merge = partial(merge_summaries, keys=[STAY, "concept"])
+    return accumulate_stream(chart.select(*STAY_KEYS, *_READING), summarize, merge, out_dir, interval).showing(
         STAY,
         "concept as vital",
         "count as n_values",
@@ -47,15 +59,15 @@ def keep_vital_summaries(
         "max as max_value",
         "std as std_value",
     )
-    return upsert_stream(summary, [STAY, "vital"], out_dir, interval)
 
 
 def keep_lab_trends(
     labs: DataFrame, stays: DataFrame, out_dir: str, study: Study = AS_PUBLISHED, interval: str | None = None
 ) -> LiveTable:
     """Each stay's first and latest early result per item from a stream of ``labs`` in any order."""
-    trends = lab_trends(labs, stays, study).drop("start_time", "end_time")
-    return upsert_stream(trends, [STAY, "itemid"], out_dir, interval)
+    summarize, merge = partial(lab_trends, stays=stays, study=study), partial(merge_trends, keys=[STAY, "itemid"])
+    live = accumulate_stream(labs.select("row_seq", PATIENT, ADMISSION, *_READING), summarize, merge, out_dir, interval)
+    return live.showing(STAY, "itemid", "n_values", "start_value", "end_value", "delta")
 
 
 def score_arrivals(stays: DataFrame, model: LinearModel, out_dir: str, interval: str | None = None) -> LiveTable:
@@ -64,7 +76,10 @@ def score_arrivals(stays: DataFrame, model: LinearModel, out_dir: str, interval:
 
 
 def monitor_models(score_log: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
-    """Each model's confusion counts, precision and recall per calendar month of a streamed score log."""
+    """Each model's confusion counts, precision and recall per calendar month of a streamed score log.
+
+    This one is a stateful aggregate, since it gains only one row per model and month.
+    """
     keys = ["model", "month_start"]
     monthly = decided_scores(score_log).withColumn("month_start", F.trunc(F.col("scored_at").cast("date"), "month"))
     metrics = threshold_metrics(monthly, keys).withColumnsRenamed(DEATH_MEASURES)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.sources.keyed_table import KeyedTable
+from wardlens.errors import StudyError
+from wardlens.sources.keyed_table import KeyedTable, Merge, highest_version
 
 _BATCH = "batch_no"
 
@@ -26,6 +27,10 @@ class LiveTable:
         self.query.awaitTermination()
         return self.read()
 
+    def showing(self, *columns: str) -> LiveTable:
+        """The same table, read through these SQL expressions."""
+        return LiveTable(self.query, lambda: self.read().selectExpr(*columns))
+
 
 def start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> StreamingQuery:
     """Start from the checkpoint in ``out_dir``.
@@ -37,29 +42,50 @@ def start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> Strea
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
 
-def upsert_stream(
-    aggregate: DataFrame,
-    keys: Sequence[str],
+def accumulate_stream(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Merge,
     out_dir: str,
     interval: str | None = None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LiveTable:
+    """Keep a table of summaries whose keys are too many, and stay open too long, for a state store.
+
+    ``summarize`` reduces one batch to a row per key, as an ordinary batch job in which Spark can split hot
+    keys. ``merge`` combines such rows, so the stored table is the only state. It records the number of its
+    last batch, by which a batch that is replayed after a crash is recognized and skipped.
+    """
+
+    def table(spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{out_dir}/table", merge)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        stored = table(batch.sparkSession)
+        last = stored.last_batch()
+        if last is None or last < number:
+            stored.upsert(summarize(batch), number)
+        elif last > number:
+            raise StudyError(f"The checkpoint in {out_dir} is older than the table; going on would count rows twice.")
+
+    query = start(rows.writeStream.foreachBatch(write_batch), out_dir, interval)
+    return LiveTable(query, lambda: _read_or_else(table(rows.sparkSession), lambda: summarize(_no_rows(rows))))
+
+
+def upsert_stream(aggregate: DataFrame, keys: Sequence[str], out_dir: str, interval: str | None = None) -> LiveTable:
     """Keep a table of a streaming aggregate by upserting the keys that each batch changed.
 
-    ``finish`` completes those rows first. They are versioned by batch number, so a batch that is replayed
-    after a crash writes the same rows at the same version and changes nothing.
+    Rows are versioned by batch number, so a batch that is replayed after a crash writes the same rows at
+    the same version and changes nothing.
     """
-    spark, path = aggregate.sparkSession, f"{out_dir}/table"
+
+    def table(spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{out_dir}/table", highest_version(keys, _BATCH))
 
     def write_batch(changed: DataFrame, number: int) -> None:
-        rows = finish(changed).withColumn(_BATCH, F.lit(number).cast("long"))
-        KeyedTable(changed.sparkSession, path, keys, _BATCH).upsert(rows, str(number))
+        table(changed.sparkSession).upsert(changed.withColumn(_BATCH, F.lit(number).cast("long")), number)
 
     def read() -> DataFrame:
-        table = KeyedTable(spark, path, keys, _BATCH)
-        if table.stage.latest() is None:
-            return finish(spark.createDataFrame([], aggregate.schema))
-        return table.read().drop(_BATCH)
+        return _read_or_else(table(aggregate.sparkSession), lambda: _no_rows(aggregate)).drop(_BATCH)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
     return LiveTable(start(writer, out_dir, interval), read)
@@ -70,3 +96,11 @@ def append_stream(rows: DataFrame, out_dir: str, interval: str | None = None) ->
     path = f"{out_dir}/table"
     query = start(rows.writeStream.format("parquet").option("path", path), out_dir, interval)
     return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+
+def _read_or_else(table: KeyedTable, before_first_batch: Callable[[], DataFrame]) -> DataFrame:
+    return before_first_batch() if table.last_batch() is None else table.read()
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
