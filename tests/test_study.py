@@ -16,7 +16,7 @@ from wardlens.plans.corrections import correction_effects
 from wardlens.plans.end_to_end import STAGES, run_study
 from wardlens.plans.study import FULL_SEARCHES
 from wardlens.sources.stages import Stage, read_stage
-from wardlens.sources.tables import SourceTables
+from wardlens.sources.tables import SourceTables, read_feature_file
 
 SPACES = {
     "logistic": {"c": [0.01, 0.1], "penalty": ["l2"]},
@@ -84,6 +84,19 @@ def test_a_stored_model_scores_raw_features_from_the_command_line(spark, study,
         RiskModel.load(spark, out_dir / "logistic").score(spark.read.parquet(matrix).drop("age"), [])
 
 
+def test_exported_tables_equal_the_stored_ones(spark, study, tmp_path):
+    def exported(stage, table):
+        assert main(["export", stage, "--input", str(study[0]), "--output", str(tmp_path)]) == 0
+        return read_feature_file(spark, f"{Stage(spark, tmp_path, 'export', stage).require().path}/{table}.csv")
+
+    columns = "stay_id", "first_careunit", "heart_rate_mean", "mortality"
+    matrix = read_stage(spark, study[0], "features")
+    assert_same_rows(exported("features", "features").select(*columns), matrix.select(*columns))
+    train = read_stage(spark, study[0], "sets").where("split = 'train'")
+    expected = train.selectExpr("stay_id", "copy_no", "mortality", "features[0] as age")
+    assert_same_rows(exported("sets", "train").select(*expected.columns), expected)
+
+
 def test_the_uncorrected_rerun_reproduces_the_study(spark, small_dir, study):
     searches = {name: SEARCHES[name] for name in ("logistic", "forest")}
     effects = correction_effects(SourceTables.read(spark, small_dir), searches, ["earlier_admissions_only"])

@@ -19,6 +19,7 @@ from wardlens.plans.corrections import correction_effects
 from wardlens.plans.description import description_job
 from wardlens.plans.end_to_end import COMPARISON, STAGES, run_study
 from wardlens.plans.evaluation import decided_scores, publish_comparison
+from wardlens.plans.export import export_job
 from wardlens.plans.modelling import METRICS, model_job
 from wardlens.plans.study import FULL_SEARCHES, PRESETS, STAY, Study, trial_searches
 from wardlens.plans.training_sets import training_sets_job
@@ -100,6 +101,11 @@ def compare(spark: SparkSession, options: Options) -> None:
     _show(publish_comparison(scores, f"{options.output}/comparison.csv"))
 
 
+def export(spark: SparkSession, options: Options) -> None:
+    """Write the tables of a stage that is stored in INPUT as CSV."""
+    export_job(spark, options.input, options.output, options.stage)
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from the files that land in a folder; INPUT holds the static tables."""
 
@@ -154,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(train, search).add_argument("model", choices=FULL_SEARCHES)
     add(score, source).add_argument("--model-dir", required=True, help="such as <study output>/forest")
     add(compare, source)
+    add(export, source).add_argument("stage", choices=STAGES)
     live = add(stream, source)
     live.add_argument("table", choices=STREAMS)
     live.add_argument("--landing", required=True, help="folder in which Parquet files arrive")

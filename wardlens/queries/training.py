@@ -127,8 +127,8 @@ def study_end_to_end_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_effect_on_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each correction on its own changes the three models' test metrics, in a trial run."""
-    return correction_effects(SourceTables.read(spark, data_dir), trial_searches())
+    """How each correction on its own changes the three models' test metrics; only the logistic one is tuned."""
+    return correction_effects(SourceTables.read(spark, data_dir), trial_searches(tree_candidates=1))
 
 
 def _coefficients(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
