@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which projections over dozens of features would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression would dominate the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

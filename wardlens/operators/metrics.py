@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.values import is_finite, ratio
-from wardlens.operators.quantiles import SKETCH_ACCURACY
+from wardlens.operators.quantiles import sketch_quantiles
 from wardlens.operators.relational import join_groups
 from wardlens.operators.running import balanced_cuts, running_totals
 
@@ -135,10 +135,8 @@ def approx_roc_curve(scored: DataFrame, groups: Sequence[str], points: int = 100
     those. Rates are off by at most ``1 / (4 * points)`` plus the sketch's rank error.
     """
     grain = 2 * points
-    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / grain}D' for step in range(grain))})")
-    quantiles = F.percentile_approx("score", shares, SKETCH_ACCURACY)
-    sketches = scored.groupBy(*groups, "label").agg(quantiles.alias("scores"))
-    stand_ins = sketches.repartition(*groups).select(*groups, "label", F.explode("scores").alias("threshold"))
+    sketches = sketch_quantiles(scored, [*groups, "label"], "score", [(step + 0.5) / grain for step in range(grain)])
+    stand_ins = sketches.repartition(*groups).select(*groups, "label", F.explode("estimates").alias("threshold"))
     tied = stand_ins.groupBy(*groups, "threshold").agg(F.sum("label").alias("positives"), F.count("*").alias("size"))
 
     group = Window.partitionBy(*groups)

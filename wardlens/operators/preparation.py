@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from wardlens.cluster import local_table, pin
 from wardlens.errors import UnusableData
 from wardlens.functions.values import constant, is_finite, quoted
-from wardlens.functions.vectors import vector_of
+from wardlens.functions.vectors import name_at, vector_of
 from wardlens.operators.profile import count_values
 from wardlens.operators.quantiles import Quantiles, approx_quantiles, exact_quantiles
 from wardlens.operators.relational import to_long
@@ -166,10 +166,15 @@ def impute_median(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -
 def approx_clip_bounds(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature with values: sketched clip bounds and median, and the exact count outside the bounds."""
     cells = to_long(df, features)
-    bounds = pin(approx_quantiles(cells, ["feature"], "value", CLIP_SHARES))
+    bounds = pin(approx_quantiles(cells, ["position"], "value", CLIP_SHARES))
     low, high = F.col("p01"), F.col("p99")
-    outside = F.count_if((low < high) & ~F.col("value").between(low, high))
-    return bounds.join(cells.join(bounds, "feature").groupBy("feature").agg(outside.alias("n_clipped")), "feature")
+    outside = cells.join(bounds, "position").where((low < high) & ~F.col("value").between(low, high))
+    return bounds.join(outside.groupBy("position").count(), "position", "left").select(
+        name_at("position", features).alias("feature"),
+        "n",
+        *CLIP_SHARES,
+        F.coalesce("count", F.lit(0)).alias("n_clipped"),
+    )
 
 
 def _learn_bounds(df: DataFrame, features: Sequence[str], quantiles: Quantiles) -> list[FeatureRule]:

@@ -8,7 +8,7 @@ every further scan narrows them about a thousandfold.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,9 @@ from wardlens.functions.values import clip, finite
 from wardlens.operators.relational import join_groups
 
 TASK_ROWS = 2_000_000
-SKETCH_ACCURACY = 10_000
 
+_SKETCH_SIZE = 8192
+_MERGE_LANES = 256
 _SLICES = 1024
 _BAND_BITS = 7
 _BAND_LIMIT = 1e290
@@ -77,13 +78,24 @@ def exact_quantiles(
     return picked.groupBy(*groups, "n").agg(*(interpolated(share).alias(name) for name, share in shares.items()))
 
 
-def approx_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float], accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """Like :func:`exact_quantiles` in a single scan, with a rank error of at most ``n / accuracy``."""
+def sketch_quantiles(df: DataFrame, groups: Sequence[str], value: str, shares: Iterable[float]) -> DataFrame:
+    """Per group with finite values, from a single scan: their number ``n`` and an array of ``estimates``.
+
+    The KLL sketch (Karnin et al., FOCS 2016) is randomized, so estimates vary between runs; their ranks are
+    off by well under ``n / 1000``. Sketches are merged in two steps, so that no task receives one from every
+    other task.
+    """
     values = df.select(*groups, finite(value).alias("value")).dropna(subset="value")
-    estimates = F.percentile_approx("value", [float(share) for share in shares.values()], accuracy)
-    sketched = values.groupBy(*groups).agg(F.count("*").alias("n"), estimates.alias("estimates"))
+    lanes = values.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*groups, "lane")
+    sketches = lanes.agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+    merged = sketches.groupBy(*groups).agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({', '.join(f'{p}D' for p in shares)})"))
+    return merged.select(*groups, F.kll_sketch_get_n_double("sketch").alias("n"), estimates.alias("estimates"))
+
+
+def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """:func:`sketch_quantiles` in the form of :func:`exact_quantiles`."""
+    sketched = sketch_quantiles(df, groups, value, shares.values())
     return sketched.select(*groups, "n", *(F.col("estimates")[place].alias(name) for place, name in enumerate(shares)))
 
 
