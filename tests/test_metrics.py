@@ -5,7 +5,14 @@ import pytest
 from pytest import approx
 
 from tests.support import assert_same_rows, by_key, frame, pairwise_auc, run_sql
-from wardlens.operators.metrics import evaluate, threshold_metrics
+from wardlens.operators.metrics import (
+    best_thresholds,
+    calibration,
+    evaluate,
+    roc_area_intervals,
+    threshold_counts,
+    threshold_metrics,
+)
 from wardlens.operators.running import balanced_cuts, running_totals
 from wardlens.queries.evaluation import approx_roc_curve
 from wardlens.queries.evaluation_sql import USABLE_SCORES_SQL
@@ -22,6 +29,31 @@ def test_areas_of_a_worked_example_with_ties(spark):
     assert (one_class.auc_roc, one_class.auc_pr, one_class.precision, one_class.f1) == (None, None, 0, 0)
 
 
+def test_the_interval_and_the_best_threshold_equal_their_definitions(spark):
+    random = np.random.default_rng(5)
+    labels = random.integers(2, size=60)
+    scores = np.round(labels + random.normal(size=60), 1)
+    rows = [("mixed", *row) for row in zip(scores.tolist(), labels.tolist())] + [("all lived", 0.2, 0)]
+    counts = threshold_counts(frame(spark, "model string, score double, label int", rows), ["model"])
+
+    wins = (np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2
+    error = sum(wins.mean(axis).var(ddof=1) / wins.mean(axis).size for axis in (0, 1)) ** 0.5
+    intervals = by_key(roc_area_intervals(counts, ["model"]), "model")
+    assert intervals["mixed"][1:4] == approx((wins.mean(), error, wins.mean() - 1.959964 * error))
+    assert set(intervals["all lived"][1:]) == {None}
+
+    f1 = {cut: 2 * labels[scores >= cut].sum() / ((scores >= cut).sum() + labels.sum()) for cut in scores}
+    (best,) = best_thresholds(counts, ["model"]).collect()
+    assert (best.f1, best.threshold) == max(zip(f1.values(), f1))
+
+
+def test_calibration_puts_the_extremes_in_the_outer_bins(spark):
+    scored = frame(spark, "score double, label int", [(0.0, 0), (0.9, 0), (1.0, 1), (-0.5, 0)])
+    bins = by_key(calibration(scored, []), "bin_no")
+    assert bins.keys() == {0, 9}
+    assert bins[9][1:] == approx((2, 0.95, 0.5, 0.405))
+
+
 def test_threshold_metrics_of_a_known_confusion_matrix(spark):
     cells = frame(spark, "label int, predicted int, n int", [(0, 0, 1448), (0, 1, 597), (1, 0, 143), (1, 1, 332)])
     row = threshold_metrics(cells.selectExpr("*", "explode(sequence(1, n))"), []).first()

@@ -13,6 +13,8 @@ from wardlens.models.search import Search
 from wardlens.plans.study import BOOSTED_SPACE, FOREST_SPACE, FULL_SEARCHES, trial_searches
 from wardlens.queries import training
 from wardlens.queries.description import registry
+from wardlens.sources.files import Location
+from wardlens.sources.stages import Progress
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +64,18 @@ def test_the_search_finds_the_better_candidate(spark, band):
     assert result.to_table(spark).where("is_best").count() == 5
 
 
+def test_a_stopped_search_goes_on_with_the_unfinished_candidates(spark, band, tmp_path, monkeypatch):
+    folds, fitted, fit = Folds.of(assign_folds(band, "label", ["id"]), "label"), [], FOREST.fit
+    monkeypatch.setattr(FOREST, "fit", lambda rows, settings: fitted.append(settings) or fit(rows, settings))
+    first, second = ({"numTrees": 1, "maxDepth": depth} for depth in (1, 2))
+    progress = Progress(Location(spark, tmp_path))
+
+    before = Search(FOREST, (first,), "auc_roc").run(folds, progress)
+    after = Search(FOREST, (first, second), "auc_roc").run(folds, progress)
+    assert fitted == [first] * 5 + [second] * 5
+    assert after.fold_scores[0] == before.fold_scores[0]
+
+
 def test_failed_tuning_falls_back_only_where_that_is_configured(spark):
     one_death = spark.range(20).selectExpr("id", "int(id = 0) as label", "array(double(id)) as features")
     folds = Folds.of(assign_folds(one_death, "label", ["id"]), "label")

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import INF, NAN, by_key, frame, read_report
 from wardlens.errors import MissingInput, UnusableData
+from wardlens.models.estimators import FeaturePreparer
 from wardlens.operators.preparation import Preparation, column_roles, impute_median, winsorize
 from wardlens.operators.quantiles import approx_quantiles
 from wardlens.operators.sampling import class_counts, fold_sizes, split_sizes, stratified_folds, stratified_split
@@ -42,6 +44,14 @@ def test_the_steps_on_a_worked_example(spark, five_rows):
     assert Preparation.from_table(preparation.to_table(spark)) == preparation
 
 
+def test_preparation_is_a_pipeline_stage_that_can_be_saved(five_rows, tmp_path):
+    pipeline = Pipeline(stages=[FeaturePreparer(inputCols=["x", "constant", "empty"], outputCol="prepared")])
+    pipeline.fit(five_rows).save(f"{tmp_path}/model")
+    prepared = PipelineModel.load(f"{tmp_path}/model").transform(five_rows.where("id > 2"))
+    assert prepared.columns == [*five_rows.columns, "prepared"]
+    np.testing.assert_allclose([row.prepared for row in prepared.collect()], [[0, 1.95627], [0, -0.37171]], atol=1e-5)
+
+
 def test_sketched_bounds_can_stand_in(five_rows):
     (rule,) = Preparation.fit(five_rows, ["x"], approx_quantiles).rules
     assert (rule.p01, rule.fill_value, rule.p99) == (1, 2, 10)

@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from tests.support import INF, NAN, by_key, frame, run_sql
-from wardlens.operators.quantiles import TASK_ROWS, exact_quantiles
+from wardlens.operators.quantiles import TASK_ROWS, approx_quantiles, exact_quantiles
 from wardlens.queries import events, preparation
 from wardlens.queries.events_sql import ALL_EVENTS_SQL
 from wardlens.queries.preparation_sql import REGISTRY_CELLS
@@ -50,6 +50,12 @@ def assert_rank_error_is_small(values, share, estimate):
     assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_a_sketch_of_many_partitions_keeps_its_rank_error(spark):
+    size = 3_000_000
+    row = approx_quantiles(spark.range(size, numPartitions=300).selectExpr("id", "1 as part"), ["part"], "id", SHARES)
+    assert row.first()[1:] == approx([size, *(share * size for share in SHARES.values())], abs=size / 1000)
+
+
 def test_sketched_item_percentiles(spark, data_dir):
     sql = f"SELECT source, itemid, list(valuenum) AS v FROM ({ALL_EVENTS_SQL}) WHERE isfinite(valuenum) GROUP BY ALL"
     values = {(row["source"], row["itemid"]): row["v"] for row in run_sql(sql, data_dir)}

@@ -78,6 +78,9 @@ STATED = {
     evaluation.roc_curve: evaluation_sql.ROC_CURVE_SQL,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_CURVE_SQL,
     evaluation.ranking_areas: evaluation_sql.RANKING_AREAS_SQL,
+    evaluation.roc_area_intervals: evaluation_sql.ROC_AREA_INTERVALS_SQL,
+    evaluation.best_thresholds: evaluation_sql.BEST_THRESHOLDS_SQL,
+    evaluation.model_calibration: evaluation_sql.CALIBRATION_SQL,
     evaluation.model_comparison: evaluation_sql.MODEL_COMPARISON_SQL,
     evaluation.subgroup_error_analysis: evaluation_sql.SUBGROUP_ERRORS_SQL,
 }

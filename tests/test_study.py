@@ -117,6 +117,7 @@ def test_a_stage_needs_the_ones_before_it(spark, tiny_dir, tmp_path, stage):
 def test_commands_write_their_reports_or_fail_with_a_message(spark, tiny_dir, tmp_path, caplog):
     for command in (["check"], ["compare"], ["study", "--stage", "cohort", "--preset", "corrected"]):
         assert main([*command, "--input", tiny_dir, "--output", str(tmp_path)]) == 0
-    assert {"integrity.csv", "comparison.csv", "attrition.csv"} <= {path.name for path in Path(tmp_path).rglob("*.csv")}
+    written = {path.stem for path in Path(tmp_path).rglob("*.csv")}
+    assert {"integrity", "comparison", "calibration", "best_thresholds", "attrition"} <= written
     assert main(["train", "forest", "--output", str(tmp_path)]) == 1
     assert "Stage 'sets' has no finished output" in caplog.text

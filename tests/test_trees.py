@@ -10,8 +10,10 @@ from pytest import approx
 
 from tests.support import INF, NAN, assert_same_rows, by_key, frame
 from wardlens.models.trees import MAX_BLOCK_NODES, TreeEnsembles
+from wardlens.operators.relational import to_long
 from wardlens.queries import saved_models
-from wardlens.sources.schemas import ENSEMBLE_TREES
+from wardlens.queries.description import registry
+from wardlens.sources.schemas import ENSEMBLE_TREES, REGISTRY_FEATURES
 
 FEATURES = ["a", "b", "c", "d", "e", "unused"]
 
@@ -64,6 +66,7 @@ def test_scores_and_shapley_values_equal_their_definitions(spark, max_block_node
             phi = sum((game[c | {name}] - game[c]) / (6 * math.comb(5, len(c))) for c in coalitions if name not in c)
             found = shapley[model, row["id"], name]
             assert (found.phi, found.base_value) == approx((phi, game[frozenset()]), abs=1e-12)
+            assert found.value == (None if row[name] in (NAN, INF) else row[name])
 
 
 def test_shapley_values_of_the_saved_trees_add_up_to_their_scores(spark, data_dir):
@@ -81,3 +84,11 @@ def test_the_ranking_lists_the_largest_mean_absolute_values(spark, tiny_dir):
         for place, (feature, importance) in enumerate(own.phi.abs().groupby(own.feature).mean().nlargest(20).items(), 1)
     ]
     assert_same_rows(saved_models.attribution_ranking(spark, tiny_dir), expected)
+
+
+def test_dot_rows_hold_every_stay_for_each_models_leading_features(spark, tiny_dir):
+    leading = saved_models.attribution_ranking(spark, tiny_dir)
+    raw = to_long(registry(spark, tiny_dir), REGISTRY_FEATURES, ["stay_id"]).withColumnRenamed("value", "raw_value")
+    values = saved_models.tree_shapley_values(spark, tiny_dir).join(raw, ["stay_id", "feature"])
+    dots = saved_models.tree_attribution_dot_rows(spark, tiny_dir)
+    assert_same_rows(dots, values.join(leading, ["model", "feature"]).select(*dots.columns))

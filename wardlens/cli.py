@@ -18,7 +18,7 @@ from wardlens.plans.cohort import cohort_job
 from wardlens.plans.corrections import correction_effects
 from wardlens.plans.description import description_job
 from wardlens.plans.end_to_end import COMPARISON, STAGES, run_study
-from wardlens.plans.evaluation import decided_scores, publish_comparison
+from wardlens.plans.evaluation import score_log_job
 from wardlens.plans.export import export_job
 from wardlens.plans.modelling import METRICS, model_job
 from wardlens.plans.study import FULL_SEARCHES, PRESETS, STAY, Study, trial_searches
@@ -86,7 +86,8 @@ def prepare(spark: SparkSession, options: Options) -> None:
 
 def train(spark: SparkSession, options: Options) -> None:
     """Tune, save, evaluate and explain one model on the sets stored in OUTPUT."""
-    _show(model_job(spark, options.output, _searches(options)[options.model]).read_table(METRICS))
+    run = model_job(spark, options.output, _searches(options)[options.model], resume=not options.restart)
+    _show(run.read_table(METRICS))
 
 
 def score(spark: SparkSession, options: Options) -> None:
@@ -96,9 +97,8 @@ def score(spark: SparkSession, options: Options) -> None:
 
 
 def compare(spark: SparkSession, options: Options) -> None:
-    """Compare the models in the table risk_scores on the six metrics."""
-    scores = decided_scores(read_table(spark, options.input, schemas.RISK_SCORES))
-    _show(publish_comparison(scores, f"{options.output}/comparison.csv"))
+    """Compare the models in the table risk_scores: metrics, intervals, thresholds and calibration."""
+    _show(score_log_job(spark, options.input, options.output).read_table(COMPARISON))
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -131,11 +131,12 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each sets ``run`` to its function."""
-    source, preset, search = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, preset, search, restart = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--input", required=True, help="folder of tables, or the feature file")
     preset.add_argument("--preset", choices=PRESETS, default="as_published", help="use corrected for a real analysis")
     preset.add_argument("--neighbour-recall", type=float, help="oversample with approximate neighbours, e.g. 0.9")
     search.add_argument("--tree-candidates", type=int, help="try only so many of the cheapest tree candidates")
+    restart.add_argument("--restart", action="store_true", help="redo finished work too")
 
     parser = argparse.ArgumentParser(prog="wardlens", description="Cohort analytics and outcome prediction on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -151,13 +152,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(check, source)
     add(merge_feed, source).add_argument("--batches", type=int, default=1, help="commit in so many steps")
     add(cohort, source, preset)
-    whole = add(study, source, preset, search)
+    whole = add(study, source, preset, search, restart)
     whole.add_argument("--stage", choices=STAGES, help="run only this stage, afresh")
-    whole.add_argument("--restart", action="store_true", help="redo finished stages too")
     add(corrections, source, search)
     add(describe, source)
     add(prepare, source, preset)
-    add(train, search).add_argument("model", choices=FULL_SEARCHES)
+    add(train, search, restart).add_argument("model", choices=FULL_SEARCHES)
     add(score, source).add_argument("--model-dir", required=True, help="such as <study output>/forest")
     add(compare, source)
     add(export, source).add_argument("stage", choices=STAGES)

@@ -22,21 +22,27 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 50_000
 MAX_CONCURRENT_JOBS = 10
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression would dominate the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which projections over dozens of features would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every expression would dominate the time to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(app_name: str = "wardlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; master and resources come from ``spark-submit`` or from ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start or join a session. What ``spark-submit`` or ``settings`` say goes before the :data:`SQL_DEFAULTS`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,9 +101,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(max(parallelism(df.sparkSession), df.rdd.getNumPartitions()))
 
 
-def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         try:
             return [future.result() for future in futures]

@@ -59,6 +59,13 @@ class Folds:
         """Whether that fold's model learns from a row."""
         return (F.col("fold") == fold) == F.col("fit_only")
 
+    def require_both_classes(self) -> None:
+        """Stop before anything is fitted if some fold's model would lack a class to learn from."""
+        seen = [F.bool_or(self.is_fitted(fold)) for fold in range(self.count)]
+        classes = self.rows.groupBy("label").agg(F.array(*seen).alias("seen")).take(3)
+        if {row.label for row in classes if all(row.seen)} != {0, 1}:
+            raise UnusableData("Cross-validation needs the classes 0 and 1 among the fitted rows of every fold.")
+
     def fitted(self, fold: int) -> DataFrame:
         """The rows that the fold's model learns from."""
         return self.rows.where(self.is_fitted(fold))

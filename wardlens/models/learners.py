@@ -5,6 +5,7 @@ Training rows have a 0/1 ``label`` and a prepared ``features`` array.
 
 from __future__ import annotations
 
+import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -40,10 +41,17 @@ _RANKING_TOLERANCE = 1e-5
 
 
 class Learner(ABC):
-    """A kind of classifier. ``inclusive`` says whether a probability of exactly one half is a positive."""
+    """A kind of classifier.
+
+    Attributes:
+        name: What its models are called in reports and folders.
+        inclusive: Whether a probability of exactly one half is a positive.
+        shares_scans: Whether cross-validating candidates together is cheaper than one by one.
+    """
 
     name: ClassVar[str]
     inclusive: ClassVar[bool]
+    shares_scans: ClassVar[bool] = False
 
     @abstractmethod
     def fit(self, rows: DataFrame, settings: Settings) -> Any:
@@ -79,6 +87,7 @@ class LogisticLearner(Learner):
 
     name = "logistic"
     inclusive = False
+    shares_scans = True
 
     def fit(self, rows: DataFrame, settings: Settings) -> Solution:
         return fit_logistic(rows, [Problem(**settings)])[0]
@@ -135,20 +144,23 @@ class TreeLearner(Learner):
     defaults: ClassVar[Settings] = {"seed": SEED}
 
     def fit(self, rows: DataFrame, settings: Settings) -> Any:
-        return self._fit(self._examples(rows), settings)
+        counts = class_counts(rows, "label")
+        if set(counts) != {0, 1}:
+            raise UnusableData(f"The {self.name} model needs the classes 0 and 1, but got the counts {counts}.")
+        # Declaring the two classes saves MLlib a scan.
+        label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
+        vector, weight = array_to_vector("features").alias("_vector"), self._weights(counts).alias("weight")
+        estimator = self.estimator(featuresCol="_vector", weightCol="weight", **{**self.defaults, **settings})
+        return estimator.fit(rows.select(label, vector, weight))
 
     def held_out_scores(self, folds: Folds, candidates: Sequence[Settings]) -> DataFrame:
-        spark, numbers = folds.rows.sparkSession, range(folds.count)
-        examples = concurrently(spark, [partial(self._examples, folds.fitted(fold)) for fold in numbers])
-
         def of_fit(candidate: int, fold: int) -> DataFrame:
-            scored = self.score(self._fit(examples[fold], candidates[candidate]), folds.held_out(fold))
+            scored = self.score(self.fit(folds.fitted(fold), candidates[candidate]), folds.held_out(fold))
             # Stored scores let go of the fitted trees.
             return materialize(scored.selectExpr("fold", "label", f"{candidate} as candidate", "model_output as score"))
 
-        longest_first = sorted(range(len(candidates)), key=lambda number: -self.cost(candidates[number]))
-        fits = [partial(of_fit, candidate, fold) for candidate in longest_first for fold in numbers]
-        return stack(concurrently(spark, fits))
+        fits = itertools.product(range(len(candidates)), range(folds.count))
+        return stack(concurrently(folds.rows.sparkSession, [partial(of_fit, *fit) for fit in fits]))
 
     def score(self, classifier: Any, rows: DataFrame) -> DataFrame:
         scored = classifier.transform(rows.withColumn("_vector", array_to_vector("features")))
@@ -164,9 +176,8 @@ class TreeLearner(Learner):
 
     def explain(self, path: str, rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
         table = materialize(trees.read_mllib_trees(rows.sparkSession, path, self.name, features))
-        ensemble, carried = trees.TreeEnsembles(table, features), [*keep, "features"]
-        values = ensemble.shapley_values(unpack(rows, "features", features, carried), carried)
-        return values.select(*keep, "feature", F.get("features", "position").alias("z"), "phi", "base_value")
+        values = trees.TreeEnsembles(table, features).shapley_values(unpack(rows, "features", features, keep), keep)
+        return values.drop("model").withColumnRenamed("value", "z")
 
     @abstractmethod
     def _weights(self, counts: Counts) -> Column:
@@ -176,17 +187,6 @@ class TreeLearner(Learner):
     def _output(self, probability: Column, margin: Column) -> Column:
         """The prediction in the units of the leaves."""
 
-    def _examples(self, rows: DataFrame) -> DataFrame:
-        counts = class_counts(rows, "label")
-        if set(counts) != {0, 1}:
-            raise UnusableData(f"The {self.name} model needs the classes 0 and 1, but got the counts {counts}.")
-        # Declaring the two classes saves MLlib a scan.
-        label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-        return rows.select(label, array_to_vector("features").alias("_vector"), self._weights(counts).alias("weight"))
-
-    def _fit(self, examples: DataFrame, settings: Settings) -> Any:
-        return self.estimator(featuresCol="_vector", weightCol="weight", **{**self.defaults, **settings}).fit(examples)
-
 
 class ForestLearner(TreeLearner):
     """A random forest with balanced class weights."""

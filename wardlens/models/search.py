@@ -5,24 +5,28 @@ from __future__ import annotations
 import itertools
 import json
 import logging
+import math
 import random
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.cluster import local_table
+from wardlens.cluster import MAX_CONCURRENT_JOBS, concurrently, local_table
 from wardlens.errors import UnusableData
 from wardlens.functions.values import SEED
 from wardlens.models.folds import Folds
 from wardlens.models.learners import Learner, Settings
 from wardlens.operators.metrics import ranking_areas, threshold_counts
+from wardlens.sources.stages import Progress
 
 log = logging.getLogger(__name__)
 
 Space = Mapping[str, Sequence[Any]]
+FoldScores = Sequence[float | None]
 
 _SCORES = "params string, fold int, score double, mean_score double, is_best boolean"
 
@@ -44,7 +48,7 @@ class SearchResult:
 
     best: Settings
     candidates: tuple[Settings, ...] = ()
-    fold_scores: tuple[tuple[float | None, ...], ...] = ()
+    fold_scores: tuple[FoldScores, ...] = ()
     failure: str | None = None
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -75,12 +79,15 @@ class Search:
         """The same search over only the ``count`` candidates that are quickest to fit."""
         return replace(self, candidates=tuple(sorted(self.candidates, key=self.learner.cost)[:count]))
 
-    def run(self, folds: Folds) -> SearchResult:
-        """Cross-validate all candidates; of equally good ones the first wins."""
+    def run(self, folds: Folds, progress: Progress | None = None) -> SearchResult:
+        """Cross-validate all candidates; of equally good ones the first wins.
+
+        ``progress``, which must belong to these folds, lets a search that was stopped go on where it was.
+        """
         for option in self.left_out:
             log.info("%s: left out of the search: %s", self.learner.name, option)
         try:
-            result = self._cross_validate(folds)
+            result = self._cross_validate(folds, progress)
         except UnusableData as failure:
             if self.fallback is None:
                 raise
@@ -89,15 +96,16 @@ class Search:
         log.info("%s: chose %s", self.learner.name, result.best)
         return result
 
-    def _cross_validate(self, folds: Folds) -> SearchResult:
-        fit = ["candidate", "fold"]
-        scores = self.learner.held_out_scores(folds, self.candidates)
-        areas = ranking_areas(threshold_counts(scores, fit), fit).collect()
-        found = {(row.candidate, row.fold): row[self.metric] for row in areas}
-        fold_scores = tuple(
-            tuple(found.get((candidate, fold)) for fold in range(folds.count))
-            for candidate in range(len(self.candidates))
-        )
+    def _cross_validate(self, folds: Folds, progress: Progress | None) -> SearchResult:
+        def of_batch(batch: tuple[Settings, ...]) -> list[FoldScores]:
+            compute = partial(self._fold_scores, folds, batch)
+            return progress.step({"candidates": batch, "metric": self.metric}, compute) if progress else compute()
+
+        folds.require_both_classes()
+        batches = [self.candidates] if self.learner.shares_scans else zip(self.candidates)
+        at_once = math.ceil(MAX_CONCURRENT_JOBS / folds.count)
+        found = concurrently(folds.rows.sparkSession, [partial(of_batch, batch) for batch in batches], at_once)
+        fold_scores = tuple(itertools.chain.from_iterable(found))
         means = list(map(_mean, fold_scores))
         if None in means:
             raise UnusableData("No fold holds out rows of both classes.")
@@ -105,8 +113,14 @@ class Search:
             log.info("%s: mean %s %.4f with %s", self.learner.name, self.metric, mean, settings)
         return SearchResult(self.candidates[means.index(max(means))], self.candidates, fold_scores)
 
+    def _fold_scores(self, folds: Folds, batch: Sequence[Settings]) -> list[FoldScores]:
+        fit = ["candidate", "fold"]
+        areas = ranking_areas(threshold_counts(self.learner.held_out_scores(folds, batch), fit), fit).collect()
+        found = {(row.candidate, row.fold): row[self.metric] for row in areas}
+        return [[found.get((candidate, fold)) for fold in range(folds.count)] for candidate in range(len(batch))]
+
 
-def _mean(scores: Sequence[float | None]) -> float | None:
+def _mean(scores: FoldScores) -> float | None:
     """The mean over the folds that have a score, which takes held-out rows of both classes."""
     known = [score for score in scores if score is not None]
     return statistics.fmean(known) if known else None

@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from wardlens.cluster import spread
-from wardlens.functions.values import decide, draw, recode, sigmoid
+from wardlens.functions.values import decide, draw, finite, recode, sigmoid
 from wardlens.functions.vectors import from_matrix, name_at, to_matrix, vector_of
 from wardlens.models.tree_blocks import TreeBlock
 
@@ -27,6 +27,7 @@ FOREST, BOOSTED = "forest", "boosted"
 # A node takes about 60 bytes.
 MAX_BLOCK_NODES = 2_000_000
 _ROW_BLOCK_CELLS = 10_000_000
+_SHARES = [StructField("model", StringType()), StructField("amounts", ArrayType(DoubleType()))]
 
 Kernel = Callable[[TreeBlock, np.ndarray], np.ndarray]
 
@@ -36,7 +37,7 @@ class TreeEnsembles:
 
     def __init__(self, trees: DataFrame, features: Sequence[str], max_block_nodes: int = MAX_BLOCK_NODES):
         self.trees = trees.where(F.col("model").isin(FOREST, BOOSTED)).select("model", "tree_id", "nodes")
-        self.features, self.max_block_nodes = list(features), max_block_nodes
+        self.features = list(features)
         covered = F.aggregate(
             "nodes", F.lit(0.0), lambda total, node: total + F.coalesce(node["cover"] * node["leaf_value"], F.lit(0.0))
         )
@@ -46,7 +47,7 @@ class TreeEnsembles:
             F.sum(covered / F.col("nodes")[0]["cover"]).alias("expected"),
         )
         summary = models.collect()
-        self.nodes = sum(row.nodes for row in summary)
+        self.tree_blocks = math.ceil(sum(row.nodes for row in summary) / max_block_nodes)
         self.divisors = {row.model: row.trees if row.model == FOREST else 1 for row in summary}
         self.base_values = {row.model: row.expected / self.divisors[row.model] for row in summary}
 
@@ -55,63 +56,59 @@ class TreeEnsembles:
 
         ``keep`` names the columns to carry along, which must identify a row.
         """
+        shares = self._over_trees(self._rows(df, keep), TreeBlock.leaf_sums)
         output = F.col("model_output")
-        probability = F.when(F.col("model") == BOOSTED, sigmoid(output)).otherwise(output)
         return (
-            self._over_trees(self._rows(df, keep), TreeBlock.leaf_sums)
-            .select("model", *keep, F.col("amount").alias("model_output"))
-            .withColumn("probability", probability)
+            self._added_up(shares.select("model", *keep, F.col("amounts")[0].alias("model_output")), "model_output")
+            .withColumn("probability", F.when(F.col("model") == BOOSTED, sigmoid(output)).otherwise(output))
             .withColumn("predicted", decide("probability", inclusive=True))
         )
 
     def shapley_values(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Per ``model``, row and feature: the exact path-dependent Shapley value ``phi``.
+        """Per ``model``, row and feature: its ``value`` and its exact path-dependent Shapley value ``phi``.
 
-        A row's values and ``base_value`` add up to its ``model_output``.
+        A row's Shapley values and ``base_value`` add up to its ``model_output``.
         """
-        return self._over_trees(spread(self._rows(df, keep)), TreeBlock.shapley_sums).select(
-            "model",
-            *keep,
-            "position",
-            name_at("position", self.features).alias("feature"),
-            F.col("amount").alias("phi"),
-            recode("model", self.base_values).cast("double").alias("base_value"),
-        )
+        rows = spread(self._rows(df, keep)).withColumn("_values", F.col("_vector"))
+        cells = self._over_trees(rows, TreeBlock.shapley_sums).select("*", F.posexplode("amounts").alias("at", "phi"))
+        feature, value = name_at("at", self.features), finite(F.get("_values", "at"))
+        shares = cells.select("model", *keep, feature.alias("feature"), value.alias("value"), "phi")
+        return self._added_up(shares, "phi").withColumn("base_value", recode("model", self.base_values).cast("double"))
 
     def _rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         return df.select(*keep, vector_of(self.features).alias("_vector"))
 
+    def _added_up(self, shares: DataFrame, amount: str) -> DataFrame:
+        """Sum the shares that different blocks of trees gave the same row."""
+        if self.tree_blocks <= 1:
+            return shares
+        return shares.groupBy(shares.drop(amount).columns).agg(F.sum(amount).alias(amount))
+
     def _over_trees(self, rows: DataFrame, kernel: Kernel) -> DataFrame:
-        """The kept columns, ``model``, ``position`` and ``amount`` for each column of a kernel that adds over trees."""
-        keep = rows.columns[:-1]
-        schema = StructType(rows.schema.fields[:-1]).add("model", StringType()).add("amounts", ArrayType(DoubleType()))
-        features = self.features
+        """Per row, ``model`` and block of trees: that block's share of a kernel's ``amounts``."""
+        schema = StructType(rows.drop("_vector").schema.fields + _SHARES)
+        features, divisors = self.features, self.divisors
 
         def apply(batches: Iterator[pa.RecordBatch], trees: pa.Table) -> Iterator[pa.RecordBatch]:
             trees = trees.sort_by("tree_id")
             blocks = {
                 model: TreeBlock(trees.filter(pc.equal(trees["model"], model))["nodes"], features)
-                for model in trees["model"].unique()
+                for model in trees["model"].unique().to_pylist()
             }
             for batch in batches:
                 kept, matrix = batch.drop_columns("_vector"), to_matrix(batch["_vector"])
                 for model, block in blocks.items():
                     named = kept.append_column("model", pa.repeat(model, len(batch)))
-                    yield named.append_column("amounts", from_matrix(kernel(block, matrix)))
-
-        amounts = F.posexplode("amounts").alias("position", "amount")
-        if self.nodes <= self.max_block_nodes:
-            shared = rows.sparkSession.sparkContext.broadcast(self.trees.toArrow())
-            sums = rows.mapInArrow(lambda batches: apply(batches, shared.value), schema)
-            sums = sums.select(*keep, "model", amounts)
-        else:
-            partial = self._by_tiles(rows, keep, apply, schema).select(*keep, "model", amounts)
-            sums = partial.groupBy(*keep, "model", "position").agg(F.sum("amount").alias("amount"))
-        return sums.withColumn("amount", F.col("amount") / recode("model", self.divisors).cast("double"))
-
-    def _by_tiles(self, rows: DataFrame, keep: Sequence[str], apply: Callable, schema: StructType) -> DataFrame:
+                    yield named.append_column("amounts", from_matrix(kernel(block, matrix) / divisors[model]))
+
+        if self.tree_blocks > 1:
+            return self._by_tiles(rows, apply, schema)
+        shared = rows.sparkSession.sparkContext.broadcast(self.trees.toArrow())
+        return rows.mapInArrow(lambda batches: apply(batches, shared.value), schema)
+
+    def _by_tiles(self, rows: DataFrame, apply: Callable, schema: StructType) -> DataFrame:
         """For ensembles too large to broadcast: each task gets one block of rows and one block of trees."""
-        tree_blocks = math.ceil(self.nodes / self.max_block_nodes)
+        keep, tree_blocks = rows.drop("_vector").columns, self.tree_blocks
         row_blocks = max(1, math.ceil(rows.count() * len(self.features) / _ROW_BLOCK_CELLS))
 
         def own(keys: Sequence[str], blocks: int) -> Column:

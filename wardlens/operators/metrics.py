@@ -8,13 +8,13 @@ curve by default, and start the precision-recall curve at another point.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.values import is_finite, ratio
+from wardlens.functions.values import clip, is_finite, ratio
 from wardlens.operators.quantiles import sketch_quantiles
-from wardlens.operators.relational import join_groups
 from wardlens.operators.running import balanced_cuts, running_totals
 
 # Each cell of the confusion matrix as (label, predicted).
@@ -29,11 +29,7 @@ def usable_scores(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def confusion(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """True and false negatives and positives. Works on streams too."""
-    cells = (
-        F.count_if((F.col("label") == label) & (F.col("predicted") == predicted)).alias(name)
-        for name, (label, predicted) in CONFUSION_CELLS.items()
-    )
-    return scored.groupBy(*groups).agg(*cells)
+    return scored.groupBy(*groups).agg(*(_cell(name).alias(name) for name in CONFUSION_CELLS))
 
 
 def class_measures(hits: str = "tp", false_alarms: str = "fp", misses: str = "fn") -> dict[str, Column]:
@@ -48,9 +44,7 @@ def class_measures(hits: str = "tp", false_alarms: str = "fp", misses: str = "fn
 
 def threshold_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The :func:`confusion` counts with ``n``, ``accuracy`` and the positive class's measures."""
-    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
-    accuracy = ratio(F.col("tp") + F.col("tn"), n)
-    return confusion(scored, groups).withColumns({"n": n, "accuracy": accuracy, **class_measures()})
+    return _with_measures(confusion(scored, groups))
 
 
 def class_report(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -73,14 +67,15 @@ def class_report(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     return confusion(scored, groups).select(*groups, F.inline(lines))
 
 
-def threshold_counts(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def threshold_counts(scored: DataFrame, groups: Sequence[str], *tallies: Column) -> DataFrame:
     """One row per distinct score: what every exact curve and area is made from.
 
     ``positives`` and ``negatives`` have exactly that ``threshold``; ``tp`` and ``fp`` score at or above it,
-    out of ``tp_total`` and ``fp_total``; ``point_no`` counts from 1 at the highest score.
+    out of ``tp_total`` and ``fp_total``; ``point_no`` counts from 1 at the highest score. ``tallies`` are
+    further aggregates of the rows with that score.
     """
     tied = scored.groupBy(*groups, (F.col("score") + 0.0).alias("threshold")).agg(
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"), *tallies
     )
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives"), "point_no": F.lit(1)}
     return running_totals(tied, groups, "threshold", amounts, balanced_cuts(scored, "score"))
@@ -107,25 +102,66 @@ def ranking_areas(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``auc_pr`` joins the precision-recall points by straight lines, ``average_precision`` by steps. The
     previous point is the row's running count less its own, so no pass over neighbouring rows is needed.
     """
-    tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
-    precision, previous_precision = _precision(tp, fp), _precision(tp - positives, fp - negatives)
-    n_positive, n_negative = F.sum(positives), F.sum(negatives)
-    areas = {
-        "auc_roc": F.try_divide(F.sum(negatives * (tp - positives / 2)), n_negative),
-        "auc_pr": F.sum(positives * (precision + previous_precision) / 2),
-        "average_precision": F.sum(positives * precision),
-    }
-    return counts.groupBy(*groups).agg(
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        *(F.when(n_negative > 0, F.try_divide(area, n_positive)).alias(name) for name, area in areas.items()),
-    )
+    return counts.groupBy(*groups).agg(*_sizes_and_areas())
 
 
 def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """:func:`ranking_areas` and :func:`threshold_metrics` side by side. ``scored`` is read three times."""
-    areas = ranking_areas(threshold_counts(scored, groups), groups)
-    return join_groups(areas, threshold_metrics(scored, groups), groups)
+    """The columns of :func:`ranking_areas` and :func:`threshold_metrics`, from one aggregation of the scores."""
+    counts = threshold_counts(scored, groups, *(_cell(name).alias(f"tied_{name}") for name in CONFUSION_CELLS))
+    cells = (F.sum(f"tied_{name}").alias(name) for name in CONFUSION_CELLS)
+    return _with_measures(counts.groupBy(*groups).agg(*_sizes_and_areas(), *cells))
+
+
+def roc_area_intervals(counts: DataFrame, groups: Sequence[str], confidence: float = 0.95) -> DataFrame:
+    """The ROC area of :func:`threshold_counts`, its ``standard_error``, and an interval from ``low`` to ``high``.
+
+    The variance is that of DeLong et al. (Biometrics, 1988). It takes, for each row, the share of the other
+    class that the row is rightly ranked against, which the running counts give without forming any pairs.
+    It is null unless both classes have two rows.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    outranks = 1 - F.try_divide(F.col("fp") - negatives / 2, F.col("fp_total"))
+    outranked_by = F.try_divide(F.col("tp") - positives / 2, F.col("tp_total"))
+
+    def mean(share: Column, rows: Column) -> Column:
+        return F.try_divide(F.sum(rows * share), F.sum(rows))
+
+    def variance_of_mean(share: Column, rows: Column) -> Column:
+        return F.try_divide(F.abs(mean(share * share, rows) - mean(share, rows) ** 2), F.sum(rows) - 1)
+
+    variance = variance_of_mean(outranks, positives) + variance_of_mean(outranked_by, negatives)
+    areas = counts.groupBy(*groups).agg(
+        mean(outranks, positives).alias("auc_roc"), F.sqrt(variance).alias("standard_error")
+    )
+    area, reach = F.col("auc_roc"), NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    return areas.withColumns({"low": clip(area - reach, 0.0, 1.0), "high": clip(area + reach, 0.0, 1.0)})
+
+
+def best_thresholds(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group of :func:`threshold_counts` that has positives, the highest ``threshold`` with the best F1.
+
+    The other columns are the :func:`threshold_metrics` of calling every score at or above it positive.
+    """
+    missed = {"fn": F.col("tp_total") - F.col("tp"), "tn": F.col("fp_total") - F.col("fp")}
+    points = counts.where(F.col("positives") > 0).withColumns(missed)
+    best = F.max(F.struct(class_measures()["f1"].alias("f1"), "threshold", *CONFUSION_CELLS)).alias("best")
+    return _with_measures(points.groupBy(*groups).agg(best).select(*groups, "best.*").drop("f1"))
+
+
+def calibration(scored: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFrame:
+    """Whether scores can be read as probabilities: one row per occupied bin of equal width from 0 to 1.
+
+    In a calibrated model the ``observed_rate`` of positives is close to the ``mean_score``. ``brier`` is the
+    bin's mean squared error.
+    """
+    score, label = F.col("score"), F.col("label")
+    bin_no = F.floor(clip(score * bins, 0, bins - 1)).cast("int")
+    return scored.groupBy(*groups, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n"),
+        F.avg(score).alias("mean_score"),
+        F.avg(label).alias("observed_rate"),
+        F.avg((score - label) ** 2).alias("brier"),
+    )
 
 
 def approx_roc_curve(scored: DataFrame, groups: Sequence[str], points: int = 1000) -> DataFrame:
@@ -160,6 +196,32 @@ def approx_roc_curve(scored: DataFrame, groups: Sequence[str], points: int = 100
     return curve.select(*groups, "point_no", "threshold", "fpr", "tpr", F.sum("strip").over(group).alias("auc_roc"))
 
 
+def _cell(name: str) -> Column:
+    label, predicted = CONFUSION_CELLS[name]
+    return F.count_if((F.col("label") == label) & (F.col("predicted") == predicted))
+
+
+def _with_measures(cells: DataFrame) -> DataFrame:
+    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    return cells.withColumns({"n": n, "accuracy": ratio(F.col("tp") + F.col("tn"), n), **class_measures()})
+
+
+def _sizes_and_areas() -> list[Column]:
+    tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
+    precision, previous_precision = _precision(tp, fp), _precision(tp - positives, fp - negatives)
+    n_positive, n_negative = F.sum(positives), F.sum(negatives)
+    areas = {
+        "auc_roc": F.try_divide(F.sum(negatives * (tp - positives / 2)), n_negative),
+        "auc_pr": F.sum(positives * (precision + previous_precision) / 2),
+        "average_precision": F.sum(positives * precision),
+    }
+    return [
+        n_positive.alias("n_positive"),
+        n_negative.alias("n_negative"),
+        *(F.when(n_negative > 0, F.try_divide(area, n_positive)).alias(name) for name, area in areas.items()),
+    ]
+
+
 def _precision(tp: Column, fp: Column) -> Column:
     return F.coalesce(F.try_divide(tp, tp + fp), F.lit(1.0))
 

@@ -94,11 +94,14 @@ class Preparation:
         """One row per rule."""
         return local_table(spark, _RULE_FIELDS, map(astuple, self.rules)).coalesce(1)
 
-    def vectors(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and the prepared values as one array, ``features``, that holds no null."""
+    def vector(self, df: DataFrame) -> Column:
+        """The prepared values of a row of ``df``, as an array that holds no null."""
         require_columns(df.columns, self.features, "The table to prepare")
-        prepared = F.zip_with(vector_of(self.features), _literal(self.rules), _scaled)
-        return df.select(*keep, prepared.alias("features"))
+        return F.zip_with(vector_of(self.features), _literal(self.rules), _scaled)
+
+    def vectors(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` and each row's :meth:`vector` as ``features``."""
+        return df.select(*keep, self.vector(df).alias("features"))
 
     def cells(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``feature`` and the prepared value ``z``, one row per input row and kept feature."""

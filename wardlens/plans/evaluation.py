@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.cluster import concurrently, materialize, pin
@@ -13,7 +13,7 @@ from wardlens.functions.values import decide
 from wardlens.models.folds import training_rows
 from wardlens.models.learners import Learner, Settings
 from wardlens.models.risk_model import RiskModel
-from wardlens.operators.metrics import evaluate, ranking_areas, threshold_counts, usable_scores
+from wardlens.operators import metrics
 from wardlens.operators.oversampling import smote
 from wardlens.operators.preparation import Preparation
 from wardlens.operators.relational import stack
@@ -21,19 +21,23 @@ from wardlens.operators.sampling import FOLDS, stratified_folds
 from wardlens.plans.description import model_features
 from wardlens.plans.study import LABEL, STAY
 from wardlens.sources.csv_files import write_report
+from wardlens.sources.schemas import RISK_SCORES
+from wardlens.sources.stages import Run, Stage
+from wardlens.sources.tables import read_table
 
+SCORE_LOG = "score_log"
 SIX_METRICS = ("auc_roc", "auc_pr", "accuracy", "death_precision", "death_recall", "death_f1")
 DEATH_MEASURES = {"precision": "death_precision", "recall": "death_recall", "f1": "death_f1"}
 
 
 def decided_scores(score_log: DataFrame, inclusive: bool = True) -> DataFrame:
     """The usable rows of a log of ``score`` and outcome, decided at one half. The log may be a stream."""
-    return usable_scores(score_log, LABEL, "score").withColumn("predicted", decide("score", inclusive))
+    return metrics.usable_scores(score_log, LABEL, "score").withColumn("predicted", decide("score", inclusive))
 
 
 def six_metrics(scored: DataFrame, groups: Sequence[str] = ("model",)) -> DataFrame:
     """Per group, its rows ``n`` and the :data:`SIX_METRICS`, with deaths as the positives."""
-    return evaluate(scored, groups).withColumnsRenamed(DEATH_MEASURES).select(*groups, "n", *SIX_METRICS)
+    return metrics.evaluate(scored, groups).withColumnsRenamed(DEATH_MEASURES).select(*groups, "n", *SIX_METRICS)
 
 
 def publish_comparison(scored: DataFrame, path: str) -> DataFrame:
@@ -43,6 +47,28 @@ def publish_comparison(scored: DataFrame, path: str) -> DataFrame:
     return comparison
 
 
+def score_log_job(spark: SparkSession, source_dir: str, out_dir: str) -> Run:
+    """Evaluate the models in the table ``risk_scores``.
+
+    CSV reports: ``comparison``, ``class_report``, ``roc_area_intervals``, ``best_thresholds`` and
+    ``calibration``. The comparison is also stored as a table.
+    """
+    scored, by_model = decided_scores(read_table(spark, source_dir, RISK_SCORES)), ["model"]
+
+    def build(run: Run) -> None:
+        counts = materialize(metrics.threshold_counts(scored, by_model))
+        reports = [
+            ("comparison", run.write_table("comparison", six_metrics(scored)), by_model),
+            ("class_report", metrics.class_report(scored, by_model), [*by_model, "label"]),
+            ("roc_area_intervals", metrics.roc_area_intervals(counts, by_model), by_model),
+            ("best_thresholds", metrics.best_thresholds(counts, by_model).withColumnsRenamed(DEATH_MEASURES), by_model),
+            ("calibration", metrics.calibration(scored, by_model), [*by_model, "bin_no"]),
+        ]
+        concurrently(spark, [partial(run.write_report, *report) for report in reports])
+
+    return Stage(spark, out_dir, SCORE_LOG).produce(build, {"sources": str(source_dir)})
+
+
 def subgroup_errors(scored: DataFrame, stays: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each model's misses, false alarms and ROC area within every value of the stays' ``attributes``."""
     memberships = F.array(
@@ -50,8 +76,8 @@ def subgroup_errors(scored: DataFrame, stays: DataFrame, attributes: Sequence[st
     )
     joined = materialize(scored.join(stays, STAY).select("model", "label", "score", "predicted", *attributes))
     groups = ["model", "attribute", "subgroup"]
-    metrics = evaluate(joined.select("*", F.inline(memberships)), groups)
-    return metrics.select(*groups, "n", F.col("n_positive").alias("n_deaths"), "fn", "fp", "auc_roc")
+    quality = metrics.evaluate(joined.select("*", F.inline(memberships)), groups)
+    return quality.select(*groups, "n", F.col("n_positive").alias("n_deaths"), "fn", "fp", "auc_roc")
 
 
 def cross_validate_without_leaks(
@@ -74,6 +100,6 @@ def cross_validate_without_leaks(
 
     scores = materialize(stack(concurrently(matrix.sparkSession, [partial(of_fold, fold) for fold in range(FOLDS)])))
     groups = ["fold", "n_train", "n_synthetic"]
-    return ranking_areas(threshold_counts(scores, groups), groups).selectExpr(
+    return metrics.ranking_areas(metrics.threshold_counts(scores, groups), groups).selectExpr(
         "fold", "n_positive + n_negative as n_valid", "n_train", "n_synthetic", "auc_roc", "average_precision"
     )

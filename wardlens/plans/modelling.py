@@ -17,7 +17,7 @@ from wardlens.operators.sampling import TEST
 from wardlens.plans.evaluation import six_metrics
 from wardlens.plans.study import LABEL, STAY
 from wardlens.plans.training_sets import SETS, TrainingSets
-from wardlens.sources.stages import Run, Stage
+from wardlens.sources.stages import Progress, Run, Stage
 
 PREDICTIONS, METRICS, SHAPLEY_VALUES = "predictions", "metrics", "shapley_values"
 TOP_COEFFICIENTS = 10
@@ -48,13 +48,16 @@ def model_job(spark: SparkSession, out_dir: str, search: Search, resume: bool =
     Tables: ``predictions`` for every stay; for the test stays ``metrics``, ``roc_curve``,
     ``precision_recall_curve`` and ``shapley_values``. CSV reports: ``search``, ``metrics``, ``confusion``,
     ``class_report``, ``top_features`` and, for a logistic model, ``coefficients``.
+
+    With ``resume``, candidates that an earlier run has cross-validated on the same sets are not fitted again.
     """
     sets_run = Stage(spark, out_dir, SETS).require()
     learner = search.learner
+    stage = Stage(spark, out_dir, learner.name)
 
     def build(run: Run) -> None:
         sets = TrainingSets.read(sets_run)
-        result = search.run(sets.folds())
+        result = search.run(sets.folds(), Progress(stage.folder / f"searches/{sets_run.folder.name}", resume))
         run.facts.update(left_out=search.left_out, tuning_failure=result.failure)
         model = fit_on_train(sets, learner, result.best).write(run)
         writes = [
@@ -69,7 +72,7 @@ def model_job(spark: SparkSession, out_dir: str, search: Search, resume: bool =
         concurrently(spark, writes)
 
     recipe = {"sets": sets_run.path, "candidates": search.candidates, "metric": search.metric}
-    return Stage(spark, out_dir, learner.name).produce(build, recipe, resume)
+    return stage.produce(build, recipe, resume)
 
 
 def _write_evaluation(run: Run, model: RiskModel, sets: TrainingSets) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.cluster import scratch_folder
 from wardlens.functions.values import decide
 from wardlens.operators import metrics
-from wardlens.plans.evaluation import decided_scores, publish_comparison, subgroup_errors
+from wardlens.plans.evaluation import DEATH_MEASURES, decided_scores, publish_comparison, subgroup_errors
 from wardlens.queries.description import registry
 from wardlens.sources.schemas import RISK_SCORES
 from wardlens.sources.tables import read_table
@@ -51,6 +51,21 @@ def ranking_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.withColumnsRenamed({"n_positive": "n_deaths", "n_negative": "n_survivors"})
 
 
+def roc_area_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's ROC area with its standard error and 95% interval, to tell a real lead from noise."""
+    return metrics.roc_area_intervals(_counts(spark, data_dir), _BY_MODEL)
+
+
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off at which each model has its best F1 for deaths, as an alternative to one half."""
+    return metrics.best_thresholds(_counts(spark, data_dir), _BY_MODEL).withColumnsRenamed(DEATH_MEASURES)
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's predicted risk against the observed death rate, in ten bands of risk."""
+    return metrics.calibration(_scores(spark, data_dir), _BY_MODEL)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models side by side on the six metrics, as published in a CSV file."""
     return publish_comparison(_scores(spark, data_dir), f"{scratch_folder(spark, 'report')}/comparison.csv")

@@ -56,6 +56,31 @@ RANKING_AREAS_SQL = f"{_BY_MODEL} SELECT model, n_deaths, n_survivors, auc_roc,
 
 MODEL_COMPARISON_SQL = f"{_BY_MODEL} SELECT model, {SIX_METRIC_COLUMNS} FROM metrics"
 
+ROC_AREA_INTERVALS_SQL = f"""{_BY_MODEL},
+placed AS (
+    SELECT s.model, mortality, if(mortality = 1, 1 - (fpr + last_fpr) / 2, (tpr + last_tpr) / 2) AS share
+    FROM scored s JOIN steps ON s.model = steps.model AND score = threshold
+),
+classes AS (SELECT model, avg(share) AS area, var_samp(share) / count(*) AS part FROM placed GROUP BY model, mortality)
+SELECT model, avg(area) AS auc_roc, if(count(part) = 2, sqrt(sum(part)), NULL) AS standard_error,
+       if(count(part) = 2, greatest(auc_roc - 1.959963984540054 * standard_error, 0), NULL) AS low,
+       if(count(part) = 2, least(auc_roc + 1.959963984540054 * standard_error, 1), NULL) AS high
+FROM classes GROUP BY model
+"""
+
+BEST_THRESHOLDS_SQL = f"""{_BY_MODEL}
+SELECT model, threshold, n_survivors - flagged AS tn, flagged AS fp, n_deaths - caught AS fn, caught AS tp, n,
+       (tp + tn) / n AS accuracy, ppv AS death_precision, tpr AS death_recall, 2 * tp / (2 * tp + fp + fn) AS death_f1
+FROM points JOIN (SELECT model, n, n_deaths, n_survivors FROM metrics WHERE n_deaths > 0) USING (model)
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY death_f1 DESC, threshold DESC) = 1
+"""
+
+CALIBRATION_SQL = f"""
+SELECT model, least(greatest(floor(10 * score), 0), 9)::INT AS bin_no, count(*) AS n, avg(score) AS mean_score,
+       avg(mortality) AS observed_rate, avg(pow(score - mortality, 2)) AS brier
+FROM ({USABLE_SCORES_SQL}) GROUP BY ALL
+"""
+
 SUBGROUP_ERRORS_SQL = f"""
 WITH scored AS (
     SELECT model, score, predicted, s.mortality, unnest(['first_careunit', 'gender_numeric']) AS attribute,

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cluster import materialize
+from wardlens.cluster import materialize, scratch_folder
 from wardlens.models.attribution import dot_plot_rows, top_features
 from wardlens.models.learners import LOGISTIC
 from wardlens.models.linear import LinearModel
 from wardlens.models.trees import TreeEnsembles
 from wardlens.operators.relational import stack
 from wardlens.plans.evaluation import six_metrics
+from wardlens.plans.modelling import SHAPLEY_VALUES
 from wardlens.plans.study import LABEL, SAVED_MODEL_INTERCEPT, STAY
 from wardlens.queries.description import registry
 from wardlens.sources.schemas import ENSEMBLE_TREES, LINEAR_TERMS, REGISTRY_FEATURES
+from wardlens.sources.stages import write_stage
 from wardlens.sources.tables import read_table
 
 
@@ -45,7 +47,7 @@ def linear_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's prediction under the tree models, attributed exactly to its features."""
-    return saved_tree_models(spark, data_dir).shapley_values(registry(spark, data_dir), [STAY]).drop("position")
+    return saved_tree_models(spark, data_dir).shapley_values(registry(spark, data_dir), [STAY]).drop("value")
 
 
 def attribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,13 @@ def attribution_dot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dot_plot_rows(values).select(STAY, "feature", "place", F.col("value").alias("raw_value"), "phi")
 
 
+def tree_attribution_dot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay's value and Shapley value for each tree model's 20 leading features."""
+    values = saved_tree_models(spark, data_dir).shapley_values(registry(spark, data_dir), [STAY])
+    rows = dot_plot_rows(write_stage(values, scratch_folder(spark, "attributions"), SHAPLEY_VALUES), ["model"])
+    return rows.select("model", STAY, "feature", "place", F.col("value").alias("raw_value"), "phi")
+
+
 def saved_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics of all three models on the registry."""
     stays, keep = registry(spark, data_dir), [STAY, LABEL]

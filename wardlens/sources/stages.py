@@ -7,6 +7,7 @@ read, and no earlier output has to be deleted first.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -117,6 +118,20 @@ class Stage:
         return run
 
 
+@dataclass(frozen=True)
+class Progress:
+    """Small results of the steps of a long job, stored one by one so that a stop loses only the running ones."""
+
+    folder: Location
+    resume: bool = True
+
+    def step(self, recipe: Mapping[str, Any], compute: Callable[[], Any]) -> Any:
+        """The result of ``compute``, which JSON must be able to hold, or the one stored for the same recipe."""
+        name = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()[:16]
+        stage = Stage(self.folder.spark, self.folder.path, name)
+        return stage.produce(lambda run: run.facts.update(result=compute()), recipe, self.resume).facts["result"]
+
+
 def write_stage(df: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a stage that consists of one table of the same name, and return it as read back."""
     stage = Stage(df.sparkSession, out_dir, name)
