@@ -52,6 +52,13 @@ def test_all_problems_of_a_shared_scan_reach_their_minimum(spark, shape):
         assert_optimal(x[own], y[own], problem.c, problem.penalty, fit.coefficients, fit.intercept, fit.objective)
 
 
+def test_sums_added_in_several_steps_give_the_same_fit(spark, monkeypatch):
+    monkeypatch.setattr("wardlens.models.logistic._MAX_MERGED_PARTITIONS", 8)
+    x, y = noisy_sample()
+    (fit,) = fit_logistic(rows_of(spark, x, y).repartition(9), [Problem(1, "l2")])
+    assert_optimal(x, y, 1, "l2", fit.coefficients, fit.intercept, fit.objective)
+
+
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_agreement_with_mllib(spark, penalty):
     rows = rows_of(spark, *noisy_sample()).coalesce(1)

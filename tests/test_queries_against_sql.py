@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -86,8 +88,21 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future rows of the selected queries. They run side by side, since each leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+
+    def rows_of(query):
+        return query(spark, data_dir).toArrow().to_pylist()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {query: pool.submit(rows_of, query) for query in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
+def test_query_equals_its_sql(results, data_dir, query):
     expected = run_sql(STATED[query], data_dir)
     assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -30,7 +31,8 @@ MAX_SCANS = 2000
 TOLERANCE = 1e-9
 
 _SUMS = "model bigint, sums array<double>"
-_MAX_DIRECT_PARTITIONS = 8
+# The sums of so many tasks may be fetched as they are, and of so many be added in a single step.
+_MAX_DIRECT_PARTITIONS, _MAX_MERGED_PARTITIONS = 8, 256
 _SMALLEST_STEP = 1e-9
 
 
@@ -116,6 +118,10 @@ def _scan(weighted: DataFrame, searches: Sequence[_NewtonSearch], partitions: in
         return pa.record_batch({"model": np.arange(len(trials)), "sums": from_matrix(sums)})
 
     partial = weighted.mapInArrow(lambda batches: _add_up(map(of_batch, batches)), _SUMS)
+    if partitions > _MAX_MERGED_PARTITIONS:
+        lanes = math.isqrt(partitions)
+        dealt = partial.withColumn("lane", F.spark_partition_id() % lanes).repartition(lanes, "lane", "model")
+        partial = dealt.mapInArrow(_add_up, _SUMS)
     if partitions > _MAX_DIRECT_PARTITIONS:
         partial = partial.repartition(len(trials), "model").mapInArrow(_add_up, _SUMS)
     (total,) = _add_up(partial.toArrow().to_batches())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.values import finite, quoted
 from wardlens.functions.vectors import name_at
-from wardlens.operators.relational import feature_list, stack, to_long
+from wardlens.operators.relational import feature_list, join_hot_keys, stack, to_long
 
 BINARY, CATEGORICAL, CONTINUOUS = "binary", "categorical", "continuous"
 MAX_LEVELS = 5
@@ -136,7 +136,7 @@ def coverage(
         F.count("*").alias("n_rows"), F.count_if(finite(value).isNull()).alias("n_missing")
     )
     if members is not None:
-        owned = owned.join(members, members.columns, "left_semi")
+        owned = join_hot_keys(owned, members.distinct(), members.columns)
     return owned.groupBy(*groups).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_missing").alias("n_missing"),
