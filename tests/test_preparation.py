@@ -55,6 +55,24 @@ def test_preparation_is_a_pipeline_stage_that_can_be_saved(five_rows, tmp_path):
 def test_sketched_bounds_can_stand_in(five_rows):
     (rule,) = Preparation.fit(five_rows, ["x"], approx_quantiles).rules
     assert (rule.p01, rule.fill_value, rule.p99) == (1, 2, 10)
+    assert (rule.n_filled, rule.center, rule.spread) == approx((1, 3.6, np.std([1, 2, 3, 10, 2])))
+
+
+def test_scales_from_range_moments_equal_those_of_the_prepared_values(spark):
+    random = np.random.default_rng(1)
+    columns = {
+        "far_from_zero": 1e9 + random.random(400),
+        "overflowing": np.append(random.normal(size=396), [1.7e308, 1.6e308, -1.7e308, -1.6e308]),
+        "rare_flag": np.arange(400) == 0.0,
+        "sparse": np.where(random.random(400) < 0.9, NAN, random.lognormal(0, 3, 400)),
+    }
+    rows = np.column_stack(list(columns.values())).tolist()
+    for rule in Preparation.fit(frame(spark, ", ".join(f"{name} double" for name in columns), rows), columns).rules:
+        values = columns[rule.feature].astype(float)
+        low, median, high = np.nanquantile(values, [0.01, 0.5, 0.99])
+        ready = np.nan_to_num(values.clip(low, high) if low < high else values, nan=median)
+        assert (rule.n_filled, rule.center) == (np.isnan(values).sum(), approx(ready.mean(), rel=1e-12))
+        assert rule.spread == approx(ready.std(), rel=1e-6 if rule.feature == "far_from_zero" else 1e-12)
 
 
 def test_a_rare_flag_is_not_clipped(spark):

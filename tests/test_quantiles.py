@@ -8,6 +8,9 @@ import pytest
 from pytest import approx
 
 from tests.support import INF, NAN, by_key, frame, run_sql
+from wardlens.errors import UnusableData
+from wardlens.functions.values import finite
+from wardlens.operators import ranges
 from wardlens.operators.quantiles import TASK_ROWS, approx_quantiles, exact_quantiles
 from wardlens.queries import events, preparation
 from wardlens.queries.events_sql import ALL_EVENTS_SQL
@@ -23,8 +26,9 @@ def quantile(values, share):
     return float(low + (high - low) * (position % 1))
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 3])
-def test_exact_quantiles_of_awkward_distributions(spark, task_rows):
+@pytest.fixture(scope="module")
+def awkward(spark):
+    """The finite values of some awkward distributions, and a table of them with missing ones added."""
     random = np.random.default_rng(0)
     groups = {
         "one": [4.0],
@@ -36,7 +40,12 @@ def test_exact_quantiles_of_awkward_distributions(spark, task_rows):
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     rows += [(name, value) for name in ("one", "nothing") for value in (None, NAN, INF, -INF)]
-    table = frame(spark, "name string, value double", rows)
+    return groups, frame(spark, "name string, value double", rows)
+
+
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 3])
+def test_exact_quantiles_of_awkward_distributions(awkward, task_rows):
+    groups, table = awkward
     found = by_key(exact_quantiles(table, ["name"], "value", SHARES, task_rows), "name")
     assert found.keys() == groups.keys()
     for name, values in groups.items():
@@ -44,6 +53,24 @@ def test_exact_quantiles_of_awkward_distributions(spark, task_rows):
         assert found[name][2:] == approx([quantile(values, share) for share in SHARES.values()], rel=1e-13, abs=0)
 
 
+@pytest.mark.parametrize("max_values", [ranges.MAX_FETCHED_VALUES, 3])
+def test_outlines_give_exact_quantiles_and_account_for_every_row(awkward, max_values):
+    groups, table = awkward
+    wanted = ranges.around(SHARES.values())
+    found = ranges.outline(table.fillna("no name"), ["name"], finite("value"), wanted, max_values)
+    assert len(found) == len(groups)
+    for name, values in groups.items():
+        own, expected = found[name or "no name",], [quantile(values, share) for share in SHARES.values()]
+        assert (own.n, own.missing) == (len(values), 4 if name == "one" else 0)
+        assert list(map(own.quantile, SHARES.values())) == approx(expected, rel=1e-13, abs=0)
+
+
+def test_outlines_of_too_many_groups_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_FETCHED_RANGES", 10)
+    with pytest.raises(UnusableData, match="too many"):
+        ranges.outline(spark.range(11), ["id"], finite("id"), ranges.around([0.5]))
+
+
 def assert_rank_error_is_small(values, share, estimate):
     values = np.asarray(values)
     assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1

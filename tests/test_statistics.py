@@ -2,36 +2,47 @@
 
 import math
 
+import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import NAN, by_key, frame, read_report
 from wardlens.functions.formatting import level_text, number_text, p_value_text
-from wardlens.functions.tails import student_t_tails
+from wardlens.functions.tails import chi_square_p_value, t_test_p_value
 from wardlens.operators.comparison import chi_square_tests, level_counts, table_one, welch_tests
 from wardlens.operators.distributions import box_statistics, trim_extremes
 from wardlens.plans.description import description_job
 
 
-@given(st.floats(1e-6, 1e40))
-def test_t_tails_equal_the_closed_forms(t):
-    root = math.sqrt(2 + t * t)
-    assert student_t_tails(t, 1) == approx(2 / math.pi * math.atan(1 / t), rel=1e-11, abs=0)
-    assert student_t_tails(-t, 2) == approx(2 / (root * (root + t)), rel=1e-11, abs=0)
+def tails(spark, p_value, statistics, df):
+    rows = frame(spark, "statistic double, df double", [(statistic, float(df)) for statistic in statistics])
+    return [row[0] for row in rows.select(p_value(F.col("statistic"), F.col("df"))).collect()]
 
 
-@given(st.floats(0, 36))
-def test_t_tails_approach_the_normal_ones(t):
-    assert student_t_tails(t, 1e18) == approx(math.erfc(t / math.sqrt(2)), rel=1e-10, abs=0)
+def test_t_tails_equal_the_closed_forms(spark):
+    t = np.geomspace(1e-6, 1e40, 500)
+    root = np.sqrt(2 + t * t)
+    assert tails(spark, t_test_p_value, t, 1) == approx(2 / np.pi * np.arctan(1 / t), rel=1e-11, abs=0)
+    assert tails(spark, t_test_p_value, -t, 2) == approx(2 / (root * (root + t)), rel=1e-11, abs=0)
 
 
-def test_t_tails_match_printed_tables():
-    assert student_t_tails(2.228139, 10) == approx(0.05, rel=1e-5)
-    assert student_t_tails(3.645959, 30) == approx(0.001, rel=1e-5)
-    assert math.log10(student_t_tails(-28.0119, 5234.93)) == approx(-160.3, abs=0.5)
+def test_t_tails_approach_the_normal_ones_which_are_those_of_chi_square(spark):
+    t = np.linspace(0, 36, 500)
+    normal = approx([math.erfc(z / math.sqrt(2)) for z in t], rel=1e-10, abs=0)
+    assert tails(spark, t_test_p_value, t, 1e18) == normal
+    assert tails(spark, chi_square_p_value, t * t, 1) == normal
+
+
+def test_t_tails_match_printed_tables(spark):
+    assert tails(spark, t_test_p_value, [2.228139], 10) == approx([0.05], rel=1e-5)
+    assert tails(spark, t_test_p_value, [3.645959], 30) == approx([0.001], rel=1e-5)
+    assert np.log10(tails(spark, t_test_p_value, [-28.0119], 5234.93)) == approx([-160.3], abs=0.5)
+
+
+@pytest.mark.parametrize("p_value, df", [(t_test_p_value, 5000), (chi_square_p_value, 1), (chi_square_p_value, 2)])
+def test_tails_of_extreme_and_missing_statistics(spark, p_value, df):
+    assert tails(spark, p_value, [0.0, 1400.0, 1e308, None], df) == [1, 0, 0, None]
 
 
 @pytest.mark.parametrize(

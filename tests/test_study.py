@@ -1,6 +1,7 @@
 """The whole study and its command line. Small search spaces keep these tests about the chaining of stages."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,15 @@ from pytest import approx
 
 from tests.support import assert_same_rows, by_key, pairwise_auc, read_report
 from wardlens.cli import main
+from wardlens.cluster import concurrently
 from wardlens.errors import MissingInput
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.search import grid
-from wardlens.plans.corrections import correction_effects
+from wardlens.plans.cohort import index_stays, with_mortality
+from wardlens.plans.corrections import MatrixVariants, correction_effects
 from wardlens.plans.end_to_end import STAGES, run_study
-from wardlens.plans.study import FULL_SEARCHES
+from wardlens.plans.features import feature_matrix
+from wardlens.plans.study import CORRECTIONS, FULL_SEARCHES, Study
 from wardlens.sources.stages import Stage, read_stage
 from wardlens.sources.tables import SourceTables, read_feature_file
 
@@ -108,6 +112,18 @@ def test_the_uncorrected_rerun_reproduces_the_study(spark, small_dir, study):
         assert after.auc_roc_change == approx(after.auc_roc - before.auc_roc) and after.auc_roc_change != 0
 
 
+def test_a_matrix_of_reused_blocks_equals_one_built_afresh(spark, tiny_dir):
+    sources = SourceTables.read(spark, tiny_dir)
+    variants = MatrixVariants(sources)
+
+    def check(correction):
+        study = Study(**{correction: True})
+        cohort = with_mortality(index_stays(sources.icustays, study), sources.label_death)
+        assert_same_rows(variants.corrected(correction), feature_matrix(cohort, sources, study))
+
+    concurrently(spark, [partial(check, correction) for correction in CORRECTIONS])
+
+
 @pytest.mark.parametrize("stage", STAGES[1:])
 def test_a_stage_needs_the_ones_before_it(spark, tiny_dir, tmp_path, stage):
     with pytest.raises(MissingInput, match="run it first"):

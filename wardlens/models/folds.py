@@ -16,7 +16,7 @@ from wardlens.operators.oversampling import synthetic_rows
 from wardlens.operators.relational import stack
 from wardlens.operators.sampling import FOLDS, stratified_folds
 
-_MIN_TASK_CELLS = 60_000
+_MIN_TASK_CELLS = 15_000
 _MAX_TASK_CELLS = 16_000_000
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Hashable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.cluster import concurrently
 from wardlens.functions.values import SEED, draw, uniform
 from wardlens.operators.neighbours import nearest_neighbours
 from wardlens.operators.relational import join_hot_keys
@@ -49,7 +51,14 @@ def synthetic_rows(
 
     minority = df.where(F.col(label) == rare).select(key, label, "features")
     each, leftover = divmod(max(counts.values()) - counts[rare], counts[rare])
-    one_more = part_number(minority, label, draw([key], "base", seed), {rare: [counts[rare] - leftover, leftover]})
+    parts = {rare: [counts[rare] - leftover, leftover]}
+    one_more, neighbours = concurrently(
+        df.sparkSession,
+        [
+            partial(part_number, minority, label, draw([key], "base", seed), lambda _: parts),
+            partial(nearest_neighbours, minority, key, "features", k, recall),
+        ],
+    )
     copies = F.posexplode(F.array_repeat(F.lit(None), one_more + each)).alias("copy_index", "nothing")
     identity = [key, "copy_no"]
     bases = (
@@ -58,7 +67,6 @@ def synthetic_rows(
         .withColumn("place", (F.pmod(draw(identity, "neighbour", seed), F.lit(k)) + 1).cast("int"))
         .withColumn("gap", uniform(identity, "gap", seed))
     )
-    neighbours = nearest_neighbours(minority, key, "features", k, recall)
     targets = minority.select(F.col(key).alias("neighbour_id"), F.col("features").alias("target"))
     between = F.zip_with("features", "target", lambda base, target: base + F.col("gap") * (target - base))
     # All copies of one vector have the same few neighbours.

@@ -10,6 +10,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -19,7 +20,8 @@ from wardlens.errors import UnusableData
 from wardlens.functions.values import constant, is_finite, quoted
 from wardlens.functions.vectors import name_at, vector_of
 from wardlens.operators.profile import count_values
-from wardlens.operators.quantiles import Quantiles, approx_quantiles, exact_quantiles
+from wardlens.operators.quantiles import Quantiles, approx_quantiles
+from wardlens.operators.ranges import Outline, around, outline, outline_between
 from wardlens.operators.relational import to_long
 from wardlens.sources.schemas import require_columns
 
@@ -40,9 +42,27 @@ class FeatureRule:
     p99: float
     clipped: bool
     fill_value: float
-    n_filled: int = 0
-    center: float = 0.0
-    spread: float = 1.0
+    n_filled: int
+    center: float
+    spread: float
+
+    @classmethod
+    def learn(cls, feature: str, values: Outline, p01: float, median: float, p99: float) -> FeatureRule:
+        """The rule for a feature with these percentiles.
+
+        No range of ``values`` may reach across a clip bound. The moments of the ranges then add up to those
+        of the clipped and filled values. Clipping cannot move the median.
+        """
+        bounds = (p01, p99) if p01 < p99 else (-math.inf, math.inf)
+        low, high = (np.append(values.ranges[end].clip(*bounds), median) for end in ("low", "high"))
+        if low.min() == high.max():
+            return cls(feature, p01, p99, False, median, values.missing, median, 1.0)
+        sizes = np.append(values.ranges["size"], values.missing)
+        means = np.append(values.ranges["average"], median).clip(low, high)
+        variances = np.where(low < high, np.append(values.ranges["variance"], 0), 0)
+        center = float(np.average(means, weights=sizes))
+        spread = math.sqrt(np.average(variances + (means - center) ** 2, weights=sizes))
+        return cls(feature, p01, p99, p01 < p99, median, values.missing, center, spread or 1.0)
 
 
 @dataclass(frozen=True)
@@ -52,32 +72,23 @@ class Preparation:
     rules: tuple[FeatureRule, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], quantiles: Quantiles = exact_quantiles) -> Preparation:
+    def fit(cls, df: DataFrame, features: Sequence[str], quantiles: Quantiles | None = None) -> Preparation:
         """Learn to clip at the 1st and 99th percentile, fill with the median, and standardize.
 
-        Features without any value are dropped, and a constant one becomes 0. Pass ``approx_quantiles``
-        to save a scan of a very large table.
+        Features without any value are dropped, and a constant one becomes 0. The scans that find the exact
+        percentiles also give the scales. With ``approx_quantiles`` there are two, however large the table.
         """
-        rules = _learn_bounds(df, features, quantiles)
-        cells = _cells_with_rules(df, rules)
-        value = F.col("value")
-        ready = _clipped_or_filled(value, F.col("rule"))
-        varies = F.min("ready") < F.max("ready")
-        moments = (
-            cells.select("position", "value", ready.alias("ready"))
-            .groupBy("position")
-            .agg(
-                F.count_if(value.isNull()).alias("n_filled"),
-                F.when(varies, F.avg("ready")).otherwise(F.min("ready")).alias("center"),
-                F.when(varies, F.stddev_pop("ready")).alias("spread"),
-            )
-        )
-        return cls(
-            tuple(
-                replace(rules[row.position], n_filled=row.n_filled, center=row.center, spread=row.spread or 1.0)
-                for row in sorted(moments.collect())
-            )
-        )
+        features, by_feature = sorted(features), ["position"]
+        cells = to_long(df, features)
+        if quantiles is None:
+            outlines = outline(cells, by_feature, F.col("value"), around(CLIP_SHARES.values()))
+            percentiles = {at: map(values.quantile, CLIP_SHARES.values()) for (at,), values in outlines.items()}
+        else:
+            found = pin(quantiles(cells, by_feature, "value", CLIP_SHARES).select(*by_feature, *CLIP_SHARES))
+            outlines = outline_between(cells.join(found, by_feature), by_feature, [F.col("p01"), F.col("p99")])
+            percentiles = {at: bounds for at, *bounds in found.collect()}
+        rules = (FeatureRule.learn(features[at], values, *percentiles[at]) for (at,), values in outlines.items())
+        return cls(tuple(rules))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Preparation:
@@ -145,7 +156,7 @@ def column_roles(df: DataFrame, label: str, excluded: Collection[str]) -> DataFr
 
 def winsorize(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep`` and every feature as a double clipped to its 1st and 99th percentile; nulls stay."""
-    rules = {rule.feature: rule for rule in _learn_bounds(df, features, exact_quantiles) if rule.clipped}
+    rules = {rule.feature: rule for rule in Preparation.fit(df, features).rules if rule.clipped}
 
     def clipped(name: str) -> str:
         value = f"double({quoted(name)})"
@@ -157,7 +168,7 @@ def winsorize(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> Da
 
 def impute_median(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per cell of the features that have values, the median standing in where one is missing."""
-    rules = require_features(_learn_bounds(df, features, exact_quantiles))
+    rules = require_features(list(Preparation.fit(df, features).rules))
     return _cells_with_rules(df, rules, keep).select(
         *keep,
         "feature",
@@ -180,13 +191,6 @@ def approx_clip_bounds(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _learn_bounds(df: DataFrame, features: Sequence[str], quantiles: Quantiles) -> list[FeatureRule]:
-    """Unscaled rules of the features that have values. Clipping cannot move the median, so one pass gives both."""
-    features = sorted(features)
-    found = quantiles(to_long(df, features), ["position"], "value", CLIP_SHARES).collect()
-    return [FeatureRule(features[row.position], row.p01, row.p99, row.p01 < row.p99, row.p50) for row in sorted(found)]
-
-
 def _literal(rules: Sequence[FeatureRule]) -> Column:
     """The numbers that a cell needs, by position. A feature that is not clipped gets infinite bounds."""
     numbers = [asdict(rule if rule.clipped else replace(rule, p01=-math.inf, p99=math.inf)) for rule in rules]
@@ -198,9 +202,6 @@ def _cells_with_rules(df: DataFrame, rules: Sequence[FeatureRule], keep: Sequenc
     return cells.withColumn("rule", F.get(_literal(rules), "position"))
 
 
-def _clipped_or_filled(value: Column, rule: Column) -> Column:
-    return F.when(is_finite(value), F.least(F.greatest(value, rule["p01"]), rule["p99"])).otherwise(rule["fill_value"])
-
-
 def _scaled(value: Column, rule: Column) -> Column:
-    return (_clipped_or_filled(value, rule) - rule["center"]) / rule["spread"]
+    ready = F.when(is_finite(value), F.least(F.greatest(value, rule["p01"]), rule["p99"])).otherwise(rule["fill_value"])
+    return (ready - rule["center"]) / rule["spread"]

@@ -1,9 +1,7 @@
 """Exact and sketched quantiles of groups of any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. The exact form here neither
-does that nor sorts the data. It counts values in coarse ranges, keeps the few ranges that hold a wanted
-rank, and narrows those until each holds one value. Two scans do as long as those ranges fit a task, and
-every further scan narrows them about a thousandfold.
+Spark's ``percentile`` gathers every distinct value of a group in one task. The exact forms here narrow
+:mod:`wardlens.operators.ranges` instead, usually in two scans.
 """
 
 from __future__ import annotations
@@ -14,17 +12,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.cluster import pin
-from wardlens.functions.values import clip, finite
-from wardlens.operators.relational import join_groups
+from wardlens.cluster import local_table, pin
+from wardlens.functions.values import finite
+from wardlens.operators.ranges import around, outline, split, tally, with_bands
 
 TASK_ROWS = 2_000_000
 
 _SKETCH_SIZE = 8192
 _MERGE_LANES = 256
-_SLICES = 1024
-_BAND_BITS = 7
-_BAND_LIMIT = 1e290
 
 Ranks = Callable[[Column], Column]
 Quantiles = Callable[[DataFrame, Sequence[str], str, Mapping[str, float]], DataFrame]
@@ -39,8 +34,8 @@ def order_statistics(
     an array of ascending positions counted from 0, and may also read the group's columns. No task
     orders more than ``task_rows`` values of one range.
     """
-    values = df.select(*groups, value.alias("value")).dropna(subset="value").withColumn("band", _band(F.col("value")))
-    bands = _tally(values, [*groups, "band"]).withColumns(
+    values = with_bands(df, groups, value).dropna(subset="value")
+    bands = tally(values, [*groups, "band"]).withColumns(
         {"n": F.sum("size").over(Window.partitionBy(*groups)), "below": F.lit(0)}
     )
     ranges = _holding_ranks(bands, groups, ranks)
@@ -48,7 +43,8 @@ def order_statistics(
     while True:
         ranges = pin(ranges)
         is_last = ranges.where(undecided & crowded).isEmpty()
-        narrowed = _narrow(values, ranges.where(undecided), groups, ranks, crowded)
+        parents = ranges.where(undecided).withColumn("crowded", crowded).drop("size", "ranks")
+        narrowed = _holding_ranks(split(values, parents, groups), [*groups, "parent"], ranks).drop("parent")
         ranges = ranges.where(~undecided).unionByName(narrowed)
         if is_last:
             return ranges.select(*groups, "n", F.explode("ranks").alias("rank"), F.col("low").alias("value"))
@@ -59,7 +55,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group with finite values: their number ``n`` and one column per named share.
 
-    A share ``p`` lies at position ``p * (n - 1)`` of the ascending values, linearly interpolated.
+    A share ``p`` lies at position ``p * (n - 1)`` of the ascending values, linearly interpolated. There may
+    be any number of groups.
     """
 
     def position(share: float, n: Column) -> Column:
@@ -78,6 +75,14 @@ def exact_quantiles(
     return picked.groupBy(*groups, "n").agg(*(interpolated(share).alias(name) for name, share in shares.items()))
 
 
+def local_quantiles(df: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` of a few groups, such as features, as a local table and in half as many steps."""
+    outlines = outline(df, groups, finite(value), around(shares.values()))
+    ddl = ", ".join([df.select(*groups).schema.toDDL(), "n bigint", *(f"{name} double" for name in shares)])
+    rows = [(*group, own.n, *map(own.quantile, shares.values())) for group, own in outlines.items()]
+    return local_table(df.sparkSession, ddl, rows)
+
+
 def sketch_quantiles(df: DataFrame, groups: Sequence[str], value: str, shares: Iterable[float]) -> DataFrame:
     """Per group with finite values, from a single scan: their number ``n`` and an array of ``estimates``.
 
@@ -99,19 +104,6 @@ def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, shares: M
     return sketched.select(*groups, "n", *(F.col("estimates")[place].alias(name) for place, name in enumerate(shares)))
 
 
-def _band(value: Column) -> Column:
-    """The value cut to its leading bits (Veltkamp splitting): ordered bins that suit any scale."""
-    number = clip(value.cast("double"), -_BAND_LIMIT, _BAND_LIMIT)
-    magnified = number * float(2 ** (53 - _BAND_BITS) + 1)
-    return magnified - (magnified - number)
-
-
-def _tally(values: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """The number of values, the smallest and the largest per key."""
-    extremes = F.min("value").alias("low"), F.max("value").alias("high")
-    return values.groupBy(*keys).agg(F.count("*").alias("size"), *extremes)
-
-
 def _holding_ranks(ranges: DataFrame, parent: Sequence[str], ranks: Ranks) -> DataFrame:
     """Count the values ``below`` each range of a parent, and keep the ranges that hold wanted ranks."""
     so_far = Window.partitionBy(*parent).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,13 +111,3 @@ def _holding_ranks(ranges: DataFrame, parent: Sequence[str], ranks: Ranks) -> Da
     held = F.filter(F.array_distinct(ranks(F.col("n"))), lambda rank: (rank >= below) & (rank < below + size))
     placed = ranges.withColumn("below", below + F.sum("size").over(so_far) - size)
     return placed.withColumn("ranks", held).where(F.size("ranks") > 0)
-
-
-def _narrow(values: DataFrame, ranges: DataFrame, groups: Sequence[str], ranks: Ranks, crowded: Column) -> DataFrame:
-    """Split crowded ranges into equal slices and the others into their single values."""
-    value, start, end = F.col("value"), F.col("start"), F.col("end")
-    parents = ranges.drop("ranks").withColumnsRenamed({"low": "start", "high": "end"})
-    inside = join_groups(values, parents, [*groups, "band"]).where(value.between(start, end))
-    piece = F.when(crowded, F.floor((value - start) / (end - start) * _SLICES)).otherwise(value)
-    pieces = _tally(inside, [*groups, "band", "start", "n", "below", piece.alias("piece")])
-    return _holding_ranks(pieces, [*groups, "start"], ranks).drop("start", "piece")

@@ -8,17 +8,18 @@ those few cut points are known, assignment is a projection: the rows are never s
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.errors import UnusableData
-from wardlens.functions.values import SEED, constant, draw, recode
+from wardlens.functions.values import SEED, draw, recode
 from wardlens.functions.vectors import name_at
-from wardlens.operators.quantiles import order_statistics
+from wardlens.operators.ranges import outline
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 HELD_OUT_SHARE, TEST_SHARE_OF_HELD_OUT = Fraction(3, 10), Fraction(1, 2)
@@ -26,14 +27,12 @@ FOLDS = 5
 MAX_CLASSES = 100
 
 Counts = Mapping[Hashable, int]
+PartSizes = Callable[[Counts], Mapping[Hashable, Sequence[int]]]
 
 
 def class_counts(df: DataFrame, label: str) -> dict[Hashable, int]:
     """The rows of each class. Stops if the column has nulls or too many values to be a label."""
-    counts = dict(df.groupBy(label).count().take(MAX_CLASSES + 1))
-    if None in counts or len(counts) > MAX_CLASSES:
-        raise UnusableData(f"{label} is no class label: it has nulls or over {MAX_CLASSES} values.")
-    return dict(sorted(counts.items()))
+    return _of_a_label(dict(df.groupBy(label).count().take(MAX_CLASSES + 1)), label)
 
 
 def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -80,18 +79,23 @@ def fold_sizes(counts: Counts, folds: int = FOLDS) -> dict[Hashable, list[int]]:
     return sizes
 
 
-def part_number(df: DataFrame, label: str, lottery: Column, sizes: Mapping[Hashable, Sequence[int]]) -> Column:
-    """The part, from 0, that a row falls in when each class is ordered by ``lottery`` and cut to ``sizes``."""
-    starts = {value: list(accumulate(parts[:-1])) for value, parts in sizes.items()}
-    wanted = recode(label, {value: constant(ranks, "array<bigint>") for value, ranks in starts.items()})
-    found = order_statistics(df, [label], lottery, lambda n: wanted.cast("array<bigint>")).collect()
-    cut_at = {(row[label], row.rank): row.value for row in found}
+def part_number(df: DataFrame, label: str, lottery: Column, sizes: PartSizes) -> Column:
+    """The part, from 0, that a row falls in when each class is ordered by ``lottery`` and cut.
 
-    def parts_passed(value: Hashable) -> Column:
-        cuts = [cut_at[value, rank] for rank in starts[value] if (value, rank) in cut_at]
-        return sum(((lottery >= cut).cast("int") for cut in cuts), F.lit(0))
+    ``sizes`` maps the class counts, which the search for the cuts finds anyway, to the parts of each class.
+    """
 
-    return recode(label, {value: parts_passed(value) for value in sizes}).cast("int")
+    def starts(group_sizes: Mapping[tuple, int]) -> dict[tuple, list[int]]:
+        counts = _of_a_label({value: rows for (value,), rows in group_sizes.items()}, label)
+        parts = sizes(counts)
+        return {(value,): [rank for rank in accumulate(parts[value]) if rank < counts[value]] for value in counts}
+
+    classes = outline(df, [label], lottery, starts)
+    cuts_passed = {
+        value: sum(((lottery >= cut).cast("int") for cut in classes[value,].values_at(ranks)), F.lit(0))
+        for (value,), ranks in starts({group: draws.n for group, draws in classes.items()}).items()
+    }
+    return recode(label, cuts_passed).cast("int")
 
 
 def stratified_split(
@@ -103,11 +107,16 @@ def stratified_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split``: by default 70% train, 15% validation and 15% test of each class. Keys must be unique."""
-    sizes = split_sizes(class_counts(df, label), held_out, test)
+    sizes = partial(split_sizes, held_out=held_out, test=test)
     return df.withColumn("split", name_at(part_number(df, label, draw(keys, "split", seed), sizes), SPLITS))
 
 
 def stratified_folds(df: DataFrame, label: str, keys: Sequence[str], folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``. Sizes differ by at most one, within each class and in total. Keys must be unique."""
-    sizes = fold_sizes(class_counts(df, label), folds)
-    return df.withColumn("fold", part_number(df, label, draw(keys, "fold", seed), sizes))
+    return df.withColumn("fold", part_number(df, label, draw(keys, "fold", seed), partial(fold_sizes, folds=folds)))
+
+
+def _of_a_label(counts: Counts, label: str) -> dict[Hashable, int]:
+    if None in counts or len(counts) > MAX_CLASSES:
+        raise UnusableData(f"{label} is no class label: it has nulls or over {MAX_CLASSES} values.")
+    return dict(sorted(counts.items()))

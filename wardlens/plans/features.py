@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +83,7 @@ def bmi_features(chart: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHE
 
 def lab_features(labs: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
     """Eight statistics of each laboratory test, for every stay."""
-    return _for_every_stay(cohort, _lab_block(labs, cohort, study))
+    return _for_every_stay(cohort, _lab_columns(labs, cohort, study))
 
 
 def lab_trends(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
@@ -108,22 +108,44 @@ def history_features(
     cohort: DataFrame, admissions: DataFrame, diagnoses: DataFrame, study: Study = AS_PUBLISHED
 ) -> DataFrame:
     """Earlier diagnoses in total and by chapter, and whether there are any, for every stay."""
-    return _with_history_totals(_for_every_stay(cohort, _chapter_block(cohort, admissions, diagnoses, study)))
+    return _with_history_totals(_for_every_stay(cohort, _chapter_counts(cohort, admissions, diagnoses, study)))
 
 
-def feature_matrix(cohort: DataFrame, sources: SourceTables, study: Study = AS_PUBLISHED) -> DataFrame:
-    """The cohort's columns and all 185 features. Each event table is scanned once."""
-    chart_summary = _chart_summary(sources.chartevents, cohort, study, BODY_SIZE_ITEMS + study.vital_items)
+def demographic_block(cohort: DataFrame, sources: SourceTables, study: Study) -> DataFrame:
+    """The matrix's gender and age. Like every block, it has at most one row per stay."""
+    return demographics(cohort, sources.patients, sources.admissions).drop(PATIENT, ADMISSION)
+
+
+def chart_block(cohort: DataFrame, sources: SourceTables, study: Study) -> DataFrame:
+    """The matrix's BMI and vital signs."""
+    summary = _chart_summary(sources.chartevents, cohort, study, BODY_SIZE_ITEMS + study.vital_items)
     vitals = _vital_columns(study)
-    blocks = [
-        demographics(cohort, sources.patients, sources.admissions).drop(PATIENT, ADMISSION),
-        _with_bmi(widen(chart_summary, STAY, "concept", _BODY_SIZE_COLUMNS | vitals)).select(STAY, "bmi", *vitals),
-        _lab_block(sources.labevents, cohort, study),
-        _chapter_block(cohort, sources.admissions, sources.diagnoses_icd, study),
-    ]
+    return _with_bmi(widen(summary, STAY, "concept", _BODY_SIZE_COLUMNS | vitals)).select(STAY, "bmi", *vitals)
+
+
+def lab_block(cohort: DataFrame, sources: SourceTables, study: Study) -> DataFrame:
+    """The matrix's laboratory statistics."""
+    return _lab_columns(sources.labevents, cohort, study)
+
+
+def history_block(cohort: DataFrame, sources: SourceTables, study: Study) -> DataFrame:
+    """The matrix's diagnosis counts by chapter."""
+    return _chapter_counts(cohort, sources.admissions, sources.diagnoses_icd, study)
+
+
+BLOCKS = (demographic_block, chart_block, lab_block, history_block)
+
+
+def assemble_features(cohort: DataFrame, blocks: Iterable[DataFrame]) -> DataFrame:
+    """Join the results of the :data:`BLOCKS` to the cohort, which loses no stay by it."""
     return _ids_first(_with_history_totals(attach_blocks(cohort, blocks, STAY)))
 
 
+def feature_matrix(cohort: DataFrame, sources: SourceTables, study: Study = AS_PUBLISHED) -> DataFrame:
+    """The cohort's columns and all 185 features. Each event table is scanned once."""
+    return assemble_features(cohort, (block(cohort, sources, study) for block in BLOCKS))
+
+
 def features_job(
     spark: SparkSession, source_dir: str, out_dir: str, study: Study = AS_PUBLISHED, resume: bool = False
 ) -> Run:
@@ -170,14 +192,14 @@ def _with_bmi(sizes: DataFrame) -> DataFrame:
     return sizes.withColumn("bmi", F.when(index.between(*BMI_LIMITS), index))
 
 
-def _lab_block(labs: DataFrame, cohort: DataFrame, study: Study) -> DataFrame:
+def _lab_columns(labs: DataFrame, cohort: DataFrame, study: Study) -> DataFrame:
     results = early_labs(map_concepts(labs, study.lab_items), cohort, study)
     order = time_order("charttime", "row_seq") if study.labs_in_time_order else F.col("row_seq")
     columns = wide_columns(concept_names(study.lab_items), BASIC_STATISTICS + TREND_STATISTICS)
     return widen(summarize_events(results, [STAY, "concept"], "value", order), STAY, "concept", columns)
 
 
-def _chapter_block(cohort: DataFrame, admissions: DataFrame, diagnoses: DataFrame, study: Study) -> DataFrame:
+def _chapter_counts(cohort: DataFrame, admissions: DataFrame, diagnoses: DataFrame, study: Study) -> DataFrame:
     """Diagnoses are counted per admission before they meet the stays, so none is shuffled singly."""
     chapter = icd_chapter("icd_code", "icd_version", study.three_digit_icd9, study.all_icd10_cancers)
     history = admissions_before(cohort, admissions)

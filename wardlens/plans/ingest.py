@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cluster import concurrently, materialize
+from wardlens.cluster import concurrently, materialize, spread
 from wardlens.operators.integrity import check_report, repeated_rows, rows_where, rows_without_parent
 from wardlens.operators.profile import column_profile
 from wardlens.operators.relational import stack
@@ -61,7 +61,7 @@ def integrity_report(sources: SourceTables) -> DataFrame:
 
 def parse_feed_job(feed: DataFrame, out_dir: str) -> DataFrame:
     """Store the feed's good lines as the table ``stays`` and its bad ones as ``quarantine``; return all lines."""
-    parsed = materialize(parse_feed(feed))
+    parsed = materialize(parse_feed(spread(feed)))
 
     def build(run: Run) -> None:
         outputs = {"stays": accepted_stays(parsed), QUARANTINE: rejected_lines(parsed)}

@@ -134,7 +134,7 @@ class Study:
         )
 
 
-FEATURE_CORRECTIONS = (
+CORRECTIONS = (
     "whole_first_stay",
     "labs_in_time_order",
     "true_temperature_units",
@@ -142,8 +142,9 @@ FEATURE_CORRECTIONS = (
     "earlier_admissions_only",
     "three_digit_icd9",
     "all_icd10_cancers",
+    "prepare_on_train",
+    "oversample_in_folds",
 )
-CORRECTIONS = (*FEATURE_CORRECTIONS, "prepare_on_train", "oversample_in_folds")
 
 AS_PUBLISHED = Study()
 CORRECTED = Study(**dict.fromkeys(CORRECTIONS, True))

@@ -23,13 +23,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``from_csv`` is not used because it repairs stray and unclosed quotes instead of rejecting the line.
     A malformed time becomes null and leaves the line ``ok``.
     """
-    line = F.col("raw_line")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = feed.withColumn("fields", F.when(line.rlike(_LINE), F.transform(quoted_fields, _unquote)))
-
+    split = feed.withColumn("fields", _fields(F.col("raw_line")))
     fields = F.col("fields")
-    text = {name: fields[position] for position, name in enumerate(FIELDS)}
-    status = F.when(fields.isNull(), BAD_SHAPE).when(fields == F.lit(list(FIELDS)), HEADER)
+    text = {name: F.get(fields, position) for position, name in enumerate(FIELDS)}
+    well_shaped = F.size(fields).eqNullSafe(len(FIELDS))
+    status = F.when(~well_shaped, BAD_SHAPE).when(fields == F.lit(list(FIELDS)), HEADER)
     for name, data_type in ICUSTAYS.columns.items():
         if data_type == ID:
             status = status.when(~text[name].rlike(_ID), BAD_ID)
@@ -55,6 +53,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status").isin(BAD_SHAPE, BAD_ID)).select("line_no", "received_at", "raw_line", "status")
 
 
+def _fields(line: Column) -> Column:
+    """A line's unquoted fields, or null if its quotes are misplaced. Most lines have none and need no pattern."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted_fields, _unquote))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
