@@ -1,5 +1,7 @@
 """Cohort selection on hand-made stays."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,14 @@ def test_job_reports_and_a_rerun_replaces_the_cohort(spark, tiny_dir, tmp_path):
     current = read_stage(spark, tmp_path, "cohort")
     assert dict(current.dtypes)["mortality"] == "int"
     assert current.groupBy("subject_id").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_a_job_is_not_resumed_once_its_input_has_changed(spark, tiny_dir, stays, tmp_path):
+    for table in ("patients", "label_death"):
+        shutil.copy(f"{tiny_dir}/{table}.parquet", tmp_path)
+    stays.limit(0).write.parquet(f"{tmp_path}/icustays.parquet")
+    first, again = (cohort_job(spark, tmp_path, tmp_path / "out", resume=True) for _ in range(2))
+    assert again.path == first.path and first.read_table("cohort").isEmpty()
+
+    stays.write.mode("append").parquet(f"{tmp_path}/icustays.parquet")
+    assert not cohort_job(spark, tmp_path, tmp_path / "out", resume=True).read_table("cohort").isEmpty()

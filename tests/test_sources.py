@@ -75,6 +75,8 @@ def test_loaded_exports_are_a_source_folder(spark, tiny_dir, tmp_path):
     assert_same_rows(read_table(spark, tmp_path / "sources", ICUSTAYS), stays)
     ids = by_key(run.read_table("profile"), "table_name", "column_name")["icustays", "stay_id"]
     assert (ids.n_rows, ids.n_missing, ids.n_distinct) == (stays.count(), 0, stays.count())
+    items = run.read_table("chartevents").select("itemid").collect()
+    assert items == sorted(items)
 
 
 def test_a_report_is_one_ordered_file_that_a_rerun_replaces(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wardlens.operators.sampling import class_balance
 from wardlens.plans.study import AS_PUBLISHED, LABEL, PATIENT, STAY, STAY_KEYS, Study
 from wardlens.sources.schemas import ICUSTAYS, LABEL_DEATH, PATIENTS
 from wardlens.sources.stages import Run, Stage
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import read_table, table_stamps
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +85,8 @@ def cohort_job(
     spark: SparkSession, source_dir: str, out_dir: str, study: Study = AS_PUBLISHED, resume: bool = False
 ) -> Run:
     """Store the table ``cohort`` with the reports ``attrition`` and ``class_balance``."""
-    patients, stays, labels = (read_table(spark, source_dir, table) for table in (PATIENTS, ICUSTAYS, LABEL_DEATH))
+    inputs = PATIENTS, ICUSTAYS, LABEL_DEATH
+    patients, stays, labels = concurrently(spark, [partial(read_table, spark, source_dir, table) for table in inputs])
 
     def write_cohort(run: Run) -> None:
         balance = pin(class_balance(run.write_table(COHORT, select_cohort(stays, labels, study)), LABEL))
@@ -98,4 +100,5 @@ def cohort_job(
     def build(run: Run) -> None:
         concurrently(spark, [lambda: write_cohort(run), lambda: write_attrition(run)])
 
-    return Stage(spark, out_dir, COHORT).produce(build, {"sources": str(source_dir), "study": asdict(study)}, resume)
+    recipe = {"sources": table_stamps(spark, source_dir, inputs), "study": asdict(study)}
+    return Stage(spark, out_dir, COHORT).produce(build, recipe, resume)

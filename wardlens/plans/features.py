@@ -38,8 +38,9 @@ from wardlens.plans.study import (
     STAY_KEYS,
     Study,
 )
+from wardlens.sources.schemas import STUDY_TABLES
 from wardlens.sources.stages import Run, Stage
-from wardlens.sources.tables import SourceTables
+from wardlens.sources.tables import SourceTables, table_stamps
 
 FEATURES = "features"
 
@@ -156,7 +157,8 @@ def features_job(
         cohort = run.write_table(COHORT, one_row_per_stay(cohort_run.read_table(COHORT)))
         run.write_table(FEATURES, feature_matrix(cohort, SourceTables.read(spark, source_dir), study))
 
-    recipe = {"sources": str(source_dir), "cohort": cohort_run.path, "study": asdict(study)}
+    sources = table_stamps(spark, source_dir, STUDY_TABLES)
+    recipe = {"sources": sources, "cohort": cohort_run.path, "study": asdict(study)}
     return Stage(spark, out_dir, FEATURES).produce(build, recipe, resume)
 
 

@@ -25,12 +25,17 @@ SOURCES, PROFILE, FEED, QUARANTINE = "sources", "profile", "feed", "quarantine"
 def load_sources_job(spark: SparkSession, csv_dir: str, out_dir: str, multiline: bool = True) -> Run:
     """Store the CSV exports in ``hosp``, ``icu`` and ``label`` as typed tables, with a ``profile`` of them.
 
-    ``<out_dir>/sources`` is then a source folder for the other jobs.
+    ``<out_dir>/sources`` is then a source folder for the other jobs. Each file of events is ordered by item,
+    which takes no shuffle and lets a scan for the study's items skip the pages of all others.
     """
     sources = vars(SourceTables.read(spark, csv_dir, multiline))
 
+    def store(run: Run, name: str, table: DataFrame) -> DataFrame:
+        by_item = table.sortWithinPartitions("itemid") if "itemid" in table.columns else table
+        return run.write_table(name, by_item)
+
     def build(run: Run) -> None:
-        loaded = concurrently(spark, [partial(run.write_table, name, table) for name, table in sources.items()])
+        loaded = concurrently(spark, [partial(store, run, name, table) for name, table in sources.items()])
         profiles = (
             column_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in zip(sources, loaded)
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +15,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = self._class("fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -41,11 +42,18 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def stamp(self) -> str:
+        """The size and time of last change, by which a job notices that an input was replaced or added to."""
+        return f"{self.size()} bytes at {self._fs.getFileStatus(self._hadoop_path).getModificationTime()}"
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with ``prefix``; none if there is no folder."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        # A stream's table gains a folder per batch, so the listing crosses from the JVM as one string.
+        paths = self._class("fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
+        listing = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def draft(self) -> Location:
@@ -72,10 +80,10 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this file so that it becomes the content of ``target``."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(self._fs, self._hadoop_path, target._hadoop_path, options)
+        rename = self._class("fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._class("fs.FileUtil").rename(self._fs, self._hadoop_path, target._hadoop_path, options)
 
     def publish(self, write: Callable[[str], None]) -> None:
         """Make this file from the single part file that ``write`` puts into the folder it is given."""
@@ -86,3 +94,6 @@ class Location:
             (draft / part).move_to(self)
         finally:
             self._fs.delete(draft._hadoop_path, True)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")

@@ -58,14 +58,14 @@ class KeyedTable:
     def _compaction(self, parts: list[Run]) -> tuple[list[Run], list[Run]]:
         """The parts to keep and those to fold into the next one.
 
-        The oldest part holds the bulk of the table and is rewritten only once the others outweigh it.
+        A part is rewritten only once the newer ones outweigh it, so the bulk of the table rarely is.
         """
         if len(parts) < self.max_parts:
             return parts, []
-        bulk, *recent = parts
-        if sum(part.folder.size() for part in recent) < bulk.folder.size():
-            return [bulk], recent
-        return [], parts
+        sizes, kept = [part.folder.size() for part in parts], len(parts) // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        return parts[:kept], parts[kept:]
 
 
 def highest_version(keys: Sequence[str], version: str, sticky: Sequence[str] = ()) -> Merge:

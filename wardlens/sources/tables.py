@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +15,8 @@ from wardlens.sources.files import Location
 from wardlens.sources.schemas import STUDY_TABLES, TableSchema, require_columns
 from wardlens.sources.stages import Stage
 
+_CSV_ENDINGS = (".csv", ".csv.gz")
+
 
 @dataclass(frozen=True)
 class SourceTables:
@@ -34,22 +37,36 @@ class SourceTables:
         return cls(*concurrently(spark, reads))
 
 
-def read_table(spark: SparkSession, folder: str, schema: TableSchema, multiline: bool = True) -> DataFrame:
-    """One input table with exactly its declared columns and types.
+def find_table(spark: SparkSession, folder: str, schema: TableSchema) -> Location:
+    """Where an input table is stored.
 
     ``folder`` holds ``<name>.parquet``, or CSV files (see :func:`find_csv`), or is the output of the job
-    that loaded them. A missing table or required column stops the job before any work is done.
+    that loaded them.
     """
-    root = Location(spark, folder)
-    parquet = root / f"{schema.name}.parquet"
-    if parquet.exists():
-        found = spark.read.parquet(parquet.path)
-    elif csv := find_csv(root, schema):
-        found = read_csv(spark, csv.path, schema, multiline)
-    elif loaded := Stage(spark, folder).latest():
-        found = loaded.read_table(schema.name)
-    else:
+    root, name = Location(spark, folder), f"{schema.name}.parquet"
+    if (parquet := root / name).exists():
+        return parquet
+    if csv := find_csv(root, schema):
+        return csv
+    loaded = Stage(spark, folder).latest()
+    if loaded is None or schema.name not in loaded.schemas:
         raise MissingInput(f"{folder} holds no table {schema.name!r}, as Parquet or as CSV.")
+    return loaded.folder / name
+
+
+def table_stamps(spark: SparkSession, folder: str, tables: Iterable[TableSchema]) -> dict[str, str]:
+    """The tables' paths and stamps. In a stage's recipe, they keep it from being resumed on changed input."""
+    found = (find_table(spark, folder, table) for table in tables)
+    return {table.path: table.stamp() for table in found}
+
+
+def read_table(spark: SparkSession, folder: str, schema: TableSchema, multiline: bool = True) -> DataFrame:
+    """One input table with exactly its declared columns and types.
+
+    A missing table or required column stops the job before any work is done.
+    """
+    path = find_table(spark, folder, schema).path
+    found = read_csv(spark, path, schema, multiline) if path.endswith(_CSV_ENDINGS) else spark.read.parquet(path)
     require_columns(found.columns, schema.required, f"Table {schema.name} in {folder}")
     return _conform(found, schema)
 
@@ -58,7 +75,7 @@ def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
     """A feature table with whichever columns it has, from Parquet or from header CSV."""
     if not Location(spark, path).exists():
         raise MissingInput(f"There is no feature file {path}.")
-    if str(path).endswith((".csv", ".csv.gz")):
+    if str(path).endswith(_CSV_ENDINGS):
         return read_csv_text(spark, path, inferSchema=True)
     return spark.read.parquet(str(path))
 
