@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.built_tables import write_tables
 from wardlens.cluster import build_session
 
 
@@ -44,7 +45,21 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request, data_root) -> str:
     """The small tables, then their copy with extra nulls and repeats where there is one."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
+    return _sample_dir(data_root, request.param)
+
+
+@pytest.fixture(scope="session")
+def built_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("built"))
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "built"])
+def any_dir(request, data_root, built_dir) -> str:
+    """Each ``data_dir``, then the tables that the tests build."""
+    return built_dir if request.param == "built" else _sample_dir(data_root, request.param)
+
+
+def _sample_dir(data_root: Path, name: str) -> str:
+    if name == "odd" and not (data_root / name).exists():
         pytest.skip("This data folder has no odd copy.")
-    return str(folder)
+    return str(data_root / name)

@@ -13,7 +13,7 @@ from wardlens.models.linear import LinearModel, Term
 from wardlens.models.logistic import Problem, fit_logistic
 from wardlens.operators.sampling import with_balanced_weights
 from wardlens.queries import training
-from wardlens.queries.preparation import standardized_registry
+from wardlens.queries.inputs import standardized_registry
 
 
 def rows_of(spark, x, y):
@@ -76,11 +76,11 @@ def test_one_class_and_unknown_penalties_are_errors(spark):
         Problem(1, "elastic")
 
 
-def test_fitted_queries_are_optimal(spark, data_dir):
-    rows, preparation = standardized_registry(spark, data_dir)
+def test_fitted_queries_are_optimal(spark, any_dir):
+    rows, preparation = standardized_registry(spark, any_dir)
     _, y, x = map(np.array, zip(*rows.collect()))
     for query, c, penalty in ((training.logistic_l2_fit, 1, "l2"), (training.logistic_l1_fit, 0.01, "l1")):
-        fit = by_key(query(spark, data_dir), "feature")
+        fit = by_key(query(spark, any_dir), "feature")
         coefficients = [fit[name].coefficient for name in preparation.features]
         assert_optimal(x, y, c, penalty, coefficients, fit["intercept"].coefficient, fit["intercept"].objective)
         assert fit["prev_dx_unknown_version_count"].coefficient == 0

@@ -76,11 +76,11 @@ def test_the_area_of_a_group_that_spans_several_buckets(spark):
     assert area == approx(0.5 + 1 / size, rel=1e-12)
 
 
-def test_the_sketched_roc_curve_stays_close_to_the_exact_one(spark, data_dir):
+def test_the_sketched_roc_curve_stays_close_to_the_exact_one(spark, any_dir):
     sql = f"""SELECT model, list(score) AS scores, list(mortality) AS labels FROM ({USABLE_SCORES_SQL})
               GROUP BY model HAVING count(DISTINCT mortality) = 2"""
-    logs = {row["model"]: (np.array(row["scores"]), np.array(row["labels"])) for row in run_sql(sql, data_dir)}
-    curves = dict(list(approx_roc_curve(spark, data_dir).orderBy("point_no").toPandas().groupby("model")))
+    logs = {row["model"]: (np.array(row["scores"]), np.array(row["labels"])) for row in run_sql(sql, any_dir)}
+    curves = dict(list(approx_roc_curve(spark, any_dir).orderBy("point_no").toPandas().groupby("model")))
     assert curves.keys() == logs.keys()
     for model, curve in curves.items():
         scores, labels = logs[model]

@@ -1,18 +1,23 @@
 """Trained models: held-out accuracy, saving, explaining and tuning."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.built_tables import IS_COPY, ROWS
 from tests.support import pairwise_auc
+from wardlens.cluster import concurrently
 from wardlens.errors import MissingInput, UnusableData
 from wardlens.models.folds import Folds, assign_folds, training_rows
 from wardlens.models.learners import FOREST
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.search import Search
+from wardlens.models.search import Search, grid
 from wardlens.plans.study import BOOSTED_SPACE, FOREST_SPACE, FULL_SEARCHES, trial_searches
 from wardlens.queries import training
-from wardlens.queries.description import registry
+from wardlens.queries.inputs import registry
 from wardlens.sources.files import Location
 from wardlens.sources.stages import Progress
 
@@ -24,6 +29,29 @@ def band(spark):
     return rows.selectExpr("id", "int(x between 0.4 and 0.6) as label", "array(x, double(hash(id))) as features")
 
 
+def test_every_model_query_learns_a_planted_signal_among_odd_rows(spark, built_dir, monkeypatch):
+    spaces = {
+        "forest": {"numTrees": [20], "maxDepth": [1, 5]},
+        "boosted": {"maxIter": [4], "maxDepth": [1, 3]},
+    }
+    searches = {name: replace(FULL_SEARCHES[name], candidates=grid(space)) for name, space in spaces.items()}
+    monkeypatch.setattr(training, "trial_searches", lambda: FULL_SEARCHES | searches)
+    copies = registry(spark, built_dir).toPandas().stay_id[IS_COPY]
+
+    def check(query):
+        scores = query(spark, built_dir).toPandas().set_index("stay_id", verify_integrity=True)
+        assert len(scores) == ROWS and scores.probability.between(0, 1).all()
+        assert scores.probability[copies].nunique() == 1
+        assert (scores.predicted == (scores.probability >= 0.5)).all()
+        test = scores[scores.split == "test"]
+        # An area of 1 would mean that the stay length, which gives the outcome away, was used.
+        assert 0.72 <= pairwise_auc(test.mortality, test.probability) < 0.99, query.__name__
+
+    fits = training.forest_fit, training.boosted_fit
+    jobs = training.logistic_model_job, training.forest_model_job, training.boosted_model_job
+    concurrently(spark, [partial(check, query) for query in fits + jobs])
+
+
 def test_saved_models_are_accurate_and_score_the_same_after_loading(spark, small_dir):
     scores = training.model_save_reload(spark, small_dir).toPandas()
     assert len(scores) == 3 * registry(spark, small_dir).count()

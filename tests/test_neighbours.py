@@ -76,8 +76,8 @@ def test_the_approximate_search_reaches_its_recall(spark):
     assert distances.sum() < 1.02 * exact.sum()
 
 
-def test_synthetic_rows_lie_between_neighbours_and_balance_the_classes(spark, data_dir):
-    rows = sorted(smote_oversample(spark, data_dir).collect())
+def test_synthetic_rows_lie_between_neighbours_and_balance_the_classes(spark, any_dir):
+    rows = sorted(smote_oversample(spark, any_dir).collect())
     assert 2 * sum(row.mortality for row in rows) == len(rows)
     minority = [row for row in rows if row.copy_no == 0 and row.mortality == 1]
     points, position = np.array([row.features for row in minority]), {row.stay_id: n for n, row in enumerate(minority)}

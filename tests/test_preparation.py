@@ -20,7 +20,7 @@ from wardlens.operators.sampling import class_counts, fold_sizes, split_sizes, s
 from wardlens.plans.study import CORRECTED
 from wardlens.plans.training_sets import TrainingSets, training_sets_job
 from wardlens.queries import preparation as queries
-from wardlens.queries.description import registry
+from wardlens.queries.inputs import registry, registry_file
 
 CLASS_SIZES = st.dictionaries(st.integers(0, 3), st.integers(1, 10**12), min_size=1)
 
@@ -137,10 +137,11 @@ def test_split_and_folds_are_unrelated_to_the_id_and_to_each_other(spark, small_
     assert np.abs(correlations - np.eye(3)).max() < 0.08
 
 
-def test_train_only_preparation_equals_pandas_on_the_train_rows(spark, data_dir):
-    cells = queries.prepare_train_only(spark, data_dir).toPandas()
+def test_train_only_preparation_equals_pandas_on_the_train_rows(spark, any_dir):
+    cells = queries.prepare_train_only(spark, any_dir).toPandas()
     z = cells.pivot(index="stay_id", columns="feature", values="z")
-    raw = registry(spark, data_dir).toPandas().set_index("stay_id").loc[z.index, z.columns].astype(float)
+    raw = registry(spark, any_dir).toPandas().set_index("stay_id").loc[z.index, z.columns].astype(float)
+    raw = raw.where(np.isfinite(raw))
     train = cells.groupby("stay_id").split.first() == "train"
     low, high = raw[train].quantile(0.01), raw[train].quantile(0.99)
     clipped = raw.clip(low.where(low < high, -INF), high.where(low < high, INF), axis=1)
@@ -150,7 +151,7 @@ def test_train_only_preparation_equals_pandas_on_the_train_rows(spark, data_dir)
 
 
 def test_the_job_balances_only_train_and_keeps_folds_free_of_leaks(spark, tiny_dir, tmp_path):
-    run = training_sets_job(spark, queries.registry_file(tiny_dir), tmp_path, CORRECTED)
+    run = training_sets_job(spark, registry_file(spark, tiny_dir), tmp_path, CORRECTED)
     sets = TrainingSets.read(run)
     assert run.facts["dropped_features"] == ["sodium_std"]
     assert len(read_report(f"{run.path}/missingness.csv")) == 15

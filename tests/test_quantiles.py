@@ -83,20 +83,20 @@ def test_a_sketch_of_many_partitions_keeps_its_rank_error(spark):
     assert row.first()[1:] == approx([size, *(share * size for share in SHARES.values())], abs=size / 1000)
 
 
-def test_sketched_item_percentiles(spark, data_dir):
+def test_sketched_item_percentiles(spark, any_dir):
     sql = f"SELECT source, itemid, list(valuenum) AS v FROM ({ALL_EVENTS_SQL}) WHERE isfinite(valuenum) GROUP BY ALL"
-    values = {(row["source"], row["itemid"]): row["v"] for row in run_sql(sql, data_dir)}
-    estimates = events.approx_measurement_quantiles(spark, data_dir).collect()
+    values = {(row["source"], row["itemid"]): row["v"] for row in run_sql(sql, any_dir)}
+    estimates = events.approx_measurement_quantiles(spark, any_dir).collect()
     assert len(estimates) == 5 * len(values)
     for row in estimates:
         assert row.n == len(values[row.source, row.itemid])
         assert_rank_error_is_small(values[row.source, row.itemid], row.percent / 100, row.estimate)
 
 
-def test_sketched_clip_bounds(spark, data_dir):
+def test_sketched_clip_bounds(spark, any_dir):
     sql = f"WITH {REGISTRY_CELLS} SELECT feature, list(value) AS v FROM cells WHERE value IS NOT NULL GROUP BY ALL"
-    values = {row["feature"]: np.array(row["v"]) for row in run_sql(sql, data_dir)}
-    bounds = by_key(preparation.approx_clip_bounds(spark, data_dir), "feature")
+    values = {row["feature"]: np.array(row["v"]) for row in run_sql(sql, any_dir)}
+    bounds = by_key(preparation.approx_clip_bounds(spark, any_dir), "feature")
     assert bounds.keys() == values.keys()
     for name, row in bounds.items():
         for share, estimate in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
@@ -104,11 +104,11 @@ def test_sketched_clip_bounds(spark, data_dir):
         assert row.n_clipped == (((values[name] < row.p01) | (values[name] > row.p99)) & (row.p01 < row.p99)).sum()
 
 
-def test_sketched_coverage(spark, data_dir):
+def test_sketched_coverage(spark, any_dir):
     sql = f"""SELECT source, itemid, count(*) AS n, count(DISTINCT subject_id) AS s, count(DISTINCT hadm_id) AS a
               FROM ({ALL_EVENTS_SQL}) GROUP BY ALL"""
-    estimates = by_key(events.approx_item_coverage(spark, data_dir), "source", "itemid")
-    for exact in run_sql(sql, data_dir):
+    estimates = by_key(events.approx_item_coverage(spark, any_dir), "source", "itemid")
+    for exact in run_sql(sql, any_dir):
         row = estimates.pop((exact["source"], exact["itemid"]))
         assert row.n_rows == exact["n"]
         assert (row.approx_subjects, row.approx_admissions) == approx((exact["s"], exact["a"]), rel=0.05, abs=2)

@@ -1,5 +1,6 @@
 """The whole study and its command line. Small search spaces keep these tests about the chaining of stages."""
 
+import math
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -18,7 +19,8 @@ from wardlens.plans.cohort import index_stays, with_mortality
 from wardlens.plans.corrections import MatrixVariants, correction_effects
 from wardlens.plans.end_to_end import STAGES, run_study
 from wardlens.plans.features import feature_matrix
-from wardlens.plans.study import CORRECTIONS, FULL_SEARCHES, Study
+from wardlens.plans.study import CORRECTED, CORRECTIONS, FULL_SEARCHES, Study
+from wardlens.queries.evaluation import confusion_counts
 from wardlens.sources.stages import Stage, read_stage
 from wardlens.sources.tables import SourceTables, read_feature_file
 
@@ -101,6 +103,17 @@ def test_exported_tables_equal_the_stored_ones(spark, study, tmp_path):
     assert_same_rows(exported("sets", "train").select(*expected.columns), expected)
 
 
+def test_only_the_published_search_is_flattered_by_synthetic_rows(spark, small_dir, study, tmp_path):
+    def best_search_score(out_dir):
+        report = read_report(f"{Stage(spark, out_dir, 'logistic').require().path}/search.csv")
+        return max(float(row["mean_score"]) for row in report)
+
+    corrected = run_study(spark, small_dir, tmp_path, CORRECTED, {"logistic": SEARCHES["logistic"]})
+    (row,) = corrected.read_table("comparison").collect()
+    assert row.n_test == math.ceil(math.ceil(3 * row.n_cohort / 10) / 2)
+    assert best_search_score(tmp_path) < 0.6 < best_search_score(study[0])
+
+
 def test_the_uncorrected_rerun_reproduces_the_study(spark, small_dir, study):
     searches = {name: SEARCHES[name] for name in ("logistic", "forest")}
     effects = correction_effects(SourceTables.read(spark, small_dir), searches, ["earlier_admissions_only"])
@@ -135,5 +148,7 @@ def test_commands_write_their_reports_or_fail_with_a_message(spark, tiny_dir, tm
         assert main([*command, "--input", tiny_dir, "--output", str(tmp_path)]) == 0
     written = {path.stem for path in Path(tmp_path).rglob("*.csv")}
     assert {"integrity", "comparison", "calibration", "best_thresholds", "attrition"} <= written
+    assert main(["query", "confusion_counts", "--input", tiny_dir, "--output", str(tmp_path)]) == 0
+    assert_same_rows(read_stage(spark, tmp_path, "confusion_counts"), confusion_counts(spark, tiny_dir))
     assert main(["train", "forest", "--output", str(tmp_path)]) == 1
     assert "Stage 'sets' has no finished output" in caplog.text

@@ -12,7 +12,7 @@ from tests.support import INF, NAN, assert_same_rows, by_key, frame
 from wardlens.models.trees import MAX_BLOCK_NODES, TreeEnsembles
 from wardlens.operators.relational import to_long
 from wardlens.queries import saved_models
-from wardlens.queries.description import registry
+from wardlens.queries.inputs import registry
 from wardlens.sources.schemas import ENSEMBLE_TREES, REGISTRY_FEATURES
 
 FEATURES = ["a", "b", "c", "d", "e", "unused"]

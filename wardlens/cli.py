@@ -23,6 +23,7 @@ from wardlens.plans.export import export_job
 from wardlens.plans.modelling import METRICS, model_job
 from wardlens.plans.study import FULL_SEARCHES, PRESETS, STAY, Study, trial_searches
 from wardlens.plans.training_sets import training_sets_job
+from wardlens.queries.catalogue import ready_made
 from wardlens.queries.saved_models import saved_linear_model
 from wardlens.sources import schemas
 from wardlens.sources.csv_files import write_report
@@ -106,6 +107,11 @@ def export(spark: SparkSession, options: Options) -> None:
     export_job(spark, options.input, options.output, options.stage)
 
 
+def query(spark: SparkSession, options: Options) -> None:
+    """Run one ready-made query on the tables in INPUT, and store its result under its name."""
+    _show(write_stage(ready_made()[options.name](spark, options.input), options.output, options.name))
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from the files that land in a folder; INPUT holds the static tables."""
 
@@ -161,6 +167,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(score, source).add_argument("--model-dir", required=True, help="such as <study output>/forest")
     add(compare, source)
     add(export, source).add_argument("stage", choices=STAGES)
+    one, queries = add(query, source), ready_made()
+    one.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    one.formatter_class = argparse.RawDescriptionHelpFormatter
+    one.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in queries.items())
     live = add(stream, source)
     live.add_argument("table", choices=STREAMS)
     live.add_argument("--landing", required=True, help="folder in which Parquet files arrive")

@@ -96,9 +96,11 @@ def parallelism(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core an even share of a scan, before per-row work that costs far more than the shuffle.
 
-    Spark sizes tasks by bytes, so on its own it would leave such work on a few row groups to a few cores.
+    Spark sizes tasks by bytes, so on its own it would leave such work on a few row groups to a few cores. A scan
+    that has more tasks than there are cores is left as it is.
     """
-    return df.repartition(max(parallelism(df.sparkSession), df.rdd.getNumPartitions()))
+    cores = parallelism(df.sparkSession)
+    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:

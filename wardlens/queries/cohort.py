@@ -8,21 +8,12 @@ from pyspark.sql import functions as F
 from wardlens.cluster import scratch_folder
 from wardlens.operators.sampling import class_balance
 from wardlens.plans import cohort
-from wardlens.plans.study import AS_PUBLISHED, CORRECTED, LABEL, Study
+from wardlens.plans.study import CORRECTED, LABEL
+from wardlens.queries.inputs import labelled_stays
 from wardlens.sources.schemas import ICUSTAYS, LABEL_DEATH, PATIENTS
 from wardlens.sources.tables import read_table
 
 
-def cohort_stays(spark: SparkSession, data_dir: str, study: Study = AS_PUBLISHED) -> DataFrame:
-    """The cohort's stays, without outcome."""
-    return cohort.index_stays(read_table(spark, data_dir, ICUSTAYS), study)
-
-
-def labelled_stays(spark: SparkSession, data_dir: str, study: Study = AS_PUBLISHED) -> DataFrame:
-    """The cohort's stays, each once, with a 0/1 outcome."""
-    return cohort.with_mortality(cohort_stays(spark, data_dir, study), read_table(spark, data_dir, LABEL_DEATH))
-
-
 def cohort_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first ICU stay, if it lasted six hours, once per label row, as the cohort job stores it."""
     return cohort.cohort_job(spark, data_dir, scratch_folder(spark, "cohort")).read_table(cohort.COHORT)

@@ -10,13 +10,8 @@ from wardlens.plans.cohort import cohort_job
 from wardlens.plans.description import TABLE_ONE, baseline_table, description_job, publish_baseline_table
 from wardlens.plans.features import FEATURES, features_job
 from wardlens.plans.study import BOX_FEATURES, HISTOGRAM_FEATURES, LABEL
-from wardlens.sources.schemas import REGISTRY_FEATURES, REGISTRY_STAYS
-from wardlens.sources.tables import read_table
-
-
-def registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature file of other hospitals."""
-    return read_table(spark, data_dir, REGISTRY_STAYS)
+from wardlens.queries.inputs import registry
+from wardlens.sources.schemas import REGISTRY_FEATURES
 
 
 def study_table_one(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from wardlens.cluster import scratch_folder
 from wardlens.functions.values import decide
 from wardlens.operators import metrics
 from wardlens.plans.evaluation import DEATH_MEASURES, decided_scores, publish_comparison, subgroup_errors
-from wardlens.queries.description import registry
+from wardlens.queries.inputs import registry
 from wardlens.sources.schemas import RISK_SCORES
 from wardlens.sources.tables import read_table
 

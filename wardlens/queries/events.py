@@ -13,7 +13,7 @@ from wardlens.operators.profile import approx_coverage, coverage
 from wardlens.operators.quantiles import approx_quantiles, exact_quantiles
 from wardlens.operators.relational import stack
 from wardlens.plans.study import ADMISSION, BODY_SIZE_ITEMS, CORRECTED, PATIENT, STAY
-from wardlens.queries.cohort import cohort_stays
+from wardlens.queries.inputs import cohort_stays
 from wardlens.sources.schemas import CHARTEVENTS, ICUSTAYS, LABEVENTS, USER_EVENTS
 from wardlens.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from wardlens.operators.preparation import Preparation
 from wardlens.plans import features
 from wardlens.plans.description import model_features, to_nine_decimals
 from wardlens.plans.study import ADMISSION, AS_PUBLISHED, CORRECTED, LABEL, STAY, Study
-from wardlens.queries.cohort import cohort_stays, labelled_stays
+from wardlens.queries.inputs import cohort_stays, labelled_stays
 from wardlens.sources.schemas import ADMISSIONS, CHARTEVENTS, DIAGNOSES, ICUSTAYS, LABEVENTS, PATIENTS
 from wardlens.sources.tables import SourceTables, read_table
 

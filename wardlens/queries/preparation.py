@@ -12,24 +12,12 @@ from wardlens.operators.oversampling import minority_class, smote
 from wardlens.operators.preparation import Preparation
 from wardlens.plans.study import LABEL, NOT_MODEL_FEATURES, STAY
 from wardlens.plans.training_sets import SETS, save_preparation, save_splits, split_and_learn, training_sets_job
-from wardlens.queries.description import registry
-from wardlens.sources.schemas import REGISTRY_FEATURES, REGISTRY_STAYS
+from wardlens.queries.inputs import registry, registry_file, standardized_registry
+from wardlens.sources.schemas import REGISTRY_FEATURES
 
 NEIGHBOUR_RECALL = 0.9
 
 
-def registry_file(data_dir: str) -> str:
-    """The path of the registry's feature file."""
-    return f"{data_dir}/{REGISTRY_STAYS.name}.parquet"
-
-
-def standardized_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preparation]:
-    """Every registry stay with its label and prepared ``features``, and the preparation learned from all."""
-    stays = registry(spark, data_dir)
-    learned = Preparation.fit(stays, REGISTRY_FEATURES)
-    return learned.vectors(stays, [STAY, LABEL]), learned
-
-
 def model_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns may enter a model, and why the others may not."""
     return preparation.column_roles(registry(spark, data_dir), LABEL, NOT_MODEL_FEATURES)
@@ -103,7 +91,7 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored train, validation and test sets, with the train set balanced."""
-    return training_sets_job(spark, registry_file(data_dir), scratch_folder(spark, "sets")).read_table(SETS)
+    return training_sets_job(spark, registry_file(spark, data_dir), scratch_folder(spark, "sets")).read_table(SETS)
 
 
 def _minority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from wardlens.operators.relational import stack
 from wardlens.plans.evaluation import six_metrics
 from wardlens.plans.modelling import SHAPLEY_VALUES
 from wardlens.plans.study import LABEL, SAVED_MODEL_INTERCEPT, STAY
-from wardlens.queries.description import registry
+from wardlens.queries.inputs import registry
 from wardlens.sources.schemas import ENSEMBLE_TREES, LINEAR_TERMS, REGISTRY_FEATURES
 from wardlens.sources.stages import write_stage
 from wardlens.sources.tables import read_table

@@ -24,8 +24,7 @@ from wardlens.plans.evaluation import cross_validate_without_leaks
 from wardlens.plans.modelling import PREDICTIONS, SHAPLEY_VALUES, fit_on_train, model_job, write_explanation
 from wardlens.plans.study import AS_PUBLISHED, CORRECTED, FULL_SEARCHES, LABEL, STAY, UNTUNED_SETTINGS, trial_searches
 from wardlens.plans.training_sets import TrainingSets, prepared_splits, training_sets_job
-from wardlens.queries.description import registry
-from wardlens.queries.preparation import registry_file, standardized_registry
+from wardlens.queries.inputs import registry, registry_file, standardized_registry
 from wardlens.sources.stages import Stage
 from wardlens.sources.tables import SourceTables
 
@@ -149,6 +148,6 @@ def _untuned_predictions(spark: SparkSession, data_dir: str, learner: Learner) -
 
 def _model_job(spark: SparkSession, data_dir: str, learner: Learner) -> tuple[DataFrame, dict]:
     out_dir = scratch_folder(spark, learner.name)
-    training_sets_job(spark, registry_file(data_dir), out_dir)
+    training_sets_job(spark, registry_file(spark, data_dir), out_dir)
     run = model_job(spark, out_dir, trial_searches()[learner.name])
     return run.read_table(PREDICTIONS), run.facts["settings"]
