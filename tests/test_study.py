@@ -123,6 +123,7 @@ def test_the_uncorrected_rerun_reproduces_the_study(spark, small_dir, study):
         before, after = effects["none", model], effects["earlier_admissions_only", model]
         assert (before.auc_roc, before.auc_roc_change) == (approx(published[model].auc_roc), 0)
         assert after.auc_roc_change == approx(after.auc_roc - before.auc_roc) and after.auc_roc_change != 0
+        assert 0 < before.auc_roc_error < 0.15
 
 
 def test_a_matrix_of_reused_blocks_equals_one_built_afresh(spark, tiny_dir):

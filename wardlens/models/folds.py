@@ -16,7 +16,7 @@ from wardlens.operators.oversampling import synthetic_rows
 from wardlens.operators.relational import stack
 from wardlens.operators.sampling import FOLDS, stratified_folds
 
-_MIN_TASK_CELLS = 15_000
+_MIN_TASK_ROWS = 3_000
 _MAX_TASK_CELLS = 16_000_000
 
 
@@ -30,9 +30,8 @@ def training_rows(df: DataFrame, label: str, keys: Sequence[str], fits_at_once:
     count, example = concurrently(df.sparkSession, [df.count, df.select("features").first])
     if not count:
         raise UnusableData("There are no training rows.")
-    cells = count * len(example.features)
-    busy_cores = min(math.ceil(cells / fits_at_once / _MIN_TASK_CELLS), parallelism(df.sparkSession))
-    partitions = max(math.ceil(cells / _MAX_TASK_CELLS), busy_cores)
+    busy_cores = min(math.ceil(count / fits_at_once / _MIN_TASK_ROWS), parallelism(df.sparkSession))
+    partitions = max(math.ceil(count * len(example.features) / _MAX_TASK_CELLS), busy_cores)
     rows = df.select(F.col(label).cast("int").alias("label"), "features", *keys)
     return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 

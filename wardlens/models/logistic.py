@@ -11,14 +11,16 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.cluster import parallelism
 from wardlens.errors import UnusableData
 from wardlens.functions.values import recode
 from wardlens.functions.vectors import from_matrix, to_matrix
@@ -31,8 +33,11 @@ MAX_SCANS = 2000
 TOLERANCE = 1e-9
 
 _SUMS = "model bigint, sums array<double>"
-# The sums of so many tasks may be fetched as they are, and of so many be added in a single step.
-_MAX_DIRECT_PARTITIONS, _MAX_MERGED_PARTITIONS = 8, 256
+_STATES = "model bigint, point array<double>, trial array<double>, objective double, step double, finished boolean"
+# The sums of so few tasks and features are fetched as they are; beyond that, tasks add them and take the steps.
+_MAX_DIRECT_PARTITIONS, _MAX_DIRECT_FEATURES = 8, 64
+# The sums of more tasks than this are added in two stages.
+_MAX_MERGED_PARTITIONS = 256
 _SMALLEST_STEP = 1e-9
 
 
@@ -81,16 +86,39 @@ def fit_logistic(
     """
     weighted, width = _with_weights(rows, subsets or [F.lit(True)])
     partitions = weighted.rdd.getNumPartitions()
-    searches = [_NewtonSearch(problem, width, tolerance) for problem in problems]
+    states = dict.fromkeys(range(len(problems)), _State(point=[0.0] * (width + 1), trial=[0.0] * (width + 1)))
     for _ in range(MAX_SCANS):
-        unfinished = [search for search in searches if not search.finished]
+        unfinished = {model: state for model, state in states.items() if not state.finished}
         if not unfinished:
             break
-        for search, sums in zip(unfinished, _scan(weighted, unfinished, partitions)):
-            search.advance(sums)
+        sums = _scan(weighted, problems, unfinished, partitions)
+        advance = partial(_advance, problems=problems, states=unfinished, tolerance=tolerance)
+        if partitions <= _MAX_DIRECT_PARTITIONS and width <= _MAX_DIRECT_FEATURES:
+            advanced = pa.Table.from_batches(advance(sums.toArrow().to_batches()))
+        else:
+            by_model = sums.repartition(min(len(unfinished), parallelism(rows.sparkSession)), "model")
+            advanced = by_model.mapInArrow(advance, _STATES).toArrow()
+        states |= {row.pop("model"): _State(**row) for row in advanced.to_pylist()}
     else:
         log.warning("Logistic regression has not converged after %d scans.", MAX_SCANS)
-    return [search.solution() for search in searches]
+    return [state.solution() for state in states.values()]
+
+
+@dataclass(frozen=True)
+class _State:
+    """One problem's best ``point`` so far and the ``trial`` that the next scan evaluates, intercepts last."""
+
+    point: Sequence[float]
+    trial: Sequence[float]
+    objective: float = math.inf
+    step: float = 1.0
+    finished: bool = False
+
+    def solution(self) -> Solution:
+        if not math.isfinite(self.objective):
+            raise UnusableData("The log loss is not finite; prepare the features before fitting.")
+        *coefficients, intercept = (value + 0.0 for value in self.point)
+        return Solution(tuple(coefficients), intercept, self.objective)
 
 
 def _with_weights(rows: DataFrame, subsets: Sequence[Column]) -> tuple[DataFrame, int]:
@@ -106,26 +134,23 @@ def _with_weights(rows: DataFrame, subsets: Sequence[Column]) -> tuple[DataFrame
     return rows.select("label", "features", F.array(*weights).alias("weights")), classes[0].width
 
 
-def _scan(weighted: DataFrame, searches: Sequence[_NewtonSearch], partitions: int) -> np.ndarray:
-    """One row of :func:`_loss_sums` per search, at its trial point and over all rows."""
-    trials = [(search.problem.subset, search.trial) for search in searches]
+def _scan(weighted: DataFrame, problems: Sequence[Problem], states: Mapping[int, _State], partitions: int) -> DataFrame:
+    """Per model, a few rows that add up to the :func:`_loss_sums` of all rows at its trial point."""
+    trials = {model: (problems[model].subset, np.array(state.trial)) for model, state in states.items()}
 
     def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = np.column_stack([to_matrix(batch["features"]), np.ones(len(batch))])
         y, weights = batch["label"].to_numpy(), to_matrix(batch["weights"])
         members = [(x[weight > 0], y[weight > 0], weight[weight > 0]) for weight in weights.T]
-        sums = np.stack([_loss_sums(*members[subset], point) for subset, point in trials])
-        return pa.record_batch({"model": np.arange(len(trials)), "sums": from_matrix(sums)})
+        sums = np.stack([_loss_sums(*members[subset], point) for subset, point in trials.values()])
+        return pa.record_batch({"model": list(trials), "sums": from_matrix(sums)})
 
-    partial = weighted.mapInArrow(lambda batches: _add_up(map(of_batch, batches)), _SUMS)
-    if partitions > _MAX_MERGED_PARTITIONS:
-        lanes = math.isqrt(partitions)
-        dealt = partial.withColumn("lane", F.spark_partition_id() % lanes).repartition(lanes, "lane", "model")
-        partial = dealt.mapInArrow(_add_up, _SUMS)
-    if partitions > _MAX_DIRECT_PARTITIONS:
-        partial = partial.repartition(len(trials), "model").mapInArrow(_add_up, _SUMS)
-    (total,) = _add_up(partial.toArrow().to_batches())
-    return to_matrix(total["sums"])
+    of_tasks = weighted.mapInArrow(lambda batches: _add_up(map(of_batch, batches)), _SUMS)
+    if partitions <= _MAX_MERGED_PARTITIONS:
+        return of_tasks
+    lanes = math.isqrt(partitions)
+    dealt = of_tasks.withColumn("lane", F.spark_partition_id() % lanes).repartition(lanes, "lane", "model")
+    return dealt.mapInArrow(_add_up, _SUMS)
 
 
 def _loss_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -147,48 +172,46 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"model": models, "sums": from_matrix(np.stack([totals[model] for model in models]))})
 
 
-class _NewtonSearch:
-    """One problem's progress: the best ``point`` so far and the ``trial`` that the next scan evaluates."""
-
-    def __init__(self, problem: Problem, width: int, tolerance: float):
-        self.problem, self.tolerance = problem, tolerance
-        self.penalized = np.append(np.ones(width), 0.0)
-        self.point = self.trial = np.zeros(width + 1)
-        self.objective, self.step, self.finished = np.inf, 1.0, False
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take the trial and plan the next if it improved the objective, else try half the step."""
-        size = len(self.point)
-        (loss,), gradient, hessian = np.split(self.problem.c * sums, [1, 1 + size])
-        objective = loss + self._penalty(self.trial)
-        if not objective < self.objective:
-            self.trial, self.step = (self.point + self.trial) / 2, self.step / 2
-            self.finished = self.step < _SMALLEST_STEP
-            return
-        self.point, self.objective, self.step = self.trial, objective, 1.0
-
-        # A trace of damping keeps constant and duplicated features from making the system singular.
-        hessian = hessian.reshape(size, size)
-        hessian = hessian + 1e-10 * hessian.diagonal().mean() * np.eye(size)
-        pull = hessian @ self.point - gradient
-        if self.problem.penalty == "l2":
-            self.trial = np.linalg.solve(hessian + np.diag(self.penalized), pull)
-        else:
-            self.trial = _lasso(hessian, pull, self.penalized, self.point)
-        move = self.trial - self.point
-        expected = loss + gradient @ move + move @ hessian @ move / 2 + self._penalty(self.trial)
-        if objective - expected <= self.tolerance * objective:
-            self.point, self.objective, self.finished = self.trial, expected, True
-
-    def solution(self) -> Solution:
-        """The best point as plain numbers."""
-        if not np.isfinite(self.objective):
-            raise UnusableData("The log loss is not finite; prepare the features before fitting.")
-        *coefficients, intercept = (self.point + 0.0).tolist()
-        return Solution(tuple(coefficients), intercept, float(self.objective))
-
-    def _penalty(self, point: np.ndarray) -> float:
-        return self.penalized @ (np.abs(point) if self.problem.penalty == "l1" else point * point / 2)
+def _advance(
+    batches: Iterable[pa.RecordBatch], problems: Sequence[Problem], states: Mapping[int, _State], tolerance: float
+) -> Iterator[pa.RecordBatch]:
+    """The next states of the models whose sums these are."""
+    for totals in _add_up(batches):
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"model": model, **vars(_newton_step(problems[model], states[model], sums, tolerance))}
+                for model, sums in zip(totals["model"].to_pylist(), to_matrix(totals["sums"]))
+            ]
+        )
+
+
+def _newton_step(problem: Problem, state: _State, sums: np.ndarray, tolerance: float) -> _State:
+    """Take the trial and plan the next if it improved the objective, else try half the step."""
+    point, size = np.array(state.trial), len(state.trial)
+    penalized = np.append(np.ones(size - 1), 0.0)
+
+    def penalty(x: np.ndarray) -> float:
+        return penalized @ (np.abs(x) if problem.penalty == "l1" else x * x / 2)
+
+    (loss,), gradient, hessian = np.split(problem.c * sums, [1, 1 + size])
+    objective = loss + penalty(point)
+    if not objective < state.objective:
+        step = state.step / 2
+        return replace(state, trial=(point + state.point) / 2, step=step, finished=step < _SMALLEST_STEP)
+
+    # A trace of damping keeps constant and duplicated features from making the system singular.
+    hessian = hessian.reshape(size, size)
+    hessian = hessian + 1e-10 * hessian.diagonal().mean() * np.eye(size)
+    pull = hessian @ point - gradient
+    if problem.penalty == "l2":
+        trial = np.linalg.solve(hessian + np.diag(penalized), pull)
+    else:
+        trial = _lasso(hessian, pull, penalized, point)
+    move = trial - point
+    expected = loss + gradient @ move + move @ hessian @ move / 2 + penalty(trial)
+    if objective - expected <= tolerance * objective:
+        return _State(trial, trial, expected, finished=True)
+    return _State(point, trial, objective)
 
 
 def _lasso(hessian: np.ndarray, pull: np.ndarray, penalized: np.ndarray, start: np.ndarray) -> np.ndarray:
