@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.cluster import MAX_CONCURRENT_JOBS, concurrently, materialize, parallelism
+from wardlens.cluster import MAX_CONCURRENT_JOBS, concurrently, materialize
 from wardlens.errors import UnusableData
 from wardlens.operators.oversampling import synthetic_rows
 from wardlens.operators.relational import stack
 from wardlens.operators.sampling import FOLDS, stratified_folds
 
-_MIN_TASK_ROWS = 3_000
+# Starting a task and merging its result costs about as much as learning from this many rows.
+_TASK_COST_ROWS = 500
 _MAX_TASK_CELLS = 16_000_000
 
 
@@ -24,14 +25,14 @@ def training_rows(df: DataFrame, label: str, keys: Sequence[str], fits_at_once:
     """Store ``label``, ``features`` and the ``keys`` of a row in a layout that depends on the keys alone.
 
     Learners draw their samples by partition and position, so this makes a fit repeatable whatever the
-    input files look like and whichever executors are lost. Small inputs get few partitions, because each
-    of a learner's many scans pays for every task, and fewer still if several fits share the cores.
+    input files and the cluster look like. Each of a learner's many scans pays for every task, so the tasks
+    grow only with the square root of the rows until they are full, and are fewer if several fits share the cores.
     """
     count, example = concurrently(df.sparkSession, [df.count, df.select("features").first])
     if not count:
         raise UnusableData("There are no training rows.")
-    busy_cores = min(math.ceil(count / fits_at_once / _MIN_TASK_ROWS), parallelism(df.sparkSession))
-    partitions = max(math.ceil(count * len(example.features) / _MAX_TASK_CELLS), busy_cores)
+    worthwhile = math.isqrt(count // (fits_at_once * _TASK_COST_ROWS))
+    partitions = max(math.ceil(count * len(example.features) / _MAX_TASK_CELLS), worthwhile, 1)
     rows = df.select(F.col(label).cast("int").alias("label"), "features", *keys)
     return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 

@@ -100,7 +100,7 @@ def around(shares: Iterable[float]) -> WantedRanks:
 def with_bands(df: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
     """``groups``, ``value`` and its ``band``: the value cut to its leading bits, a bin that suits any scale."""
     number = clip(F.col("value").cast("double"), -_BAND_LIMIT, _BAND_LIMIT)
-    # Veltkamp's splitting rounds the low bits away.
+    # Veltkamp's splitting removes the low bits.
     magnified = number * float(2 ** (53 - _BAND_BITS) + 1)
     return df.select(*groups, value.alias("value")).withColumn("band", magnified - (magnified - number))
 
