@@ -11,15 +11,18 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.errors import StudyError
+from wardlens.sources.files import Location
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 50_000
+MAX_BROADCAST_ROWS = 250_000
 MAX_CONCURRENT_JOBS = 10
 
 STARTUP_SETTINGS = {
@@ -35,6 +38,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_OWN_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+
 
 def build_session(app_name: str = "wardlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. What ``spark-submit`` or ``settings`` say goes before the :data:`SQL_DEFAULTS`."""
@@ -57,8 +62,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new, unused path in a folder that this process makes in the shared one and removes when it ends."""
+    own = Location(spark, shared_folder(spark)) / _OWN_SCRATCH
+    own.create_temporary()
+    return f"{own.path}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -69,6 +76,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table. Unlike a checkpoint, it is compressed and Spark knows its size."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store the narrow side of a join. Up to ``max_rows`` rows are broadcast; more are shuffled as usual."""
+    stored = store(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def pin(df: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Compute a summary table once.
 

@@ -35,14 +35,14 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.withColumnsRenamed(theirs), same_group).drop(*theirs.values())
 
 
-def join_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which adaptive execution can split a key that holds a large share of the rows.
+def join_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which adaptive execution can split a key that holds a large share of the rows.
 
     Spark splits only between two fresh shuffles whose layout no later step relies on, so an aggregate by
     the same key before or after the join would prevent it. Joining on the keys' hash as well rules that out.
     """
     left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
-    return left.join(right, ["_hash", *keys]).drop("_hash")
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def to_long(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -56,6 +56,12 @@ class Location:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
+    def create_temporary(self) -> None:
+        """Make this folder, to be removed when the process ends. A folder that is already there is left alone."""
+        if not self.exists():
+            self._fs.mkdirs(self._hadoop_path)
+            self._fs.deleteOnExit(self._hadoop_path)
+
     def draft(self) -> Location:
         """A new, hidden path beside this one, for building its next content."""
         return Location(self.spark, self._hadoop_path.getParent().toString() or ".") / f".draft-{uuid.uuid4().hex}"
