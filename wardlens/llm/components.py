@@ -6,9 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.cluster import MAX_BROADCAST_ROWS, store
+from wardlens.cluster import MAX_BROADCAST_ROWS, parallelism, store
 from wardlens.operators.relational import join_hot_keys
 
+_TASK_LINKS = 1_000_000
+
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ends of one task's links, ascending, and the smallest end that each is connected to.
@@ -36,7 +38,9 @@ def connected_components(links: DataFrame, broadcast_rows: int = MAX_BROADCAST_R
     links = store(_downward(links, "node", "root").distinct())
     count = unsettled = links.count()
     while unsettled:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        # The links are far fewer than the documents that the shuffle partitions were sized for.
+        tasks = max(parallelism(links.sparkSession), count // _TASK_LINKS)
+        parents = links.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks)
         parents = F.broadcast(parents) if count <= broadcast_rows else parents
         beyond = parents.selectExpr("node as root", "parent as beyond")
         to_parent = F.col("root") == F.col("parent")
@@ -46,7 +50,7 @@ def connected_components(links: DataFrame, broadcast_rows: int = MAX_BROADCAST_R
             (~to_parent | F.col("beyond").isNotNull()).alias("moved"),
         )
         merged = _downward(moved, "one", "other", "moved").groupBy("node", "root")
-        links = store(merged.agg(F.max("moved").alias("moved")))
+        links = store(merged.agg(F.max("moved").alias("moved")).coalesce(tasks))
         count, unsettled = links.agg(F.count("*"), F.count_if("moved")).first()
     return links.select("node", "root")
 
