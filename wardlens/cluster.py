@@ -61,11 +61,16 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused path in a folder that this process makes in the shared one and removes when it ends."""
+def process_folder(spark: SparkSession) -> Location:
+    """A folder that this process makes in the shared one, and removes when it ends."""
     own = Location(spark, shared_folder(spark)) / _OWN_SCRATCH
     own.create_temporary()
-    return f"{own.path}/{name}-{uuid.uuid4().hex}"
+    return own
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused path inside the :func:`process_folder`."""
+    return f"{process_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

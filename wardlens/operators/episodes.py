@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import time_order
-from wardlens.operators.relational import join_hot_keys, stack
+from wardlens.operators.relational import Join, join_hot_keys, stack
 
 
 def first_episode(episodes: DataFrame, entity: str, start: str, tie: str, fill_nulls: bool = False) -> DataFrame:
@@ -54,9 +54,14 @@ def attrition(steps: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("excluded", F.coalesce(F.col("n") - remaining, F.lit(0)))
 
 
-def episodes_before(index: DataFrame, episodes: DataFrame, entity: str, index_time: str, start: str) -> DataFrame:
-    """Each index row with every episode of its entity that began strictly before ``index_time``."""
-    return join_hot_keys(index, episodes, [entity]).where(F.col(start) < F.col(index_time))
+def episodes_before(
+    index: DataFrame, episodes: DataFrame, entity: str, index_time: str, start: str, join: Join = join_hot_keys
+) -> DataFrame:
+    """Each index row with every episode of its entity that began strictly before ``index_time``.
+
+    Where an entity can have many index rows, pass ``join_many_to_many`` as the ``join``.
+    """
+    return join(index, episodes, [entity]).where(F.col(start) < F.col(index_time))
 
 
 def category_counts(rows: DataFrame, key: str, category: Column, columns: Mapping[str, str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.times import time_order, window_end
 from wardlens.functions.values import finite, quoted
+from wardlens.operators.relational import Join
 
 BASIC_STATISTICS = ("mean", "min", "max", "std", "count")
 TREND_STATISTICS = ("first", "last", "delta")
@@ -19,13 +20,20 @@ _WINDOWS_PER_PERIOD = 4
 
 
 def events_in_window(
-    events: DataFrame, anchors: DataFrame, keys: Sequence[str], time: str, anchor: str, hours: float
+    events: DataFrame,
+    anchors: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    anchor: str,
+    hours: float,
+    join: Join = lambda left, right, keys: left.join(right, keys),
 ) -> DataFrame:
     """Each event with every anchor row of its keys that lies at most ``hours`` before it, ends included.
 
     The calendar period is part of the join key. A key with many anchors and many events then only meets
     those close in time. It also keeps a following per-key aggregate from inheriting the join's
-    partitioning, which leaves adaptive execution free to split a hot key's partition.
+    partitioning, which leaves adaptive execution free to split a hot key's partition. Where many windows
+    of a key can overlap, pass ``join_many_to_many`` as the ``join``.
     """
     period_seconds = max(1, math.ceil(hours * 3600 * _WINDOWS_PER_PERIOD))
 
@@ -35,7 +43,7 @@ def events_in_window(
     opens, closes = F.col(anchor), F.col("_closes")
     windows = anchors.withColumn("_closes", window_end(anchor, hours))
     windows = windows.withColumn("_period", F.explode(F.array_distinct(F.array(period(opens), period(closes)))))
-    joined = events.withColumn("_period", period(F.col(time))).join(windows, [*keys, "_period"])
+    joined = join(events.withColumn("_period", period(F.col(time))), windows, [*keys, "_period"])
     return joined.where(F.col(time).between(opens, closes)).drop("_period", "_closes")
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cluster import local_table
-from wardlens.functions.values import finite, quoted
+from wardlens.cluster import local_table, parallelism
+from wardlens.functions.values import draw, finite, quoted
 from wardlens.functions.vectors import name_at, vector_of
 
+TASK_PAIRS = 2_000_000
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -45,6 +49,37 @@ def join_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], task_pairs: int = TASK_PAIRS
+) -> DataFrame:
+    """An inner join that salts each key into parts of about ``task_pairs`` result rows.
+
+    Adaptive execution judges skew by input bytes, and so misses a small key that multiplies into a huge result.
+    The larger side of such a key is dealt out, and the smaller one is repeated for each part.
+    """
+    keys, spark = list(keys), left.sparkSession
+    # A stated number keeps Spark from merging partitions that look small.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+    lefts, rights = (side.groupBy(keys).agg(F.count("*").alias(name)) for side, name in ((left, "_l"), (right, "_r")))
+    parts = F.ceil(F.col("_l") / task_pairs * F.col("_r")).alias("_parts")
+    hot = lefts.join(rights, keys).select(*keys, parts, F.expr("_l >= _r as _deals_left")).where("_parts > 1")
+
+    def salted(side: DataFrame, is_left: bool) -> DataFrame:
+        count = F.coalesce("_parts", F.lit(1))
+        dealt, repeated = F.array(F.pmod(draw(side.columns, "salt"), count)), F.sequence(F.lit(0), count - 1)
+        salts = F.when(F.col("_deals_left") == is_left, dealt).otherwise(repeated)
+        rows = side.join(hot, keys, "left").select(*side.columns, F.explode(salts).alias("_salt"))
+        return rows.repartition(partitions, *keys, "_salt")
+
+    return salted(left, True).join(salted(right, False), [*keys, "_salt"]).drop("_salt")
+
+
+def content_stamp(df: DataFrame) -> str:
+    """The number of rows and a checksum of all their values, whatever their order."""
+    rows, checksum = df.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{rows} rows with checksum {checksum}"
+
+
 def to_long(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``keep``, the feature's ``position`` and name, and its finite ``value`` or null.
 

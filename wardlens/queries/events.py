@@ -11,7 +11,7 @@ from wardlens.operators.concepts import map_concepts
 from wardlens.operators.events import collapse_repeats, events_in_window, first_event, summarize_events
 from wardlens.operators.profile import approx_coverage, coverage
 from wardlens.operators.quantiles import approx_quantiles, exact_quantiles
-from wardlens.operators.relational import stack
+from wardlens.operators.relational import join_many_to_many, stack
 from wardlens.plans.study import ADMISSION, BODY_SIZE_ITEMS, CORRECTED, PATIENT, STAY
 from wardlens.queries.inputs import cohort_stays
 from wardlens.sources.schemas import CHARTEVENTS, ICUSTAYS, LABEVENTS, USER_EVENTS
@@ -26,7 +26,8 @@ _PERCENTILES = {f"p{percent:02d}": percent / 100 for percent in PERCENTS}
 def lab_events_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each laboratory result with every ICU stay of its admission whose first six hours contain it."""
     stays = read_table(spark, data_dir, ICUSTAYS).select(ADMISSION, STAY, "intime")
-    early = events_in_window(read_table(spark, data_dir, LABEVENTS), stays, [ADMISSION], "charttime", "intime", hours=6)
+    labs = read_table(spark, data_dir, LABEVENTS).select(ADMISSION, "row_seq", "itemid", "charttime", "valuenum")
+    early = events_in_window(labs, stays, [ADMISSION], "charttime", "intime", hours=6, join=join_many_to_many)
     hours_in = hours_between("intime", "charttime").alias("hours_in")
     return early.select(STAY, "row_seq", "itemid", "charttime", finite("valuenum").alias("valuenum"), hours_in)
 
