@@ -1,5 +1,6 @@
 """The neighbour search against brute force, and oversampling on top of it."""
 
+import logging
 from collections import Counter
 
 import numpy as np
@@ -9,10 +10,15 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.support import assert_same_rows, frame
-from wardlens.operators.neighbour_blocks import nearest_in_block
+from wardlens.operators.neighbour_blocks import nearest_both_ways, nearest_in_block
 from wardlens.operators.neighbours import nearest_neighbours
 from wardlens.operators.oversampling import smote
-from wardlens.queries.preparation import smote_oversample
+from wardlens.queries.preparation import (
+    approx_minority_neighbours,
+    minority_neighbours,
+    prepare_training_sets,
+    smote_oversample,
+)
 
 
 def brute_force(points, k=5):
@@ -48,14 +54,21 @@ def awkward_points():
 @given(arrays(float, st.tuples(st.integers(1, 300), st.just(3)), elements=st.floats(-1e6, 1e6)))
 def test_one_block_equals_brute_force(points):
     ids = np.arange(len(points))
-    own, other, _ = nearest_in_block(ids, points, np.full(len(ids), np.inf), ids, points, 5)
-    assert list(zip(own, other)) == [(row["id"], row["neighbour_id"]) for row in brute_force(points)]
+    expected = [(row["id"], row["neighbour_id"]) for row in brute_force(points)]
+    for own, other, _ in (nearest_in_block(ids, points, ids, points, 5), nearest_both_ways(ids, points, None, 5)):
+        assert list(zip(own, other)) == expected
 
 
-@pytest.mark.parametrize("cell_rows", [None, 150, 25])
-def test_the_exact_search_is_exact_for_any_cells(spark, cell_rows):
+def test_a_block_of_several_slices_equals_brute_force():
+    points = np.random.default_rng(3).integers(0, 12, (2500, 3)).astype(float)
+    _, other, _ = nearest_both_ways(np.arange(2500), points, None, 5)
+    assert other.tolist() == [row["neighbour_id"] for row in brute_force(points)]
+
+
+@pytest.mark.parametrize("block_rows", [50_000, 150, 60])
+def test_the_exact_search_is_exact_for_any_blocks(spark, block_rows):
     points = awkward_points()
-    found = nearest_neighbours(table_of(spark, points), "id", "features", cell_rows=cell_rows)
+    found = nearest_neighbours(table_of(spark, points), "id", "features", block_rows=block_rows)
     assert_same_rows(found, brute_force(points))
 
 
@@ -67,7 +80,7 @@ def test_with_few_rows_all_others_are_neighbours(spark, size):
 
 def test_the_approximate_search_reaches_its_recall(spark):
     points = np.random.default_rng(2).normal(size=(3000, 20))
-    found = nearest_neighbours(table_of(spark, points), "id", "features", recall=0.9, cell_rows=100)
+    found = nearest_neighbours(table_of(spark, points), "id", "features", recall=0.9)
     found = found.orderBy("id", "place").toPandas()
     exact = np.array([row["distance"] for row in brute_force(points)]).reshape(-1, 5)
     distances = found.distance.to_numpy().reshape(-1, 5)
@@ -76,6 +89,25 @@ def test_the_approximate_search_reaches_its_recall(spark):
     assert distances.sum() < 1.02 * exact.sum()
 
 
+def test_the_approximate_query_skips_cells_and_keeps_its_bounds(spark, data_root, caplog):
+    folder = str(data_root / "sf0.1")
+    with caplog.at_level(logging.INFO, "wardlens.operators.neighbours"):
+        found = approx_minority_neighbours(spark, folder).toPandas()
+    probes, cells, _ = caplog.records[-1].args
+    assert 1 < probes < cells / 2
+    exact = minority_neighbours(spark, folder).toPandas()
+    assert set(found.groupby("stay_id").neighbour_id.nunique()) == {5} and len(found) == len(exact)
+    assert (found.distance <= found.stay_id.map(exact.groupby("stay_id").distance.max()) + 1e-9).mean() >= 0.8
+    assert found.distance.sum() <= 1.05 * exact.distance.sum()
+
+
+def test_only_the_stored_train_set_is_balanced(spark, tiny_dir):
+    rows = prepare_training_sets(spark, tiny_dir).toPandas()
+    assert set(rows[rows.copy_no > 0].split) == {"train"}
+    shares = rows.groupby("split").mortality.mean()
+    assert shares["train"] == 0.5 and max(shares["test"], shares["validation"]) < 0.3
+
+
 def test_synthetic_rows_lie_between_neighbours_and_balance_the_classes(spark, any_dir):
     rows = sorted(smote_oversample(spark, any_dir).collect())
     assert 2 * sum(row.mortality for row in rows) == len(rows)
