@@ -3,7 +3,7 @@
 MLlib fits one model at a time and scans the rows once per iteration, so a grid of twelve settings on five
 folds costs thousands of scans. Here one scan sums the loss, gradient and curvature of every model, each
 model takes a Newton step, and about ten scans finish the whole grid. What leaves a task is quadratic in
-the number of features and independent of the number of rows, which suits up to some hundred features.
+the number of features and independent of the number of rows, so wide models take turns.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 PENALTIES = ("l1", "l2")
 MAX_SCANS = 2000
 TOLERANCE = 1e-9
+MAX_TASK_BYTES = 32 << 20
 
 _SUMS = "model bigint, sums array<double>"
 _STATES = "model bigint, point array<double>, trial array<double>, objective double, step double, finished boolean"
@@ -82,13 +84,15 @@ def fit_logistic(
     """Solve all problems on stored rows with a 0/1 ``label`` and a ``features`` array.
 
     ``subsets`` are conditions on the rows, such as the training part of each fold; by default there is one
-    with every row. Classes are weighted to count equally within each subset.
+    with every row. Classes are weighted to count equally within each subset. A scan serves as many problems as
+    have room for their sums in :data:`MAX_TASK_BYTES`, and at least one.
     """
     weighted, width = _with_weights(rows, subsets or [F.lit(True)])
     partitions = weighted.rdd.getNumPartitions()
     states = dict.fromkeys(range(len(problems)), _State(point=[0.0] * (width + 1), trial=[0.0] * (width + 1)))
-    for _ in range(MAX_SCANS):
-        unfinished = {model: state for model, state in states.items() if not state.finished}
+    per_scan = max(MAX_TASK_BYTES // (8 * math.comb(width + 3, 2)), 1)
+    for _ in range(MAX_SCANS * math.ceil(len(problems) / per_scan)):
+        unfinished = dict(islice(((model, state) for model, state in states.items() if not state.finished), per_scan))
         if not unfinished:
             break
         sums = _scan(weighted, problems, unfinished, partitions)
@@ -116,7 +120,7 @@ class _State:
 
     def solution(self) -> Solution:
         if not math.isfinite(self.objective):
-            raise UnusableData("The log loss is not finite; prepare the features before fitting.")
+            raise UnusableData("The log loss is not finite or has no Newton step; prepare the features before fitting.")
         *coefficients, intercept = (value + 0.0 for value in self.point)
         return Solution(tuple(coefficients), intercept, self.objective)
 
@@ -154,12 +158,17 @@ def _scan(weighted: DataFrame, problems: Sequence[Problem], states: Mapping[int,
 
 
 def _loss_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The weighted log loss at ``point``, its gradient and its Hessian, end to end."""
+    """The weighted log loss at ``point``, its gradient and the upper triangle of its Hessian, end to end."""
     log_odds = x @ point
     softplus = np.logaddexp(0, log_odds)
     scaled = x * np.sqrt(weight * np.exp(log_odds - 2 * softplus))[:, None]
     gradient = (weight * (np.exp(log_odds - softplus) - y)) @ x
-    return np.concatenate([[weight @ (softplus - y * log_odds)], gradient, (scaled.T @ scaled).ravel()])
+    triangle = (scaled.T @ scaled)[_upper_triangle(len(point))]
+    return np.concatenate([[weight @ (softplus - y * log_odds)], gradient, triangle])
+
+
+def _upper_triangle(size: int) -> np.ndarray:
+    return np.tri(size, dtype=bool).T
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,20 +202,25 @@ def _newton_step(problem: Problem, state: _State, sums: np.ndarray, tolerance: f
     def penalty(x: np.ndarray) -> float:
         return penalized @ (np.abs(x) if problem.penalty == "l1" else x * x / 2)
 
-    (loss,), gradient, hessian = np.split(problem.c * sums, [1, 1 + size])
+    (loss,), gradient, triangle = np.split(problem.c * sums, [1, 1 + size])
     objective = loss + penalty(point)
     if not objective < state.objective:
         step = state.step / 2
         return replace(state, trial=(point + state.point) / 2, step=step, finished=step < _SMALLEST_STEP)
 
+    hessian = np.zeros((size, size))
+    hessian[_upper_triangle(size)] = hessian.T[_upper_triangle(size)] = triangle
     # A trace of damping keeps constant and duplicated features from making the system singular.
-    hessian = hessian.reshape(size, size)
-    hessian = hessian + 1e-10 * hessian.diagonal().mean() * np.eye(size)
+    hessian += 1e-10 * hessian.diagonal().mean() * np.eye(size)
     pull = hessian @ point - gradient
-    if problem.penalty == "l2":
-        trial = np.linalg.solve(hessian + np.diag(penalized), pull)
-    else:
-        trial = _lasso(hessian, pull, penalized, point)
+    try:
+        if problem.penalty == "l2":
+            trial = np.linalg.solve(hessian + np.diag(penalized), pull)
+        else:
+            trial = _lasso(hessian, pull, penalized, point)
+    except np.linalg.LinAlgError:
+        # This may run in a task, so the failure travels as a state that has no solution.
+        return _State(point, point, math.nan, finished=True)
     move = trial - point
     expected = loss + gradient @ move + move @ hessian @ move / 2 + penalty(trial)
     if objective - expected <= tolerance * objective:
