@@ -1,18 +1,21 @@
 """What has to hold on a cluster: hot keys are split, scans are narrow, and scratch space is shared."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, physical_plan
-from wardlens.cluster import pin, shared_folder
+from wardlens.cluster import broadcast_if_small, pin, scratch_folder, shared_folder
 from wardlens.errors import StudyError
 from wardlens.operators.comparison import table_one
 from wardlens.operators.episodes import attach_outcome, episodes_before, first_episode
 from wardlens.operators.events import events_in_window, summarize_events
 from wardlens.operators.preparation import Preparation
+from wardlens.operators.relational import join_many_to_many
 from wardlens.queries import features
+from wardlens.sources.files import Location
 
 ROWS, KEYS = 30_000, 1000
 # Sizes at which some thousand rows behave like a table that is too large to broadcast.
@@ -63,6 +66,15 @@ def test_repeated_outcomes_of_a_hot_key_are_split(hot):
     assert len(collect_split(attach_outcome(firsts_of(hot), hot, ["key"], "time", "label", repeats=True))) == ROWS
 
 
+def test_a_small_key_with_a_huge_result_is_salted(spark):
+    left = spark.range(420).selectExpr("id as a", "if(id < 400, 0, id % 10) as key")
+    right = spark.range(320).selectExpr("id as b", "if(id < 100, 0, if(id < 300, 1, id % 10)) as key")
+    joined = join_many_to_many(left, right, ["key"], task_pairs=300).withColumn("task", F.spark_partition_id())
+    rows = joined.toPandas()
+    assert sorted(zip(rows.key, rows.a, rows.b)) == sorted(left.join(right, "key").collect())
+    assert rows.task.value_counts(normalize=True).max() < 0.3
+
+
 def test_the_feature_matrix_scans_each_event_table_once_and_stays_in_the_jvm(spark, tiny_dir):
     plan = physical_plan(features.feature_matrix(spark, tiny_dir))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "valuenum" in line]
@@ -90,6 +102,18 @@ def test_a_summary_over_the_limit_stays_distributed_and_whole(spark):
     assert "LocalTableScan" not in physical_plan(large) and large.count() == 11
 
 
+def test_only_a_side_within_the_limit_is_broadcast(hot, spark):
+    for rows, expected in ((10, True), (11, False)):
+        assert ("Broadcast" in physical_plan(hot.join(broadcast_if_small(spark.range(rows), 10), "id"))) == expected
+
+
+def test_scratch_space_is_removed_at_the_end_but_a_folder_that_was_there_is_not(spark, tmp_path):
+    own, given = Location(spark, Path(scratch_folder(spark, "any")).parent), Location(spark, tmp_path)
+    given.create_temporary()
+    assert not given._fs.cancelDeleteOnExit(given._hadoop_path)
+    assert own._fs.cancelDeleteOnExit(own._hadoop_path) and own._fs.deleteOnExit(own._hadoop_path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

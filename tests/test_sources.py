@@ -1,15 +1,21 @@
 """Reading inputs and storing outputs."""
 
+import csv
 import gzip
+import random
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, by_key, frame, read_report
-from wardlens.errors import MissingInput
+from tests.support import INF, NAN, assert_same_rows, at, by_key, frame, physical_plan, read_report
+from wardlens.errors import MissingInput, UnusableData
 from wardlens.plans.ingest import load_sources_job
-from wardlens.sources.csv_files import write_csv, write_report
+from wardlens.plans.training_sets import training_sets_job
+from wardlens.sources.csv_files import read_csv_text, write_csv, write_report
 from wardlens.sources.keyed_table import KeyedTable, highest_version
 from wardlens.sources.schemas import ADMISSIONS, DIAGNOSES, ICUSTAYS, LABEVENTS, PATIENTS, STUDY_TABLES
 from wardlens.sources.stages import Stage, read_stage, write_stage
@@ -36,6 +42,64 @@ def test_events_without_a_position_are_numbered_in_file_order(spark, tmp_path):
     assert labs[0].charttime == at(0)
 
 
+@pytest.mark.parametrize("notes", [["plain", 'a "b", c'], ["plain"] * 200 + ['"\n', "a\r\n\n,b", "long\n" * 900]])
+def test_one_hidden_file_is_parsed_by_many_tasks(spark, tmp_path, request, notes):
+    rows = [(str(number), note) for number, note in enumerate(random.Random(0).choices(notes, k=2000))]
+    with open(tmp_path / "_notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    table = read_csv_text(spark, f"{tmp_path}/_notes.csv")
+    assert table.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(table.collect()) == sorted(rows)
+    numbered = read_csv_text(spark, f"{tmp_path}/_notes.csv", "place").collect()
+    assert [row[:2] for row in sorted(numbered, key=lambda row: int(row.place))] == rows
+    assert [path.name for path in tmp_path.iterdir()] == ["_notes.csv"]
+
+
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_unnumbered_parts_go_by_name_and_the_item_filter_reaches_the_scan(spark, tmp_path, kind):
+    (folder := tmp_path / {"csv": "hosp/labevents.csv", "parquet": "labevents.parquet"}[kind]).mkdir(parents=True)
+    for name, values in (("a", [1.0]), ("b", [2.0, 3.0, 4.0]), ("c", [5.0, 6.0])):
+        part = pd.DataFrame(dict(subject_id=1, hadm_id=1, itemid=np.int32(5), charttime=at(0), valuenum=values))
+        getattr(part.astype({"charttime": "datetime64[us]"}), f"to_{kind}")(folder / f"{name}.{kind}", index=False)
+    labs = read_table(spark, tmp_path, LABEVENTS).where("itemid in (5, 6)")
+    assert [row.valuenum for row in labs.orderBy("row_seq").collect()] == [1, 2, 3, 4, 5, 6]
+    assert "In(itemid" in physical_plan(labs)
+
+
+def test_files_that_are_not_one_table_stop_the_job(spark, tmp_path):
+    # These broken files are made up for the test.
+    put(tmp_path, "open.csv", 'a,b\n1,"x\n2,y\n')
+    with pytest.raises(UnusableData, match="never closed"):
+        read_csv_text(spark, f"{tmp_path}/open.csv")
+    put(tmp_path, "parts.csv/1.csv", "a,b\n1,2\n")
+    put(tmp_path, "parts.csv/2.csv", "b,a\n1,2\n")
+    with pytest.raises(UnusableData, match="different headers"):
+        read_csv_text(spark, f"{tmp_path}/parts.csv", "place")
+
+
+def test_a_csv_feature_file_gives_the_sets_and_reports_of_its_parquet_twin(spark, tmp_path):
+    odd = {0: ("inf", INF), 1: ("-inf", -INF), 2: ("nan", NAN), 3: ("NA", None), 4: ("", None)}
+    cells = [(n, int(n % 4 == 0), odd.get(n % 9, (n / 7, n / 7)), 20 + n) for n in range(60)]
+    lines = "".join(f"{stay},{bool(died)},{bmi},{age},\n" for stay, died, (bmi, _), age in cells)
+    put(tmp_path, "features.csv", f"stay_id,mortality,bmi,age,empty\n{lines}")
+    twin = [(stay, died, bmi, age, None) for stay, died, (_, bmi), age in cells]
+    ddl = "stay_id bigint, mortality int, bmi double, age int, empty double"
+    frame(spark, ddl, twin).write.parquet(f"{tmp_path}/features.parquet")
+    ours, theirs = (training_sets_job(spark, f"{tmp_path}/features.{k}", tmp_path / k) for k in ("csv", "parquet"))
+    assert ours.facts == theirs.facts == {"dropped_features": ["empty"]}
+    assert read_report(f"{ours.path}/missingness.csv") == read_report(f"{theirs.path}/missingness.csv")
+    values = (run.read_table("sets").select("stay_id", "copy_no", F.posexplode("features")) for run in (ours, theirs))
+    assert_same_rows(*values)
+
+
+def test_text_in_a_feature_column_stops_the_load(spark, tmp_path):
+    put(tmp_path, "features.csv", "stay_id,mortality,first_careunit,bmi\n1,0,Medical,high\n")
+    with pytest.raises(PySparkException, match="Column bmi .* high"):
+        read_feature_file(spark, tmp_path / "features.csv")
+
+
 def test_bad_stay_times_become_null_but_bad_admission_times_stop_the_job(spark, tmp_path):
     # These malformed times are made up for the test.
     put(tmp_path, "icu/icustays.csv", "subject_id,hadm_id,stay_id,intime,outtime\n1,1,1,2150-3-1 22:0:0,2150-02-30\n")
@@ -127,3 +191,16 @@ def test_keyed_table_keeps_the_highest_version_through_compaction(spark, tmp_pat
     assert len(rows) == first_size + 4
     assert (tuple(rows[0]), tuple(rows[-3])) == ((0, 5, True), (-3, 0, False))
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_a_keyed_table_removes_its_own_folded_parts_and_no_others(spark, tmp_path):
+    def row(number):
+        return frame(spark, "id int, version int", [(number % 7, number)])
+
+    KeyedTable(spark, tmp_path, highest_version(["id"], "version")).upsert(row(0), 0)
+    table = KeyedTable(spark, tmp_path, highest_version(["id"], "version"), max_parts=4)
+    for number in range(1, 51):
+        table.upsert(row(number), number)
+    folders = sorted(path.name for path in tmp_path.iterdir())
+    assert len(folders) <= 1 + 2 * 4 and folders[0].startswith("run-00000001")
+    assert sorted(row.version for row in table.read().collect()) == list(range(44, 51))

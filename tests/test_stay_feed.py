@@ -56,3 +56,11 @@ def test_the_highest_line_wins_in_any_order_of_batches(spark, tmp_path, arrange)
     merged = {stay: (row.first_careunit, row.origin, row.last_line_no) for stay, row in merged.items()}
     assert merged == {1: (None, "updated", 4), 2: ("old", "kept", None), 3: ("second", "inserted", 3)}
     assert [row.raw_line for row in store.quarantine.read().collect()] == ["junk"]
+
+
+def test_a_late_line_inside_a_merged_range_is_not_lost(spark, tmp_path):
+    stays, feed = frame(spark, ICUSTAYS.ddl, []), feed_of(spark, [f"1,1,{stay},a,b,," for stay in (1, 2, 3)])
+    merge_feed_job(stays, line_ranges(feed.where("line_no != 1"), 1), tmp_path)
+    for _ in range(2):
+        assert set(by_key(merge_feed_job(stays, line_ranges(feed, 1), tmp_path), "stay_id")) == {1, 2, 3}
+    assert len(list(StayStore(spark, tmp_path).stays.stage.finished_runs())) == 3

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, at, frame
+from tests.support import NAN, assert_same_rows, at, frame, physical_plan
 from wardlens.cli import main
 from wardlens.operators.events import summarize_events
 from wardlens.plans.features import early_vitals, lab_trends
@@ -16,6 +16,7 @@ from wardlens.sources import schemas
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.tables import read_stream, read_table
 from wardlens.streaming import jobs
+from wardlens.streaming.lookup import Lookup
 
 
 @pytest.fixture
@@ -71,6 +72,14 @@ def test_stay_feed(spark, tiny_dir, stays, in_two_runs):
     assert_same_rows(live, ingest.stay_feed_upsert(spark, tiny_dir))
 
 
+def test_a_small_batch_reads_only_its_part_of_the_static_table(spark):
+    lookup = Lookup(spark.range(2000).selectExpr("id as subject_id"), "subject_id", bucket_rows=100)
+    near = lookup.near(frame(spark, "subject_id int", [(7,), (1234,)]))
+    found = {row.subject_id for row in near.collect()}
+    assert {7, 1234} <= found and len(found) < 300
+    assert "PartitionFilters: [_bucket" in physical_plan(near)
+
+
 def crash_after_the_first_upsert(monkeypatch, run):
     """Run a job that dies after it has stored a batch but before Spark has recorded that."""
     upsert = KeyedTable.upsert

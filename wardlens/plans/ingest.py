@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.cluster import concurrently, materialize, spread
 from wardlens.operators.integrity import check_report, repeated_rows, rows_where, rows_without_parent
 from wardlens.operators.profile import column_profile
-from wardlens.operators.relational import stack
+from wardlens.operators.relational import content_stamp, stack
 from wardlens.plans.study import ADMISSION, PATIENT, STAY, STAY_KEYS
 from wardlens.sources.keyed_table import KeyedTable, highest_version
 from wardlens.sources.stages import Run, Stage
@@ -22,13 +22,13 @@ from wardlens.sources.tables import SourceTables
 SOURCES, PROFILE, FEED, QUARANTINE = "sources", "profile", "feed", "quarantine"
 
 
-def load_sources_job(spark: SparkSession, csv_dir: str, out_dir: str, multiline: bool = True) -> Run:
+def load_sources_job(spark: SparkSession, csv_dir: str, out_dir: str) -> Run:
     """Store the CSV exports in ``hosp``, ``icu`` and ``label`` as typed tables, with a ``profile`` of them.
 
     ``<out_dir>/sources`` is then a source folder for the other jobs. Each file of events is ordered by item,
     which takes no shuffle and lets a scan for the study's items skip the pages of all others.
     """
-    sources = vars(SourceTables.read(spark, csv_dir, multiline))
+    sources = vars(SourceTables.read(spark, csv_dir))
 
     def store(run: Run, name: str, table: DataFrame) -> DataFrame:
         by_item = table.sortWithinPartitions("itemid") if "itemid" in table.columns else table
@@ -85,18 +85,19 @@ class StayStore:
 
     def load(self, stays: DataFrame) -> None:
         """Store the stays known before the feed, unless that has been done."""
-        if "initial" not in self.stays.batches():
+        if self.stays.last_batch() is None:
             rows = stays.selectExpr(*FIELDS, "bigint(null) as last_line_no", "true as was_loaded")
             self.stays.upsert(rows, "initial")
 
-    def merge(self, lines: DataFrame, batch: str) -> None:
-        """Merge raw lines. A stay takes the whole row of its highest line, in whichever batch that comes."""
+    def merge(self, lines: DataFrame, batch: str | int) -> DataFrame:
+        """Merge raw lines and return the good ones. A stay takes its highest line, in whichever batch that comes."""
         parsed = materialize(parse_feed(lines))
         # The stays go last: their commit is what marks the batch as merged.
         self.quarantine.upsert(rejected_lines(parsed), batch)
         newest = accepted_stays(parsed).groupBy(STAY).agg(F.max(F.struct("line_no", *FIELDS)).alias("line"))
         rows = newest.select("line.*").selectExpr(*FIELDS, "line_no as last_line_no", "false as was_loaded")
         self.stays.upsert(rows, batch)
+        return accepted_stays(parsed)
 
     def read(self) -> DataFrame:
         """The current stays, each with its ``origin`` (kept, updated or inserted) and ``last_line_no``."""
@@ -116,11 +117,14 @@ def line_ranges(feed: DataFrame, count: int) -> dict[str, DataFrame]:
 
 
 def merge_feed_job(stays: DataFrame, batches: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Merge the named batches that the store has not seen yet, and return the stored stays."""
+    """Merge the named batches, and return the stored stays.
+
+    A batch is skipped only if one with the very same lines has been merged, so late lines are never lost.
+    """
     store = StayStore(stays.sparkSession, out_dir)
     store.load(stays)
     merged = store.stays.batches()
     for name, lines in batches.items():
-        if name not in merged:
-            store.merge(lines, name)
+        if (identity := f"{name}: {content_stamp(lines)}") not in merged:
+            store.merge(lines, identity)
     return store.read()

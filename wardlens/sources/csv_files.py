@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cluster import scratch_folder
-from wardlens.errors import MissingInput
+from wardlens.cluster import store
 from wardlens.functions.times import parse_time
-from wardlens.functions.values import as_column
+from wardlens.functions.values import as_column, finite
+from wardlens.sources.csv_records import has_open_quote, numbered_records
 from wardlens.sources.files import Location
 from wardlens.sources.schemas import TableSchema, require_columns
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What data tools write for a missing number, besides NaN and the infinities.
+_MISSING_NUMBERS = ("", "NA", "N/A", "NULL", "null", "None")
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -41,26 +43,47 @@ def find_csv(folder: Location, schema: TableSchema) -> Location | None:
     return next((candidate for candidate in candidates if candidate.exists()), None)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True, **options) -> DataFrame:
-    """Every column of a header CSV, by default as text; parts whose headers disagree stop the job.
+def read_csv_text(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
+    """Every column of a header CSV as text; parts whose headers disagree stop the job.
 
-    Quoted line breaks keep Spark from splitting a file. Pass ``multiline=False`` for large single files
-    that are known to have none.
+    A large file is parsed by many tasks, also if its fields hold line breaks; one scan finds out whether any do.
+    If ``position`` is none of the columns, it is added and orders the records by file name and place in the file.
     """
-    reader = spark.read.options(header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-    return reader.options(**options).csv(_visible(Location(spark, path)))
-
-
-def read_csv(spark: SparkSession, path: str, schema: TableSchema, multiline: bool = True) -> DataFrame:
-    """The declared columns that a header CSV has, in their declared types. Other columns are ignored."""
-    text = read_csv_text(spark, path, multiline)
+    file = Location(spark, path)
+    reader, visible = _reader(file)
+    by_line = reader.options(header=True, enforceSchema=False, mode="FAILFAST", **_DIALECT).csv(visible)
+    lines, names = _reader(file)[0].text(visible, lineSep="\n"), by_line.columns
+    numbers = {} if position in (None, *names) else {position: F.col("line_no").cast("string")}
+    if not numbers and not lines.where(has_open_quote("value")).count():
+        return by_line
+    fields = ", ".join(f"field_{number} string" for number in range(len(names)))
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST"}
+    # Unlike a projection, a generator keeps Spark from parsing the record anew for every filter on a field.
+    parsed = F.inline(F.array(F.from_csv("record", fields, options)))
+    return numbered_records(lines).select(parsed, *numbers.values()).toDF(*names, *numbers)
+
+
+def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    """The declared columns that a header CSV has, in their declared types. Other columns are ignored.
+
+    Events without a ``row_seq`` get their position as one. They are parsed once into a scratch table, so that
+    the jobs' item filters reach the scan.
+    """
+    has_positions = "row_seq" in schema.columns
+    text = read_csv_text(spark, path, "row_seq" if has_positions else None)
     require_columns(text.columns, schema.required, path)
     values = {
         name: parse_time(name, fractions=True) if name in schema.lenient_times else typed(name, data_type, path)
         for name, data_type in schema.columns.items()
         if name in text.columns
     }
-    return text.select([value.alias(name) for name, value in values.items()])
+    table = text.select([value.alias(name) for name, value in values.items()])
+    return store(table) if has_positions else table
+
+
+def feature_value(name: str, where: str) -> Column:
+    """A text column as doubles. Missing and non-finite values become null, and any other text stops the job."""
+    return F.when(~as_column(name).isin(*_MISSING_NUMBERS), finite(typed(name, "double", where)))
 
 
 def typed(name: str, data_type: str, where: str) -> Column:
@@ -77,14 +100,13 @@ def typed(name: str, data_type: str, where: str) -> Column:
     return F.nanvl(value, F.lit(None)) if data_type == "double" else value
 
 
-def _visible(file: Location) -> str:
-    """A path by which Spark will read ``file``; it skips names that start with an underscore."""
+def _reader(file: Location) -> tuple[DataFrameReader, str]:
+    """A reader, and the path by which it finds ``file``.
+
+    Spark skips names that start with an underscore. A Hadoop view shows such a file under another name, on
+    any file system and without touching it.
+    """
     if not file.name.startswith("_"):
-        return file.path
-    links = Location(file.spark, scratch_folder(file.spark, "csv-link")).local_path()
-    if links is None or file.local_path() is None:
-        raise MissingInput(f"Spark treats {file} as hidden; rename it without the leading underscore.")
-    os.makedirs(links)
-    link = os.path.join(links, file.name.lstrip("_"))
-    os.symlink(file.local_path(), link)
-    return f"file:{link}"
+        return file.spark.read, file.path
+    view, name = f"csv{hashlib.sha256(file.uri().encode()).hexdigest()[:32]}", file.name.lstrip("_")
+    return file.spark.read.option(f"fs.viewfs.mounttable.{view}.link./{name}", file.uri()), f"viewfs://{view}/{name}"

@@ -29,10 +29,9 @@ class Location:
         """The last part of the path."""
         return self._hadoop_path.getName()
 
-    def local_path(self) -> str | None:
-        """The absolute path if this is on a mounted file system, else None."""
-        uri = self._fs.makeQualified(self._hadoop_path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+    def uri(self) -> str:
+        """The path with its file system, in a form that names the same place on every machine."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toString()
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -50,7 +49,7 @@ class Location:
         """The sorted names in the folder that start with ``prefix``; none if there is no folder."""
         if not self.exists():
             return []
-        # A stream's table gains a folder per batch, so the listing crosses from the JVM as one string.
+        # The listing crosses from the JVM as one string, not in a call per name.
         paths = self._class("fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
         listing = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
@@ -99,7 +98,11 @@ class Location:
             (part,) = draft.names("part-")
             (draft / part).move_to(self)
         finally:
-            self._fs.delete(draft._hadoop_path, True)
+            draft.discard()
+
+    def discard(self) -> None:
+        """Remove a file or folder that this process has made."""
+        self._fs.delete(self._hadoop_path, True)
 
     def _class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")

@@ -19,35 +19,50 @@ class KeyedTable:
     """A few Parquet parts whose rows ``merge`` reduces to one per key, keeping their columns.
 
     Each upsert is a :class:`Stage` run: it becomes visible whole or not at all. One writer at a time is
-    assumed.
+    assumed, and it remembers the current parts from one upsert to the next. A part that it wrote itself is
+    removed one compaction after being folded, which gives readers time to finish. Parts of earlier writers stay.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Merge, max_parts: int = 16):
         self.stage, self.merge, self.max_parts = Stage(spark, path), merge, max_parts
+        self._written: list[Run] = []
+        self._own: dict[str, Run] = {}
+        self._expiring: list[Run] = []
 
     def upsert(self, rows: DataFrame, batch: str | int) -> None:
         """Add a named or numbered batch that has at most one row per key."""
-        latest = self.stage.latest()
-        kept, folded = self._compaction(self._parts(latest) if latest else [])
+        kept, folded = self._compaction(self._current_parts())
 
         def build(run: Run) -> None:
             run.write_table(_ROWS, self._merged([rows, *(part.read_table(_ROWS) for part in folded)]))
             run.facts.update(batch=batch, earlier_parts=[part.folder.name for part in kept])
 
-        self.stage.produce(build)
+        part = self.stage.produce(build)
+        self._written, self._own[part.path] = [*kept, part], part
+        if folded:
+            for expired in self._expiring:
+                expired.folder.discard()
+            self._expiring = [self._own.pop(part.path) for part in folded if part.path in self._own]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged([part.read_table(_ROWS) for part in self._parts(self.stage.require())])
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of the keys that ``only`` lets through before the parts are merged."""
+        parts = [part.read_table(_ROWS) for part in self._parts(self.stage.require())]
+        return self.merge(only(stack(parts))) if len(parts) > 1 else only(parts[0])
 
     def batches(self) -> set[str | int]:
-        """The batches merged so far."""
+        """The merged batches whose parts have not been removed yet."""
         return {run.facts["batch"] for run in self.stage.finished_runs()}
 
     def last_batch(self) -> str | int | None:
         """The batch merged last, or None if the table has not been written yet."""
+        parts = self._current_parts()
+        return parts[-1].facts["batch"] if parts else None
+
+    def _current_parts(self) -> list[Run]:
+        if self._written and self.stage.is_newest(self._written[-1]):
+            return self._written
         latest = self.stage.latest()
-        return latest.facts["batch"] if latest else None
+        return self._parts(latest) if latest else []
 
     def _parts(self, latest: Run) -> list[Run]:
         return [*map(self.stage.run, latest.facts["earlier_parts"]), latest]

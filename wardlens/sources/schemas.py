@@ -115,6 +115,9 @@ STUDY_TABLES = (PATIENTS, ADMISSIONS, ICUSTAYS, LABEL_DEATH, CHARTEVENTS, LABEVE
 
 STAY_FEED = TableSchema("stay_feed", {"line_no": ID, "received_at": TIME, "raw_line": "string"})
 
+# The columns of a feature file that say whose stay a row is. Beside them and the label, all are numbers.
+STAY_COLUMNS = {**ICUSTAYS.columns, "gender": "string", "admittime": TIME, "deathtime": TIME}
+
 _REGISTRY_FEATURE_TYPES = {
     "age": "int",
     "gender_numeric": "int",

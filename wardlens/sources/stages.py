@@ -87,6 +87,10 @@ class Stage:
         """The newest finished run, if any."""
         return next(self.finished_runs(), None)
 
+    def is_newest(self, run: Run) -> bool:
+        """Whether no run has been started since this one."""
+        return self.folder.names(_RUN_PREFIX)[-1:] == [run.folder.name]
+
     def require(self, **recipe: Any) -> Run:
         """The newest finished run. Without one, or if it was not made from ``recipe``, the job stops."""
         run = self.latest()

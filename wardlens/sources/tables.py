@@ -6,16 +6,18 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wardlens.cluster import concurrently
+from wardlens.cluster import concurrently, local_table, store
 from wardlens.errors import MissingInput
-from wardlens.sources.csv_files import find_csv, read_csv, read_csv_text
+from wardlens.sources.csv_files import feature_value, find_csv, read_csv, read_csv_text, typed
 from wardlens.sources.files import Location
-from wardlens.sources.schemas import STUDY_TABLES, TableSchema, require_columns
+from wardlens.sources.schemas import LABEL_DEATH, STAY_COLUMNS, STUDY_TABLES, TableSchema, require_columns
 from wardlens.sources.stages import Stage
 
 _CSV_ENDINGS = (".csv", ".csv.gz")
+_ROW_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,14 @@ class SourceTables:
     diagnoses_icd: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, multiline: bool = True) -> SourceTables:
-        """All seven by :func:`read_table`."""
-        reads = [partial(read_table, spark, folder, table, multiline) for table in STUDY_TABLES]
-        return cls(*concurrently(spark, reads))
+    def read(cls, spark: SparkSession, folder: str, labelled: bool = True) -> SourceTables:
+        """All seven by :func:`read_table`. Unless ``labelled``, the labels are not read and their table is empty."""
+
+        def read(table: TableSchema) -> DataFrame:
+            wanted = labelled or table is not LABEL_DEATH
+            return read_table(spark, folder, table) if wanted else local_table(spark, table.ddl, [])
+
+        return cls(*concurrently(spark, [partial(read, table) for table in STUDY_TABLES]))
 
 
 def find_table(spark: SparkSession, folder: str, schema: TableSchema) -> Location:
@@ -54,30 +60,48 @@ def find_table(spark: SparkSession, folder: str, schema: TableSchema) -> Locatio
     return loaded.folder / name
 
 
+def has_table(spark: SparkSession, folder: str, schema: TableSchema) -> bool:
+    """Whether ``folder`` itself holds that table, as Parquet or as CSV."""
+    root = Location(spark, folder)
+    return (root / f"{schema.name}.parquet").exists() or find_csv(root, schema) is not None
+
+
 def table_stamps(spark: SparkSession, folder: str, tables: Iterable[TableSchema]) -> dict[str, str]:
     """The tables' paths and stamps. In a stage's recipe, they keep it from being resumed on changed input."""
     found = (find_table(spark, folder, table) for table in tables)
     return {table.path: table.stamp() for table in found}
 
 
-def read_table(spark: SparkSession, folder: str, schema: TableSchema, multiline: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """One input table with exactly its declared columns and types.
 
     A missing table or required column stops the job before any work is done.
     """
     path = find_table(spark, folder, schema).path
-    found = read_csv(spark, path, schema, multiline) if path.endswith(_CSV_ENDINGS) else spark.read.parquet(path)
+    found = read_csv(spark, path, schema) if path.endswith(_CSV_ENDINGS) else spark.read.parquet(path)
     require_columns(found.columns, schema.required, f"Table {schema.name} in {folder}")
     return _conform(found, schema)
 
 
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table with whichever columns it has, from Parquet or from header CSV."""
+    """A feature table with whichever columns it has, from Parquet or from header CSV.
+
+    In a CSV file, ids, units and times are known by name and every other column must hold numbers. An empty
+    cell, ``NA``, ``nan`` or an infinity is null; other text stops the job and names its column.
+    """
+    path = str(path)
     if not Location(spark, path).exists():
         raise MissingInput(f"There is no feature file {path}.")
-    if str(path).endswith(_CSV_ENDINGS):
-        return read_csv_text(spark, path, inferSchema=True)
-    return spark.read.parquet(str(path))
+    if not path.endswith(_CSV_ENDINGS):
+        return spark.read.parquet(path)
+
+    def value(name: str) -> Column:
+        if name == "mortality":
+            return F.coalesce(F.col(name).try_cast("boolean").cast("int"), typed(name, "int", path))
+        return typed(name, STAY_COLUMNS[name], path) if name in STAY_COLUMNS else feature_value(name, path)
+
+    text = read_csv_text(spark, path)
+    return store(text.select([value(name).alias(name) for name in text.columns]))
 
 
 def read_stream(spark: SparkSession, folder: str, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
@@ -91,12 +115,17 @@ def read_stream(spark: SparkSession, folder: str, schema: TableSchema, files_per
 
 
 def _conform(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """Cast to the declared types. Events without a position in their file are numbered as they are read."""
-    present = set(df.columns)
-
-    def source(name: str) -> str:
-        if name in present:
-            return name
-        return "monotonically_increasing_id()" if name == "row_seq" else "null"
-
-    return df.selectExpr(*(f"cast({source(name)} as {kind}) as {name}" for name, kind in schema.columns.items()))
+    """Cast to the declared types; optional columns that are absent become null."""
+    if "row_seq" in schema.columns and "row_seq" not in df.columns:
+        df = _with_positions(df)
+    sources = {name: name if name in df.columns else "null" for name in schema.columns}
+    return df.selectExpr(*(f"cast({sources[name]} as {kind}) as {name}" for name, kind in schema.columns.items()))
+
+
+def _with_positions(parquet: DataFrame) -> DataFrame:
+    """Add a ``row_seq`` that orders by file name and place in the file. Filters still reach the scan."""
+    rows = parquet.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.select("_file").distinct().withColumn("_place", F.row_number().over(Window.orderBy("_file")))
+    first = F.shiftleft(F.col("_place").cast("long"), _ROW_BITS)
+    # One row per file, whose listing Spark holds in memory anyway.
+    return rows.join(F.broadcast(files), "_file").withColumn("row_seq", first + F.col("_row"))

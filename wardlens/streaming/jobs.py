@@ -3,6 +3,7 @@
 Readings are stored weeks late and none may be lost, so no job sets a watermark. Results per patient or stay
 therefore accumulate in the stored table and not in a state store, which could never let a key go. Each job
 starts from the checkpoint in its ``out_dir``; ``interval`` is explained at :func:`wardlens.streaming.sinks.start`.
+A static table is stored by key once when the job starts, and each batch reads only the part that its keys need.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wardlens.plans.evaluation import DEATH_MEASURES, decided_scores
 from wardlens.plans.features import lab_trends, vital_summaries
 from wardlens.plans.ingest import StayStore
 from wardlens.plans.study import ADMISSION, AS_PUBLISHED, CORRECTED, PATIENT, STAY, STAY_KEYS, Study
+from wardlens.streaming.lookup import Lookup
 from wardlens.streaming.sinks import LiveTable, accumulate_stream, append_stream, start, upsert_stream
 
 _READING = ("itemid", "charttime", "valuenum")
@@ -35,9 +37,10 @@ def keep_cohort(
     """Each patient's whole first stay in a stream of ``stays``; an earlier one that turns up replaces it."""
     earliest = partial(first_stays, study=CORRECTED)
     in_cohort = F.coalesce(F.col("los_hours") >= min_stay_hours, F.lit(False))
+    deaths = Lookup(labels.dropna(subset="deathtime"), PATIENT)
 
     def labelled_firsts(batch: DataFrame) -> DataFrame:
-        return with_mortality(earliest(batch).withColumn("in_cohort", in_cohort), labels)
+        return with_mortality(earliest(batch).withColumn("in_cohort", in_cohort), deaths.near(batch))
 
     arriving = stays.select(*STAY_KEYS, "intime", "outtime")
     live = accumulate_stream(arriving, labelled_firsts, earliest, out_dir, interval)
@@ -48,8 +51,11 @@ def keep_vital_summaries(
     chart: DataFrame, stays: DataFrame, out_dir: str, study: Study = AS_PUBLISHED, interval: str | None = None
 ) -> LiveTable:
     """Each stay's early vital sign statistics from a stream of ``chart`` events."""
-    summarize = partial(vital_summaries, stays=stays, study=study)
-    merge = partial(merge_summaries, keys=[STAY, "concept"])
+    entries, merge = _entries(stays), partial(merge_summaries, keys=[STAY, "concept"])
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return vital_summaries(batch, entries.near(batch), study)
+
     return accumulate_stream(chart.select(*STAY_KEYS, *_READING), summarize, merge, out_dir, interval).showing(
         STAY,
         "concept as vital",
@@ -65,7 +71,11 @@ def keep_lab_trends(
     labs: DataFrame, stays: DataFrame, out_dir: str, study: Study = AS_PUBLISHED, interval: str | None = None
 ) -> LiveTable:
     """Each stay's first and latest early result per item from a stream of ``labs`` in any order."""
-    summarize, merge = partial(lab_trends, stays=stays, study=study), partial(merge_trends, keys=[STAY, "itemid"])
+    entries, merge = _entries(stays), partial(merge_trends, keys=[STAY, "itemid"])
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return lab_trends(batch, entries.near(batch), study)
+
     live = accumulate_stream(labs.select("row_seq", PATIENT, ADMISSION, *_READING), summarize, merge, out_dir, interval)
     return live.showing(STAY, "itemid", "n_values", "start_value", "end_value", "delta")
 
@@ -93,6 +103,10 @@ def follow_stay_feed(feed: DataFrame, stays: DataFrame, out_dir: str, interval:
     store.load(stays)
 
     def merge(lines: DataFrame, number: int) -> None:
-        StayStore(lines.sparkSession, out_dir).merge(lines, f"stream batch {number}")
+        store.merge(lines, f"stream batch {number}")
 
     return LiveTable(start(feed.writeStream.foreachBatch(merge), out_dir, interval), store.read)
+
+
+def _entries(stays: DataFrame) -> Lookup:
+    return Lookup(stays.select(*STAY_KEYS, "intime").dropna(), PATIENT)

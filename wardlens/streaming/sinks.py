@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -55,20 +55,17 @@ def accumulate_stream(
     keys. ``merge`` combines such rows, so the stored table is the only state. It records the number of its
     last batch, by which a batch that is replayed after a crash is recognized and skipped.
     """
-
-    def table(spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, f"{out_dir}/table", merge)
+    table = KeyedTable(rows.sparkSession, f"{out_dir}/table", merge)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        stored = table(batch.sparkSession)
-        last = stored.last_batch()
+        last = table.last_batch()
         if last is None or last < number:
-            stored.upsert(summarize(batch), number)
+            table.upsert(summarize(batch), number)
         elif last > number:
             raise StudyError(f"The checkpoint in {out_dir} is older than the table; going on would count rows twice.")
 
     query = start(rows.writeStream.foreachBatch(write_batch), out_dir, interval)
-    return LiveTable(query, lambda: _read_or_else(table(rows.sparkSession), lambda: summarize(_no_rows(rows))))
+    return LiveTable(query, lambda: _read_or_else(table, lambda: summarize(_no_rows(rows))))
 
 
 def upsert_stream(aggregate: DataFrame, keys: Sequence[str], out_dir: str, interval: str | None = None) -> LiveTable:
@@ -77,15 +74,13 @@ def upsert_stream(aggregate: DataFrame, keys: Sequence[str], out_dir: str, inter
     Rows are versioned by batch number, so a batch that is replayed after a crash writes the same rows at
     the same version and changes nothing.
     """
-
-    def table(spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, f"{out_dir}/table", highest_version(keys, _BATCH))
+    table = KeyedTable(aggregate.sparkSession, f"{out_dir}/table", highest_version(keys, _BATCH))
 
     def write_batch(changed: DataFrame, number: int) -> None:
-        table(changed.sparkSession).upsert(changed.withColumn(_BATCH, F.lit(number).cast("long")), number)
+        table.upsert(changed.withColumn(_BATCH, F.lit(number).cast("long")), number)
 
     def read() -> DataFrame:
-        return _read_or_else(table(aggregate.sparkSession), lambda: _no_rows(aggregate)).drop(_BATCH)
+        return _read_or_else(table, lambda: _no_rows(aggregate)).drop(_BATCH)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
     return LiveTable(start(writer, out_dir, interval), read)
