@@ -1,12 +1,16 @@
 """The Spark session and the folders of sample tables."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.built_tables import write_tables
 from wardlens.cluster import build_session
+from wardlens.models.search import grid
+from wardlens.plans.study import FULL_SEARCHES
+from wardlens.queries import training
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +63,14 @@ def any_dir(request, data_root, built_dir) -> str:
     return built_dir if request.param == "built" else _sample_dir(data_root, request.param)
 
 
+@pytest.fixture
+def small_trees(monkeypatch) -> None:
+    """Give the queries two small candidates of each tree model, for tests of what they do with a search."""
+    spaces = {"forest": {"numTrees": [20], "maxDepth": [1, 5]}, "boosted": {"maxIter": [6], "maxDepth": [1, 3]}}
+    searches = {name: replace(FULL_SEARCHES[name], candidates=grid(space)) for name, space in spaces.items()}
+    monkeypatch.setattr(training, "FULL_SEARCHES", FULL_SEARCHES | searches)
+
+
 def _sample_dir(data_root: Path, name: str) -> str:
     if name == "odd" and not (data_root / name).exists():
         pytest.skip("This data folder has no odd copy.")

@@ -9,10 +9,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wardlens.cluster import local_table
+from wardlens.sources import schemas
 
 ENTRY = datetime(2150, 3, 1, 22, 0)
 NAN, INF = math.nan, math.inf
@@ -29,6 +31,15 @@ def frame(spark, ddl: str, rows) -> DataFrame:
     return local_table(spark, ddl, [tuple(map(row.get, names)) if isinstance(row, dict) else row for row in rows])
 
 
+def write_folder(spark, folder: Path, **rows) -> str:
+    """A folder of all input tables with the given rows, as for :func:`frame`; the other tables are empty."""
+    for table in vars(schemas).values():
+        if isinstance(table, schemas.TableSchema):
+            content = frame(spark, table.ddl, rows.get(table.name, []))
+            pq.write_table(content.toArrow(), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
 def by_key(df: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = df.collect()

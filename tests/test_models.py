@@ -1,6 +1,6 @@
 """Trained models: held-out accuracy, saving, explaining and tuning."""
 
-from dataclasses import replace
+import json
 from functools import partial
 
 import numpy as np
@@ -11,11 +11,12 @@ from tests.built_tables import IS_COPY, ROWS
 from tests.support import pairwise_auc
 from wardlens.cluster import concurrently
 from wardlens.errors import MissingInput, UnusableData
+from wardlens.models import logistic
 from wardlens.models.folds import Folds, assign_folds, training_rows
-from wardlens.models.learners import FOREST
+from wardlens.models.learners import FOREST, ForestLearner
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.search import Search, grid
-from wardlens.plans.study import BOOSTED_SPACE, FOREST_SPACE, FULL_SEARCHES, trial_searches
+from wardlens.models.search import Search
+from wardlens.plans.study import BOOSTED_SPACE, FOREST_SPACE, FULL_SEARCHES
 from wardlens.queries import training
 from wardlens.queries.inputs import registry
 from wardlens.sources.files import Location
@@ -29,13 +30,7 @@ def band(spark):
     return rows.selectExpr("id", "int(x between 0.4 and 0.6) as label", "array(x, double(hash(id))) as features")
 
 
-def test_every_model_query_learns_a_planted_signal_among_odd_rows(spark, built_dir, monkeypatch):
-    spaces = {
-        "forest": {"numTrees": [20], "maxDepth": [1, 5]},
-        "boosted": {"maxIter": [4], "maxDepth": [1, 3]},
-    }
-    searches = {name: replace(FULL_SEARCHES[name], candidates=grid(space)) for name, space in spaces.items()}
-    monkeypatch.setattr(training, "trial_searches", lambda: FULL_SEARCHES | searches)
+def test_every_model_query_learns_a_planted_signal_among_odd_rows(spark, built_dir, small_trees):
     copies = registry(spark, built_dir).toPandas().stay_id[IS_COPY]
 
     def check(query):
@@ -93,8 +88,8 @@ def test_the_search_finds_the_better_candidate(spark, band):
 
 
 def test_a_stopped_search_goes_on_with_the_unfinished_candidates(spark, band, tmp_path, monkeypatch):
-    folds, fitted, fit = Folds.of(assign_folds(band, "label", ["id"]), "label"), [], FOREST.fit
-    monkeypatch.setattr(FOREST, "fit", lambda rows, settings: fitted.append(settings) or fit(rows, settings))
+    folds, fitted, fit = Folds.of(assign_folds(band, "label", ["id"]), "label"), [], FOREST.fit_instances
+    monkeypatch.setattr(FOREST, "fit_instances", lambda rows, settings: fitted.append(settings) or fit(rows, settings))
     first, second = ({"numTrees": 1, "maxDepth": depth} for depth in (1, 2))
     progress = Progress(Location(spark, tmp_path))
 
@@ -103,6 +98,54 @@ def test_a_stopped_search_goes_on_with_the_unfinished_candidates(spark, band, tm
     assert fitted == [first] * 5 + [second] * 5
     assert after.fold_scores[0] == before.fold_scores[0]
 
+    other_data = Folds.of(assign_folds(band.where("id > 0"), "label", ["id"]), "label")
+    Search(FOREST, (first,), "auc_roc").run(other_data, progress)
+    assert fitted[10:] == [first] * 5
+
+
+def test_the_tree_search_reports_every_fit(spark, tiny_dir, small_trees):
+    fits = training.tree_random_search(spark, tiny_dir).toPandas().set_index(["model", "candidate", "fold"])
+    assert sorted(fits.index) == [(m, c, f) for m in ("boosted", "forest") for c in (1, 2) for f in range(5)]
+    candidates = fits.groupby(["model", "candidate"])
+    assert set(fits.n_train + fits.n_valid) == set(candidates.n_valid.sum()) and np.ptp(fits.n_valid) <= 2
+    np.testing.assert_allclose(fits.mean_score, candidates.auc_roc.transform("mean"))
+    assert (fits.is_best == (fits.mean_score == fits.groupby("model").mean_score.transform("max"))).all()
+    assert set(fits.n_trees) == {20, 6} and json.loads(fits.params["forest", 2, 0])["maxDepth"] == 5
+
+
+@pytest.mark.parametrize(
+    "query, models",
+    [
+        (training.forest_model_job, ["forest"]),
+        (training.boosted_model_job, ["boosted"]),
+        (training.tree_random_search, ["forest", "boosted"]),
+        (training.study_end_to_end, ["logistic", "forest", "boosted"]),
+        (training.study_end_to_end_corrected, ["logistic", "forest", "boosted"]),
+        (training.leak_effect_on_metrics, ["logistic", "forest", "boosted"]),
+    ],
+)
+def test_no_query_cuts_a_search(spark, tiny_dir, monkeypatch, query, models):
+    def report_searches(*arguments, **options):
+        for argument in arguments:
+            listed = argument.values() if isinstance(argument, dict) else argument
+            for search in [argument] if isinstance(argument, Search) else listed if np.iterable(listed) else []:
+                if isinstance(search, Search):
+                    sizes[search.learner.name] = len(search.candidates)
+        raise InterruptedError
+
+    sizes = {}
+    monkeypatch.setattr(training, "training_sets_job", lambda *arguments: None)
+    for job in ("model_job", "tree_search_job", "run_study", "correction_effects"):
+        monkeypatch.setattr(training, job, report_searches)
+    with pytest.raises(InterruptedError):
+        query(spark, tiny_dir)
+    assert sizes == {model: 12 if model == "logistic" else 25 for model in models}
+
+
+def test_a_forest_learns_from_a_bounded_number_of_rows(band):
+    assert 70 < ForestLearner(max_fit_rows=100).instances(band).count() < 130
+    assert FOREST.instances(band).count() == 300
+
 
 def test_failed_tuning_falls_back_only_where_that_is_configured(spark):
     one_death = spark.range(20).selectExpr("id", "int(id = 0) as label", "array(double(id)) as features")
@@ -113,6 +156,24 @@ def test_failed_tuning_falls_back_only_where_that_is_configured(spark):
         FULL_SEARCHES["forest"].run(folds)
 
 
+def test_a_solver_error_makes_the_logistic_search_fall_back(band, monkeypatch):
+    def singular(*arguments):
+        raise np.linalg.LinAlgError("Singular matrix")
+
+    monkeypatch.setattr(logistic, "_lasso", singular)
+    result = FULL_SEARCHES["logistic"].run(Folds.of(assign_folds(band, "label", ["id"]), "label"))
+    assert result.best == {"c": 1.0, "penalty": "l2"} and "Newton step" in result.failure
+
+
+def test_wide_logistic_models_take_turns_and_end_the_same(band, monkeypatch):
+    rows = training_rows(band.withColumn("features", F.slice("features", 1, 1)), "label", ["id"])
+    problems, scan, served = [logistic.Problem(c, "l2") for c in (0.1, 1, 10)], logistic._scan, []
+    together = logistic.fit_logistic(rows, problems)
+    monkeypatch.setattr(logistic, "MAX_TASK_BYTES", 2 * 6 * 8)
+    monkeypatch.setattr(logistic, "_scan", lambda *given: served.append(len(given[2])) or scan(*given))
+    assert logistic.fit_logistic(rows, problems) == together and max(served) == 2
+
+
 @pytest.mark.parametrize("model, space", [("forest", FOREST_SPACE), ("boosted", BOOSTED_SPACE)])
 def test_the_default_search_draws_25_distinct_valid_candidates(spark, model, space):
     search = FULL_SEARCHES[model]
@@ -120,7 +181,6 @@ def test_the_default_search_draws_25_distinct_valid_candidates(spark, model, spa
     for candidate in search.candidates:
         assert all(candidate[name] in values for name, values in space.items())
         search.learner.estimator(**candidate).copy()
-    assert all(candidate in search.candidates for candidate in trial_searches()[model].candidates)
 
 
 def test_loading_a_missing_model_stops_clearly(spark, tmp_path):

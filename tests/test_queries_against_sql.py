@@ -38,6 +38,7 @@ STATED = {
     features.vital_features: features_sql.VITAL_FEATURES_SQL,
     features.lab_features: features_sql.LAB_FEATURES_SQL,
     features.lab_trends_by_time: features_sql.LAB_TRENDS_SQL,
+    features.hourly_measurement_series: features_sql.HOURLY_SERIES_SQL,
     features.diagnosis_chapters: features_sql.DIAGNOSIS_CHAPTERS_SQL,
     features.history_features: features_sql.HISTORY_SQL,
     features.history_features_corrected: features_sql.CORRECTED_HISTORY_SQL,
@@ -72,6 +73,7 @@ STATED = {
     preparation.minority_neighbours: preparation_sql.MINORITY_NEIGHBOURS_SQL,
     saved_models.linear_model_scoring: saved_models_sql.LINEAR_SCORES_SQL,
     saved_models.tree_model_scoring: saved_models_sql.TREE_SCORES_SQL,
+    saved_models.stay_risk_from_records: saved_models_sql.STAY_RISKS_SQL,
     saved_models.linear_shapley_values: saved_models_sql.LINEAR_SHAPLEY_SQL,
     saved_models.attribution_dot_rows: saved_models_sql.DOT_ROWS_SQL,
     saved_models.saved_model_validation: saved_models_sql.VALIDATION_SQL,

@@ -1,5 +1,6 @@
 """The whole study and its command line. Small search spaces keep these tests about the chaining of stages."""
 
+import json
 import math
 from dataclasses import replace
 from functools import partial
@@ -9,17 +10,20 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.support import assert_same_rows, by_key, pairwise_auc, read_report
+from tests.support import assert_same_rows, by_key, frame, pairwise_auc, read_report
 from wardlens.cli import main
 from wardlens.cluster import concurrently
 from wardlens.errors import MissingInput
+from wardlens.models.learners import FOREST
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.search import grid
-from wardlens.plans.cohort import index_stays, with_mortality
+from wardlens.models.search import Search, grid
+from wardlens.plans.cohort import cohort_job, index_stays, with_mortality
 from wardlens.plans.corrections import MatrixVariants, correction_effects
 from wardlens.plans.end_to_end import STAGES, run_study
-from wardlens.plans.features import feature_matrix
+from wardlens.plans.features import feature_matrix, features_job
 from wardlens.plans.study import CORRECTED, CORRECTIONS, FULL_SEARCHES, Study
+from wardlens.plans.training_sets import training_sets
+from wardlens.queries import training
 from wardlens.queries.evaluation import confusion_counts
 from wardlens.sources.stages import Stage, read_stage
 from wardlens.sources.tables import SourceTables, read_feature_file
@@ -124,6 +128,43 @@ def test_the_uncorrected_rerun_reproduces_the_study(spark, small_dir, study):
         assert (before.auc_roc, before.auc_roc_change) == (approx(published[model].auc_roc), 0)
         assert after.auc_roc_change == approx(after.auc_roc - before.auc_roc) and after.auc_roc_change != 0
         assert 0 < before.auc_roc_error < 0.15
+        assert json.loads(before.params) == Stage(spark, study[0], model).require().facts["settings"]
+
+
+def test_oversampling_inside_folds_changes_which_forest_is_chosen(spark):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(500, 6))
+    rows = zip(range(500), (x[:, 0] + random.logistic(size=500) > 2).astype(int).tolist(), *x.T.tolist())
+    matrix = frame(spark, "stay_id bigint, mortality int, " + ", ".join(f"x{n} double" for n in range(6)), rows)
+    search = Search(FOREST, grid({"numTrees": [3], "maxDepth": [2, 15], "featureSubsetStrategy": ["all"]}), "auc_roc")
+
+    def chosen_depth(in_folds):
+        return search.run(training_sets(matrix, Study(oversample_in_folds=in_folds)).folds()).best["maxDepth"]
+
+    assert concurrently(spark, [partial(chosen_depth, False), partial(chosen_depth, True)]) == [15, 2]
+
+
+def test_the_corrections_query_tunes_anew_for_each_correction(spark, tiny_dir, monkeypatch):
+    searched, run = [], Search.run
+    monkeypatch.setattr(training, "FULL_SEARCHES", {"forest": SEARCHES["forest"]})
+    monkeypatch.setattr(training, "correction_effects", partial(correction_effects, corrections=["true_lactate"]))
+    monkeypatch.setattr(Search, "run", lambda *arguments: searched.append(arguments) or run(*arguments))
+    effects = by_key(training.leak_effect_on_metrics(spark, tiny_dir), "correction")
+    assert set(effects) == {"none", "true_lactate"} and len(searched) == 2
+
+
+def test_both_studies_predict_death_in_a_cohort_of_five_thousand(spark, data_root, small_trees):
+    queries = training.study_end_to_end, training.study_end_to_end_corrected
+    for comparison in concurrently(spark, [partial(query, spark, str(data_root / "sf0.1")) for query in queries]):
+        rows = by_key(comparison, "model")
+        assert set(rows) == {"logistic", "forest", "boosted"}
+        assert all(row.n_cohort >= 5000 and 0.72 <= row.auc_roc <= 0.95 for row in rows.values()), rows
+
+
+def test_a_setting_of_a_later_stage_does_not_redo_the_earlier_ones(spark, small_dir, study):
+    before, changed = finished(spark, study[0]), Study(neighbour_recall=0.9, prepare_on_train=True)
+    for name, job in (("cohort", cohort_job), ("features", features_job)):
+        assert job(spark, small_dir, study[0], changed, resume=True).path == before[name]
 
 
 def test_a_matrix_of_reused_blocks_equals_one_built_afresh(spark, tiny_dir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.cluster import build_session, pin
 from wardlens.errors import StudyError
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.search import Search
 from wardlens.plans import ingest
+from wardlens.plans.ablation import ABLATION, ablation_job
 from wardlens.plans.cohort import cohort_job
 from wardlens.plans.corrections import correction_effects
 from wardlens.plans.description import description_job
 from wardlens.plans.end_to_end import COMPARISON, STAGES, run_study
 from wardlens.plans.evaluation import score_log_job
-from wardlens.plans.export import export_job
-from wardlens.plans.modelling import METRICS, model_job
-from wardlens.plans.study import FULL_SEARCHES, PRESETS, STAY, Study, trial_searches
+from wardlens.plans.export import export_job, feature_file_job
+from wardlens.plans.feature_store import Delivery, FeatureStore
+from wardlens.plans.features import feature_groups
+from wardlens.plans.modelling import METRICS, TREE_SEARCH, model_job, search_progress, tree_search_job
+from wardlens.plans.scoring import risk_job
+from wardlens.plans.study import FULL_SEARCHES, PRESETS, STAY, Study
 from wardlens.plans.training_sets import training_sets_job
 from wardlens.queries.catalogue import ready_made
-from wardlens.queries.saved_models import saved_linear_model
+from wardlens.queries.saved_models import saved_linear_model, saved_tree_models
 from wardlens.sources import schemas
 from wardlens.sources.csv_files import write_report
 from wardlens.sources.stages import write_stage
@@ -39,7 +42,7 @@ STREAMS = ("cohort", "vitals", "labs", "scores", "monitoring", "feed")
 
 def load(spark: SparkSession, options: Options) -> None:
     """Load the seven CSV exports into typed tables in OUTPUT/sources."""
-    run = ingest.load_sources_job(spark, options.input, options.output, multiline=not options.single_line)
+    run = ingest.load_sources_job(spark, options.input, options.output)
     _show(run.read_table(ingest.PROFILE))
 
 
@@ -63,18 +66,37 @@ def cohort(spark: SparkSession, options: Options) -> None:
 
 def study(spark: SparkSession, options: Options) -> None:
     """Run the whole study on the source tables, or one of its stages."""
-    settings = _study(options), _searches(options)
-    run = run_study(spark, options.input, options.output, *settings, options.stage, resume=not options.restart)
+    settings = _study(options), FULL_SEARCHES, options.stage
+    run = run_study(spark, options.input, options.output, *settings, resume=not options.restart)
     if COMPARISON in run.schemas:
         _show(run.read_table(COMPARISON))
 
 
 def corrections(spark: SparkSession, options: Options) -> None:
     """Measure how each correction of the protocol changes the test metrics."""
-    effects = pin(correction_effects(SourceTables.read(spark, options.input), _searches(options)))
+    progress = search_progress(spark, options.output, resume=not options.restart)
+    effects = pin(correction_effects(SourceTables.read(spark, options.input), progress=progress))
     write_report(effects, f"{options.output}/corrections.csv", ["model", "correction"])
 
 
+def feature_file(spark: SparkSession, options: Options) -> None:
+    """Turn the source tables into a CSV cohort and a CSV feature file."""
+    feature_file_job(spark, options.input, options.output, _study(options))
+
+
+def refresh(spark: SparkSession, options: Options) -> None:
+    """Build the feature store in OUTPUT from the source tables, unless it is there, and apply one delivery."""
+    store = FeatureStore(SourceTables.read(spark, options.input), options.output)
+    store.load()
+    if options.delivery:
+        store.apply(Delivery.read(spark, options.delivery))
+
+
+def ablation(spark: SparkSession, options: Options) -> None:
+    """Measure what each group of a feature file's features adds to a logistic model."""
+    _show(ablation_job(read_feature_file(spark, options.input), feature_groups(), options.output).read_table(ABLATION))
+
+
 def describe(spark: SparkSession, options: Options) -> None:
     """Compare survivors and deaths in a feature file."""
     description_job(spark, options.input, options.output)
@@ -85,9 +107,16 @@ def prepare(spark: SparkSession, options: Options) -> None:
     training_sets_job(spark, options.input, options.output, _study(options))
 
 
+def search(spark: SparkSession, options: Options) -> None:
+    """Cross-validate all candidates of both tree models on the sets stored in OUTPUT."""
+    searches = FULL_SEARCHES["forest"], FULL_SEARCHES["boosted"]
+    run = tree_search_job(spark, options.output, searches, search_progress(spark, options.output, not options.restart))
+    _show(run.read_table(TREE_SEARCH).where("is_best"))
+
+
 def train(spark: SparkSession, options: Options) -> None:
     """Tune, save, evaluate and explain one model on the sets stored in OUTPUT."""
-    run = model_job(spark, options.output, _searches(options)[options.model], resume=not options.restart)
+    run = model_job(spark, options.output, FULL_SEARCHES[options.model], resume=not options.restart)
     _show(run.read_table(METRICS))
 
 
@@ -97,6 +126,12 @@ def score(spark: SparkSession, options: Options) -> None:
     write_stage(scores, options.output, "scores")
 
 
+def risk(spark: SparkSession, options: Options) -> None:
+    """Score every ICU stay in unlabelled source tables with the models that were saved as tables."""
+    models = saved_linear_model(spark, options.models), saved_tree_models(spark, options.models)
+    risk_job(SourceTables.read(spark, options.input, labelled=False), *models, options.output)
+
+
 def compare(spark: SparkSession, options: Options) -> None:
     """Compare the models in the table risk_scores: metrics, intervals, thresholds and calibration."""
     _show(score_log_job(spark, options.input, options.output).read_table(COMPARISON))
@@ -137,11 +172,10 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each sets ``run`` to its function."""
-    source, preset, search, restart = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, preset, restart = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     source.add_argument("--input", required=True, help="folder of tables, or the feature file")
     preset.add_argument("--preset", choices=PRESETS, default="as_published", help="use corrected for a real analysis")
     preset.add_argument("--neighbour-recall", type=float, help="oversample with approximate neighbours, e.g. 0.9")
-    search.add_argument("--tree-candidates", type=int, help="try only so many of the cheapest tree candidates")
     restart.add_argument("--restart", action="store_true", help="redo finished work too")
 
     parser = argparse.ArgumentParser(prog="wardlens", description="Cohort analytics and outcome prediction on Spark.")
@@ -154,17 +188,22 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(load, source).add_argument("--single-line", action="store_true", help="no field holds a line break")
+    add(load, source)
     add(check, source)
     add(merge_feed, source).add_argument("--batches", type=int, default=1, help="commit in so many steps")
     add(cohort, source, preset)
-    whole = add(study, source, preset, search, restart)
+    whole = add(study, source, preset, restart)
     whole.add_argument("--stage", choices=STAGES, help="run only this stage, afresh")
-    add(corrections, source, search)
+    add(corrections, source, restart)
+    add(feature_file, source, preset)
+    add(refresh, source).add_argument("--delivery", help="folder with new chartevents, labevents or stay_feed")
+    add(ablation, source)
     add(describe, source)
     add(prepare, source, preset)
-    add(train, search, restart).add_argument("model", choices=FULL_SEARCHES)
+    add(search, restart)
+    add(train, restart).add_argument("model", choices=FULL_SEARCHES)
     add(score, source).add_argument("--model-dir", required=True, help="such as <study output>/forest")
+    add(risk, source).add_argument("--models", required=True, help="folder with linear_terms and ensemble_trees")
     add(compare, source)
     add(export, source).add_argument("stage", choices=STAGES)
     one, queries = add(query, source), ready_made()
@@ -196,9 +235,5 @@ def _study(options: Options) -> Study:
     return replace(PRESETS[options.preset], neighbour_recall=options.neighbour_recall)
 
 
-def _searches(options: Options) -> Mapping[str, Search]:
-    return trial_searches(options.tree_candidates) if options.tree_candidates else FULL_SEARCHES
-
-
 def _show(summary: DataFrame) -> None:
     summary.show(100, truncate=False)

@@ -66,6 +66,12 @@ class Folds:
         if {row.label for row in classes if all(row.seen)} != {0, 1}:
             raise UnusableData("Cross-validation needs the classes 0 and 1 among the fitted rows of every fold.")
 
+    def sizes(self) -> list[list[int]]:
+        """For each fold, how many rows its model learns from and how many it is scored on."""
+        scored = (F.count_if((F.col("fold") == fold) & ~F.col("fit_only")) for fold in range(self.count))
+        both = (F.array(F.count_if(self.is_fitted(fold)), held_out) for fold, held_out in enumerate(scored))
+        return list(self.rows.agg(*both).first())
+
     def fitted(self, fold: int) -> DataFrame:
         """The rows that the fold's model learns from."""
         return self.rows.where(self.is_fitted(fold))

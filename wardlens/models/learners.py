@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, ClassVar
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardlens.cluster import concurrently, materialize
 from wardlens.errors import UnusableData
-from wardlens.functions.values import SEED, recode, sigmoid
+from wardlens.functions.values import SEED, recode, sigmoid, uniform
 from wardlens.functions.vectors import dot, from_matrix, to_matrix
 from wardlens.models import trees
 from wardlens.models.folds import Folds
@@ -36,6 +37,7 @@ from wardlens.operators.sampling import Counts, balanced_weights, class_counts
 from wardlens.sources.files import Location
 
 Settings = Mapping[str, Any]
+CrossValidator = Callable[[Sequence[Settings]], DataFrame]
 
 _RANKING_TOLERANCE = 1e-5
 
@@ -47,19 +49,21 @@ class Learner(ABC):
         name: What its models are called in reports and folders.
         inclusive: Whether a probability of exactly one half is a positive.
         shares_scans: Whether cross-validating candidates together is cheaper than one by one.
+        max_concurrent_fits: How many of its models a search holds in memory at once by default.
     """
 
     name: ClassVar[str]
     inclusive: ClassVar[bool]
     shares_scans: ClassVar[bool] = False
+    max_concurrent_fits: ClassVar[int] = 125
 
     @abstractmethod
     def fit(self, rows: DataFrame, settings: Settings) -> Any:
         """Fit one classifier."""
 
     @abstractmethod
-    def held_out_scores(self, folds: Folds, candidates: Sequence[Settings]) -> DataFrame:
-        """``candidate`` (its position), ``fold``, ``label`` and ``score`` of every fold's held-out rows."""
+    def cross_validator(self, folds: Folds) -> CrossValidator:
+        """A function from candidates to ``candidate`` (its position), ``fold``, ``label`` and held-out ``score``."""
 
     @abstractmethod
     def score(self, classifier: Any, rows: DataFrame) -> DataFrame:
@@ -82,6 +86,7 @@ class Learner(ABC):
         return 1.0
 
 
+@dataclass
 class LogisticLearner(Learner):
     """Class-balanced logistic regression; the settings are ``c`` and ``penalty``."""
 
@@ -92,7 +97,10 @@ class LogisticLearner(Learner):
     def fit(self, rows: DataFrame, settings: Settings) -> Solution:
         return fit_logistic(rows, [Problem(**settings)])[0]
 
-    def held_out_scores(self, folds: Folds, candidates: Sequence[Settings]) -> DataFrame:
+    def cross_validator(self, folds: Folds) -> CrossValidator:
+        return partial(self._held_out_scores, folds)
+
+    def _held_out_scores(self, folds: Folds, candidates: Sequence[Settings]) -> DataFrame:
         numbers = range(folds.count)
         problems = [Problem(**settings, subset=fold) for fold in numbers for settings in candidates]
         solutions = fit_logistic(folds.rows, problems, list(map(folds.is_fitted, numbers)), _RANKING_TOLERANCE)
@@ -135,32 +143,59 @@ class LogisticLearner(Learner):
         return dot(F.col("features"), classifier.coefficients) + classifier.intercept
 
 
+@dataclass
 class TreeLearner(Learner):
-    """An MLlib tree ensemble; the settings are parameters of its estimator, which rejects unknown ones."""
+    """An MLlib tree ensemble; the settings are parameters of its estimator, which rejects unknown ones.
+
+    Attributes:
+        max_fit_rows: If set, a fit learns from a repeatable sample of about so many of its labelled rows.
+            All rows are still scored.
+        size_setting: The setting that gives the number of trees.
+    """
+
+    max_fit_rows: int | None = None
 
     inclusive = True
     estimator: ClassVar[type]
     model: ClassVar[type]
+    size_setting: ClassVar[str]
     defaults: ClassVar[Settings] = {"seed": SEED}
 
     def fit(self, rows: DataFrame, settings: Settings) -> Any:
+        return self.fit_instances(self.instances(rows), settings)
+
+    def instances(self, rows: DataFrame) -> DataFrame:
+        """The labels, vectors and weights that MLlib learns from."""
         counts = class_counts(rows, "label")
         if set(counts) != {0, 1}:
             raise UnusableData(f"The {self.name} model needs the classes 0 and 1, but got the counts {counts}.")
+        if self.max_fit_rows and (share := self.max_fit_rows / sum(counts.values())) < 1:
+            rows = rows.where(uniform(rows.columns, "fit") < share)
         # Declaring the two classes saves MLlib a scan.
         label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-        vector, weight = array_to_vector("features").alias("_vector"), self._weights(counts).alias("weight")
-        estimator = self.estimator(featuresCol="_vector", weightCol="weight", **{**self.defaults, **settings})
-        return estimator.fit(rows.select(label, vector, weight))
+        return rows.select(label, array_to_vector("features").alias("_vector"), self._weights(counts).alias("weight"))
+
+    def fit_instances(self, instances: DataFrame, settings: Settings) -> Any:
+        """Fit one classifier to :meth:`instances`."""
+        return self.estimator(featuresCol="_vector", weightCol="weight", **{**self.defaults, **settings}).fit(instances)
 
-    def held_out_scores(self, folds: Folds, candidates: Sequence[Settings]) -> DataFrame:
-        def of_fit(candidate: int, fold: int) -> DataFrame:
-            scored = self.score(self.fit(folds.fitted(fold), candidates[candidate]), folds.held_out(fold))
+    def cross_validator(self, folds: Folds) -> CrossValidator:
+        def prepare(fold: int) -> DataFrame:
+            return materialize(self.instances(folds.fitted(fold)))
+
+        spark = folds.rows.sparkSession
+        prepared = concurrently(spark, [partial(prepare, fold) for fold in range(folds.count)])
+
+        def of_fit(candidate: int, settings: Settings, fold: int) -> DataFrame:
+            scored = self.score(self.fit_instances(prepared[fold], settings), folds.held_out(fold))
             # Stored scores let go of the fitted trees.
             return materialize(scored.selectExpr("fold", "label", f"{candidate} as candidate", "model_output as score"))
 
-        fits = itertools.product(range(len(candidates)), range(folds.count))
-        return stack(concurrently(folds.rows.sparkSession, [partial(of_fit, *fit) for fit in fits]))
+        def held_out_scores(candidates: Sequence[Settings]) -> DataFrame:
+            fits = itertools.product(enumerate(candidates), range(folds.count))
+            return stack(concurrently(spark, [partial(of_fit, *candidate, fold) for candidate, fold in fits]))
+
+        return held_out_scores
 
     def score(self, classifier: Any, rows: DataFrame) -> DataFrame:
         scored = classifier.transform(rows.withColumn("_vector", array_to_vector("features")))
@@ -188,10 +223,17 @@ class TreeLearner(Learner):
         """The prediction in the units of the leaves."""
 
 
+@dataclass
 class ForestLearner(TreeLearner):
-    """A random forest with balanced class weights."""
+    """A random forest with balanced class weights.
+
+    Deep trees grow with the rows and MLlib keeps a whole forest in one process, so both the rows of a fit and
+    the number of fits at once are bounded.
+    """
+
+    max_fit_rows: int | None = 100_000
 
-    name = trees.FOREST
+    name, size_setting, max_concurrent_fits = trees.FOREST, "numTrees", 10
     estimator, model = RandomForestClassifier, RandomForestClassificationModel
     # Without cached node ids, every task of every level receives the whole forest and walks it from the roots.
     defaults = {"seed": SEED, "cacheNodeIds": True}
@@ -210,7 +252,7 @@ class ForestLearner(TreeLearner):
 class BoostedLearner(TreeLearner):
     """Gradient-boosted trees under log loss, unweighted."""
 
-    name = trees.BOOSTED
+    name, size_setting = trees.BOOSTED, "maxIter"
     estimator, model = GBTClassifier, GBTClassificationModel
 
     def cost(self, settings: Settings) -> float:

@@ -9,18 +9,19 @@ import math
 import random
 import statistics
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.cluster import MAX_CONCURRENT_JOBS, concurrently, local_table
+from wardlens.cluster import concurrently, local_table, parallelism
 from wardlens.errors import UnusableData
 from wardlens.functions.values import SEED
 from wardlens.models.folds import Folds
 from wardlens.models.learners import Learner, Settings
 from wardlens.operators.metrics import ranking_areas, threshold_counts
+from wardlens.operators.relational import content_stamp
 from wardlens.sources.stages import Progress
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 Space = Mapping[str, Sequence[Any]]
 FoldScores = Sequence[float | None]
 
+CONCURRENT_FITS_SETTING = "spark.wardlens.concurrentFits"
+
 _SCORES = "params string, fold int, score double, mean_score double, is_best boolean"
 
 
@@ -51,6 +54,11 @@ class SearchResult:
     fold_scores: tuple[FoldScores, ...] = ()
     failure: str | None = None
 
+    @property
+    def mean_scores(self) -> list[float | None]:
+        """Each candidate's mean over the folds."""
+        return list(map(_mean, self.fold_scores))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate and fold, with the settings as JSON text."""
         rows = [
@@ -75,14 +83,11 @@ class Search:
     left_out: tuple[str, ...] = ()
     fallback: Settings | None = None
 
-    def cheapest(self, count: int) -> Search:
-        """The same search over only the ``count`` candidates that are quickest to fit."""
-        return replace(self, candidates=tuple(sorted(self.candidates, key=self.learner.cost)[:count]))
-
     def run(self, folds: Folds, progress: Progress | None = None) -> SearchResult:
         """Cross-validate all candidates; of equally good ones the first wins.
 
-        ``progress``, which must belong to these folds, lets a search that was stopped go on where it was.
+        ``progress`` stores each candidate's scores under a checksum of the folds' rows. A search that was stopped
+        goes on where it was, and scores from other data or settings are never taken.
         """
         for option in self.left_out:
             log.info("%s: left out of the search: %s", self.learner.name, option)
@@ -97,15 +102,24 @@ class Search:
         return result
 
     def _cross_validate(self, folds: Folds, progress: Progress | None) -> SearchResult:
-        def of_batch(batch: tuple[Settings, ...]) -> list[FoldScores]:
-            compute = partial(self._fold_scores, folds, batch)
-            return progress.step({"candidates": batch, "metric": self.metric}, compute) if progress else compute()
-
         folds.require_both_classes()
-        batches = [self.candidates] if self.learner.shares_scans else zip(self.candidates)
-        at_once = math.ceil(MAX_CONCURRENT_JOBS / folds.count)
-        found = concurrently(folds.rows.sparkSession, [partial(of_batch, batch) for batch in batches], at_once)
-        fold_scores = tuple(itertools.chain.from_iterable(found))
+        spark, score = folds.rows.sparkSession, self.learner.cross_validator(folds)
+        recipe = progress and {"folds": content_stamp(folds.rows), "learner": repr(self.learner), "metric": self.metric}
+
+        def of_batch(numbers: Sequence[int]) -> list[tuple[int, FoldScores]]:
+            batch = [self.candidates[number] for number in numbers]
+
+            def compute() -> list[FoldScores]:
+                return self._fold_scores(score(batch), len(batch), folds.count)
+
+            return list(zip(numbers, progress.step(recipe | {"candidates": batch}, compute) if progress else compute()))
+
+        # The longest fits start first, so that none of them runs alone at the end.
+        order = sorted(range(len(self.candidates)), key=lambda number: -self.learner.cost(self.candidates[number]))
+        batches = [order] if self.learner.shares_scans else zip(order)
+        at_once = math.ceil(self._concurrent_fits(spark) / folds.count)
+        found = concurrently(spark, [partial(of_batch, batch) for batch in batches], at_once)
+        fold_scores = tuple(scores for _, scores in sorted(itertools.chain.from_iterable(found)))
         means = list(map(_mean, fold_scores))
         if None in means:
             raise UnusableData("No fold holds out rows of both classes.")
@@ -113,11 +127,16 @@ class Search:
             log.info("%s: mean %s %.4f with %s", self.learner.name, self.metric, mean, settings)
         return SearchResult(self.candidates[means.index(max(means))], self.candidates, fold_scores)
 
-    def _fold_scores(self, folds: Folds, batch: Sequence[Settings]) -> list[FoldScores]:
+    def _concurrent_fits(self, spark: SparkSession) -> int:
+        """A fit mostly waits for its next small job, so by default there are two for each core of the cluster."""
+        default = min(2 * parallelism(spark), self.learner.max_concurrent_fits)
+        return int(spark.conf.get(CONCURRENT_FITS_SETTING, str(default)))
+
+    def _fold_scores(self, held_out: DataFrame, candidates: int, folds: int) -> list[FoldScores]:
         fit = ["candidate", "fold"]
-        areas = ranking_areas(threshold_counts(self.learner.held_out_scores(folds, batch), fit), fit).collect()
+        areas = ranking_areas(threshold_counts(held_out, fit), fit).collect()
         found = {(row.candidate, row.fold): row[self.metric] for row in areas}
-        return [[found.get((candidate, fold)) for fold in range(folds.count)] for candidate in range(len(batch))]
+        return [[found.get((candidate, fold)) for fold in range(folds)] for candidate in range(candidates)]
 
 
 def _mean(scores: FoldScores) -> float | None:

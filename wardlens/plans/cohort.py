@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,5 +99,5 @@ def cohort_job(
     def build(run: Run) -> None:
         concurrently(spark, [lambda: write_cohort(run), lambda: write_attrition(run)])
 
-    recipe = {"sources": table_stamps(spark, source_dir, inputs), "study": asdict(study)}
+    recipe = {"sources": table_stamps(spark, source_dir, inputs), **study.settings("min_stay_hours", "whole_first_stay")}
     return Stage(spark, out_dir, COHORT).produce(build, recipe, resume)

@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from wardlens.operators.events import (
     wide_columns,
     widen,
 )
-from wardlens.operators.relational import attach_blocks
+from wardlens.operators.relational import Join, attach_blocks, join_hot_keys
 from wardlens.plans.cohort import COHORT, one_row_per_stay
 from wardlens.plans.study import (
     ADMISSION,
@@ -44,6 +43,16 @@ from wardlens.sources.tables import SourceTables, table_stamps
 
 FEATURES = "features"
 
+_FEATURE_SETTINGS = (
+    "window_hours",
+    "body_size_hours",
+    "labs_in_time_order",
+    "true_temperature_units",
+    "true_lactate",
+    "earlier_admissions_only",
+    "three_digit_icd9",
+    "all_icd10_cancers",
+)
 _BODY_SIZE_COLUMNS = {concept: (concept, "first") for concept in concept_names(BODY_SIZE_ITEMS)}
 _CHAPTER_COLUMNS = {chapter: f"prev_dx_{chapter}_count" for chapter in CHAPTER_NAMES}
 
@@ -93,10 +102,10 @@ def lab_trends(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -
     return event_trends(results, [STAY, "itemid"], "charttime", "row_seq", "valuenum")
 
 
-def admissions_before(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+def admissions_before(stays: DataFrame, admissions: DataFrame, join: Join = join_hot_keys) -> DataFrame:
     """Each stay with its patient's admissions that began before it, its own marked ``is_current``."""
     index = stays.select(PATIENT, STAY, "intime", F.col(ADMISSION).alias("own_admission"))
-    return episodes_before(index, admissions, PATIENT, "intime", "admittime").select(
+    return episodes_before(index, admissions, PATIENT, "intime", "admittime", join).select(
         STAY,
         ADMISSION,
         "admittime",
@@ -129,9 +138,9 @@ def lab_block(cohort: DataFrame, sources: SourceTables, study: Study) -> DataFra
     return _lab_columns(sources.labevents, cohort, study)
 
 
-def history_block(cohort: DataFrame, sources: SourceTables, study: Study) -> DataFrame:
+def history_block(cohort: DataFrame, sources: SourceTables, study: Study, join: Join = join_hot_keys) -> DataFrame:
     """The matrix's diagnosis counts by chapter."""
-    return _chapter_counts(cohort, sources.admissions, sources.diagnoses_icd, study)
+    return _chapter_counts(cohort, sources.admissions, sources.diagnoses_icd, study, join)
 
 
 BLOCKS = (demographic_block, chart_block, lab_block, history_block)
@@ -147,6 +156,22 @@ def feature_matrix(cohort: DataFrame, sources: SourceTables, study: Study = AS_P
     return assemble_features(cohort, (block(cohort, sources, study) for block in BLOCKS))
 
 
+def feature_groups(study: Study = AS_PUBLISHED) -> dict[str, list[str]]:
+    """The names of the matrix's features, by what they describe."""
+    return {
+        "demographics": ["gender_numeric", "age"],
+        "bmi": ["bmi"],
+        "vitals": list(_vital_columns(study)),
+        "labs": list(_lab_statistics(study)),
+        "history": ["prev_dx_count_total", *_CHAPTER_COLUMNS.values(), "has_previous_admission_with_dx"],
+    }
+
+
+def feature_names(study: Study = AS_PUBLISHED) -> list[str]:
+    """The names of all the matrix's features."""
+    return [name for names in feature_groups(study).values() for name in names]
+
+
 def features_job(
     spark: SparkSession, source_dir: str, out_dir: str, study: Study = AS_PUBLISHED, resume: bool = False
 ) -> Run:
@@ -158,7 +183,7 @@ def features_job(
         run.write_table(FEATURES, feature_matrix(cohort, SourceTables.read(spark, source_dir), study))
 
     sources = table_stamps(spark, source_dir, STUDY_TABLES)
-    recipe = {"sources": sources, "cohort": cohort_run.path, "study": asdict(study)}
+    recipe = {"sources": sources, "cohort": cohort_run.path, **study.settings(*_FEATURE_SETTINGS)}
     return Stage(spark, out_dir, FEATURES).produce(build, recipe, resume)
 
 
@@ -166,6 +191,10 @@ def _vital_columns(study: Study) -> dict[str, tuple[str, str]]:
     return wide_columns(concept_names(study.vital_items), BASIC_STATISTICS)
 
 
+def _lab_statistics(study: Study) -> dict[str, tuple[str, str]]:
+    return wide_columns(concept_names(study.lab_items), BASIC_STATISTICS + TREND_STATISTICS)
+
+
 def _chart_summary(chart: DataFrame, cohort: DataFrame, study: Study, items: Sequence[Item]) -> DataFrame:
     """Body sizes and vitals per stay and concept, from one scan and one join of the largest table.
 
@@ -197,14 +226,15 @@ def _with_bmi(sizes: DataFrame) -> DataFrame:
 def _lab_columns(labs: DataFrame, cohort: DataFrame, study: Study) -> DataFrame:
     results = early_labs(map_concepts(labs, study.lab_items), cohort, study)
     order = time_order("charttime", "row_seq") if study.labs_in_time_order else F.col("row_seq")
-    columns = wide_columns(concept_names(study.lab_items), BASIC_STATISTICS + TREND_STATISTICS)
-    return widen(summarize_events(results, [STAY, "concept"], "value", order), STAY, "concept", columns)
+    return widen(summarize_events(results, [STAY, "concept"], "value", order), STAY, "concept", _lab_statistics(study))
 
 
-def _chapter_counts(cohort: DataFrame, admissions: DataFrame, diagnoses: DataFrame, study: Study) -> DataFrame:
+def _chapter_counts(
+    cohort: DataFrame, admissions: DataFrame, diagnoses: DataFrame, study: Study, join: Join = join_hot_keys
+) -> DataFrame:
     """Diagnoses are counted per admission before they meet the stays, so none is shuffled singly."""
     chapter = icd_chapter("icd_code", "icd_version", study.three_digit_icd9, study.all_icd10_cancers)
-    history = admissions_before(cohort, admissions)
+    history = admissions_before(cohort, admissions, join)
     if study.earlier_admissions_only:
         history = history.where(~F.col("is_current"))
     counted = history.join(category_counts(diagnoses, ADMISSION, chapter, _CHAPTER_COLUMNS), ADMISSION)

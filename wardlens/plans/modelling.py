@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cluster import concurrently
+from wardlens.cluster import concurrently, local_table
 from wardlens.models.attribution import top_features
 from wardlens.models.learners import LOGISTIC, Learner, Settings
 from wardlens.models.risk_model import RiskModel
@@ -17,11 +19,23 @@ from wardlens.operators.sampling import TEST
 from wardlens.plans.evaluation import six_metrics
 from wardlens.plans.study import LABEL, STAY
 from wardlens.plans.training_sets import SETS, TrainingSets
+from wardlens.sources.files import Location
 from wardlens.sources.stages import Progress, Run, Stage
 
 PREDICTIONS, METRICS, SHAPLEY_VALUES = "predictions", "metrics", "shapley_values"
+TREE_SEARCH = "tree_search"
 TOP_COEFFICIENTS = 10
 
+_FITS = (
+    "model string, candidate int, fold int, params string, n_trees int, n_train bigint, n_valid bigint, "
+    "auc_roc double, mean_score double, is_best boolean"
+)
+
+
+def search_progress(spark: SparkSession, folder: str | Location, resume: bool = True) -> Progress:
+    """Where the jobs that write to ``folder`` keep the scores of their finished candidates."""
+    return Progress(Location(spark, folder) / "searches", resume)
+
 
 def fit_on_train(sets: TrainingSets, learner: Learner, settings: Settings) -> RiskModel:
     """One model of the whole train set."""
@@ -42,7 +56,9 @@ def write_explanation(run: Run, model: RiskModel, rows: DataFrame) -> DataFrame:
     return values
 
 
-def model_job(spark: SparkSession, out_dir: str, search: Search, resume: bool = False) -> Run:
+def model_job(
+    spark: SparkSession, out_dir: str, search: Search, resume: bool = False, progress: Progress | None = None
+) -> Run:
     """Run ``search`` on the sets stored in ``out_dir``, and store the winner under the learner's name.
 
     Tables: ``predictions`` for every stay; for the test stays ``metrics``, ``roc_curve``,
@@ -50,6 +66,7 @@ def model_job(spark: SparkSession, out_dir: str, search: Search, resume: bool =
     ``class_report``, ``top_features`` and, for a logistic model, ``coefficients``.
 
     With ``resume``, candidates that an earlier run has cross-validated on the same sets are not fitted again.
+    ``progress`` keeps their scores somewhere else than in ``out_dir``.
     """
     sets_run = Stage(spark, out_dir, SETS).require()
     learner = search.learner
@@ -57,7 +74,7 @@ def model_job(spark: SparkSession, out_dir: str, search: Search, resume: bool =
 
     def build(run: Run) -> None:
         sets = TrainingSets.read(sets_run)
-        result = search.run(sets.folds(), Progress(stage.folder / f"searches/{sets_run.folder.name}", resume))
+        result = search.run(sets.folds(), progress or search_progress(spark, out_dir, resume))
         run.facts.update(left_out=search.left_out, tuning_failure=result.failure)
         model = fit_on_train(sets, learner, result.best).write(run)
         writes = [
@@ -71,10 +88,39 @@ def model_job(spark: SparkSession, out_dir: str, search: Search, resume: bool =
             writes.append(partial(run.write_report, "coefficients", largest, ["abs_rank"]))
         concurrently(spark, writes)
 
-    recipe = {"sets": sets_run.path, "candidates": search.candidates, "metric": search.metric}
+    recipe = {"sets": sets_run.path, "learner": repr(learner), "candidates": search.candidates, "metric": search.metric}
     return stage.produce(build, recipe, resume)
 
 
+def tree_search_job(
+    spark: SparkSession, out_dir: str, searches: Sequence[Search], progress: Progress | None = None
+) -> Run:
+    """Cross-validate tree models on the sets stored in ``out_dir``, and store every fit's score as ``tree_search``.
+
+    Nothing is refitted. Finished candidates are kept, for this job after a stop and for a later :func:`model_job`.
+    """
+    sets_run = Stage(spark, out_dir, SETS).require()
+    folds, progress = TrainingSets.read(sets_run).folds(), progress or search_progress(spark, out_dir)
+    sizes = folds.sizes()
+
+    def fits(search: Search) -> list[tuple]:
+        result, learner = search.run(folds, progress), search.learner
+        return [
+            (learner.name, number + 1, fold, json.dumps(settings), settings[learner.size_setting], *sizes[fold])
+            + (score, result.mean_scores[number], settings == result.best)
+            for number, settings in enumerate(result.candidates)
+            for fold, score in enumerate(result.fold_scores[number])
+        ]
+
+    def build(run: Run) -> None:
+        rows = sum(concurrently(spark, [partial(fits, search) for search in searches]), [])
+        table = run.write_table(TREE_SEARCH, local_table(spark, _FITS, rows).coalesce(1))
+        run.write_report(TREE_SEARCH, table, ["model", "candidate", "fold"])
+        run.facts["left_out"] = {search.learner.name: search.left_out for search in searches}
+
+    return Stage(spark, out_dir, TREE_SEARCH).produce(build, {"sets": sets_run.path})
+
+
 def _write_evaluation(run: Run, model: RiskModel, sets: TrainingSets) -> None:
     scored = model.score_prepared(sets.real()).select(STAY, LABEL, "split", "probability", "predicted")
     test, by_model = held_out_test(run.write_table(PREDICTIONS, scored), model.learner.name), ["model"]

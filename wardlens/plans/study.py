@@ -97,6 +97,10 @@ class Study:
     oversample_in_folds: bool = False
     neighbour_recall: float | None = None
 
+    def settings(self, *names: str) -> dict[str, object]:
+        """The named settings, for the recipe of a stage that reads no others."""
+        return {name: getattr(self, name) for name in names}
+
     @property
     def vital_items(self) -> tuple[Item, ...]:
         """The charted vital signs."""
@@ -189,11 +193,3 @@ FULL_SEARCHES: Mapping[str, Search] = {
         left_out=("least loss reduction of a split", "least Hessian weight of a child"),
     ),
 }
-
-
-def trial_searches(tree_candidates: int = 2) -> dict[str, Search]:
-    """:data:`FULL_SEARCHES` for a trial run: the whole logistic grid, but only the cheapest tree candidates."""
-    return {
-        name: search if search.learner is LOGISTIC else search.cheapest(tree_candidates)
-        for name, search in FULL_SEARCHES.items()
-    }

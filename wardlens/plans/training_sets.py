@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from wardlens.operators.relational import stack
 from wardlens.operators.sampling import SPLITS, TRAIN, class_balance, stratified_split
 from wardlens.plans.description import model_features
 from wardlens.plans.study import AS_PUBLISHED, LABEL, STAY, Study
+from wardlens.sources.files import Location
 from wardlens.sources.schemas import require_columns
 from wardlens.sources.stages import Run, Stage, write_stage
 from wardlens.sources.tables import read_feature_file
@@ -134,7 +135,9 @@ def training_sets_job(
         report_missing = partial(run.write_report, "missingness", missingness(matrix, features), ["place"])
         concurrently(spark, [partial(write_sets, run), report_missing])
 
-    return Stage(spark, out_dir, SETS).produce(build, {"features": str(feature_file), "study": asdict(study)}, resume)
+    recipe = {"features": str(feature_file), "stamp": Location(spark, feature_file).stamp()}
+    settings = study.settings("prepare_on_train", "oversample_in_folds", "neighbour_recall")
+    return Stage(spark, out_dir, SETS).produce(build, recipe | settings, resume)
 
 
 def _check_complete(prepared: DataFrame) -> None:

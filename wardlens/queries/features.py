@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from wardlens.cluster import materialize
 from wardlens.functions.icd import icd_chapter
 from wardlens.operators.preparation import Preparation
+from wardlens.operators.relational import join_many_to_many
 from wardlens.plans import features
 from wardlens.plans.description import model_features, to_nine_decimals
+from wardlens.plans.series import hourly_series
 from wardlens.plans.study import ADMISSION, AS_PUBLISHED, CORRECTED, LABEL, STAY, Study
 from wardlens.queries.inputs import cohort_stays, labelled_stays
 from wardlens.sources.schemas import ADMISSIONS, CHARTEVENTS, DIAGNOSES, ICUSTAYS, LABEVENTS, PATIENTS
@@ -52,6 +54,12 @@ def lab_trends_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.drop("start_order", "end_order")
 
 
+def hourly_measurement_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort stay's vital signs and laboratory tests hour by hour, with the latest value carried forward."""
+    chart, labs = read_table(spark, data_dir, CHARTEVENTS), read_table(spark, data_dir, LABEVENTS)
+    return hourly_series(chart, labs, materialize(cohort_stays(spark, data_dir, CORRECTED)))
+
+
 def diagnosis_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosis with its disease chapter."""
     return read_table(spark, data_dir, DIAGNOSES).withColumn("chapter", icd_chapter("icd_code", "icd_version"))
@@ -69,7 +77,8 @@ def history_features_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ICU stay, the admissions that began before it, with their numbers of diagnoses."""
-    earlier = features.admissions_before(read_table(spark, data_dir, ICUSTAYS), read_table(spark, data_dir, ADMISSIONS))
+    stays, admissions = read_table(spark, data_dir, ICUSTAYS), read_table(spark, data_dir, ADMISSIONS)
+    earlier = features.admissions_before(stays, admissions, join_many_to_many)
     counts = read_table(spark, data_dir, DIAGNOSES).groupBy(ADMISSION).count()
     n_diagnoses = F.coalesce("count", F.lit(0)).alias("n_diagnoses")
     return earlier.join(counts, ADMISSION, "left").select(*earlier.columns, n_diagnoses)

@@ -1,8 +1,10 @@
 """DuckDB SQL that states the results of :mod:`wardlens.queries.features`."""
 
 from wardlens.functions.icd import CHAPTER_NAMES, CHAPTERS
+from wardlens.plans.features import feature_names
 from wardlens.plans.study import AS_PUBLISHED, CORRECTED, Study
 from wardlens.queries.cohort_sql import COHORT_TABLES
+from wardlens.queries.events_sql import CANONICAL_MEASUREMENTS_SQL
 from wardlens.queries.preparation_sql import PREPARED_TABLES
 
 _BASIC = {"mean": "avg(value)", "min": "min(value)", "max": "max(value)", "std": "stddev_samp(value)"}
@@ -116,18 +118,28 @@ def _history(study: Study) -> str:
     """
 
 
-def _matrix(study: Study) -> str:
+def matrix_of(study: Study, tables: str = COHORT_TABLES) -> str:
+    """The feature matrix of the cohort, with the deaths, that the common table expressions ``tables`` define."""
     blocks = "\n".join(
         f"LEFT JOIN ({block(study)}) USING (subject_id, hadm_id, stay_id)"
         for block in (_demographics, _bmi, _vitals, _labs, _history)
     )
     return f"""
-    WITH {COHORT_TABLES}
+    WITH {tables}
     SELECT * EXCLUDE (height_cm, weight_kg), (deathtime IS NOT NULL)::INT AS mortality
     FROM {_cohort(study)} LEFT JOIN deaths USING (subject_id, hadm_id, stay_id) {blocks}
     """
 
 
+def cells_of(matrix: str) -> str:
+    """A feature matrix with one row per stay and feature."""
+    values = ", ".join(f"{name}::DOUBLE AS {name}" for name in feature_names())
+    return f"""
+    SELECT * FROM (SELECT stay_id, subject_id, mortality, {values} FROM ({matrix}))
+    UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(feature_names())}))
+    """
+
+
 DEMOGRAPHICS_SQL = f"WITH {COHORT_TABLES} {_demographics(AS_PUBLISHED)}"
 BMI_SQL = f"WITH {COHORT_TABLES} {_bmi(AS_PUBLISHED)}"
 VITAL_FEATURES_SQL = f"WITH {COHORT_TABLES} {_vitals(AS_PUBLISHED)}"
@@ -135,8 +147,8 @@ LAB_FEATURES_SQL = f"WITH {COHORT_TABLES} {_labs(AS_PUBLISHED)}"
 DIAGNOSIS_CHAPTERS_SQL = _chapters(AS_PUBLISHED)
 HISTORY_SQL = f"WITH {COHORT_TABLES} {_history(AS_PUBLISHED)}"
 CORRECTED_HISTORY_SQL = f"WITH {COHORT_TABLES} {_history(CORRECTED)}"
-FEATURE_MATRIX_SQL = _matrix(AS_PUBLISHED)
-CORRECTED_FEATURE_MATRIX_SQL = _matrix(CORRECTED)
+FEATURE_MATRIX_SQL = matrix_of(AS_PUBLISHED)
+CORRECTED_FEATURE_MATRIX_SQL = matrix_of(CORRECTED)
 
 # A common table expression: the feature matrix with one row per stay and feature, to nine decimals.
 MATRIX_CELLS = f"""
@@ -183,3 +195,26 @@ SELECT stay_id, a.hadm_id, admittime, a.hadm_id = s.hadm_id AS is_current,
        (SELECT count(*) FROM diagnoses_icd d WHERE d.hadm_id = a.hadm_id) AS n_diagnoses
 FROM icustays s JOIN admissions a USING (subject_id) WHERE admittime < intime
 """
+
+HOURLY_SERIES_SQL = f"""
+WITH {COHORT_TABLES},
+readings AS (
+    SELECT *, (epoch_us(charttime) - epoch_us(intime)) / 3600e6 AS hours, least(floor(hours), 5) AS own_hour FROM (
+        SELECT stay_id, intime, concept AS measurement, charttime, row_seq, canonical_value AS value
+        FROM ({CANONICAL_MEASUREMENTS_SQL}) JOIN chartevents USING (row_seq, stay_id, charttime)
+        JOIN corrected_cohort USING (subject_id, hadm_id, stay_id)
+        UNION ALL
+        SELECT stay_id, intime, {_concept(CORRECTED.lab_items)}, charttime, row_seq, valuenum
+        FROM labevents JOIN corrected_cohort USING (subject_id, hadm_id) WHERE isfinite(valuenum)
+    ) WHERE charttime BETWEEN intime AND intime + INTERVAL 6 HOUR
+),
+grid AS (
+    SELECT stay_id, measurement, hour_no::INT AS hour_no FROM corrected_cohort, range(6) hours(hour_no),
+    unnest({sorted({item.concept for item in CORRECTED.vital_items + CORRECTED.lab_items})}) names(measurement)
+)
+SELECT g.stay_id, g.measurement, hour_no, count(value) FILTER (own_hour = hour_no) AS n_values,
+       avg(value) FILTER (own_hour = hour_no) AS mean_value, arg_max(value, (charttime, row_seq)) AS latest_value,
+       hour_no + 1 - max(hours) AS hours_since
+FROM grid g LEFT JOIN readings r ON r.stay_id = g.stay_id AND r.measurement = g.measurement AND own_hour <= hour_no
+GROUP BY 1, 2, 3
+"""

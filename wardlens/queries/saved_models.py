@@ -13,11 +13,12 @@ from wardlens.models.trees import TreeEnsembles
 from wardlens.operators.relational import stack
 from wardlens.plans.evaluation import six_metrics
 from wardlens.plans.modelling import SHAPLEY_VALUES
+from wardlens.plans.scoring import RISKS, risk_job
 from wardlens.plans.study import LABEL, SAVED_MODEL_INTERCEPT, STAY
 from wardlens.queries.inputs import registry
 from wardlens.sources.schemas import ENSEMBLE_TREES, LINEAR_TERMS, REGISTRY_FEATURES
 from wardlens.sources.stages import write_stage
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import SourceTables, read_table
 
 
 def saved_linear_model(spark: SparkSession, data_dir: str) -> LinearModel:
@@ -40,6 +41,13 @@ def tree_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_tree_models(spark, data_dir).score(registry(spark, data_dir), [STAY])
 
 
+def stay_risk_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ICU stay's risk under the three saved models, straight from the unlabelled hospital records."""
+    records = SourceTables.read(spark, data_dir, labelled=False)
+    models = saved_linear_model(spark, data_dir), saved_tree_models(spark, data_dir)
+    return risk_job(records, *models, scratch_folder(spark, "risks")).read_table(RISKS)
+
+
 def linear_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's log-odds under the logistic model, attributed to its features."""
     return saved_linear_model(spark, data_dir).shapley_values(registry(spark, data_dir), [STAY]).drop("value")

@@ -1,7 +1,10 @@
 """DuckDB SQL that states the results of :mod:`wardlens.queries.saved_models`, bar tree Shapley values."""
 
+from wardlens.plans.study import CORRECTED
 from wardlens.queries.evaluation_sql import SIX_METRIC_COLUMNS, metric_tables
+from wardlens.queries.features_sql import matrix_of
 from wardlens.queries.preparation_sql import REGISTRY_CELLS
+from wardlens.sources.schemas import REGISTRY_FEATURES
 
 _LINEAR = f"""
 WITH {REGISTRY_CELLS},
@@ -57,3 +60,25 @@ scored AS (
 ), {metric_tables("model")}
 SELECT model, n, {SIX_METRIC_COLUMNS} FROM metrics
 """
+
+_ALL_STAYS_UNLABELLED = """
+corrected_cohort AS (SELECT * FROM icustays WHERE intime IS NOT NULL),
+deaths AS (SELECT subject_id, hadm_id, stay_id, NULL AS deathtime FROM icustays)
+"""
+_AS_IN_THE_REGISTRY = ", ".join(
+    f"round({name}{' * 9 / 5 + 32' if name == 'temperature_mean' else ''}, 9) AS {name}" for name in REGISTRY_FEATURES
+)
+
+# The hospital's own stays stand in for the registry, so that the two ways of scoring above apply to them.
+STAY_RISKS_SQL = f"""
+WITH registry_stays AS MATERIALIZED (
+    SELECT stay_id, subject_id, hadm_id, first_careunit, intime, 0 AS los_hours, mortality, {_AS_IN_THE_REGISTRY}
+    FROM ({matrix_of(CORRECTED, _ALL_STAYS_UNLABELLED)})
+),
+scores AS (
+    SELECT 'logistic' AS model, stay_id, probability, predicted FROM ({LINEAR_SCORES_SQL})
+    UNION ALL SELECT model, stay_id, probability, predicted FROM ({TREE_SCORES_SQL})
+)
+SELECT scores.*, subject_id, {" + ".join(f"({name} IS NULL)::INT" for name in REGISTRY_FEATURES)} AS n_missing
+FROM scores JOIN registry_stays USING (stay_id)
+"""

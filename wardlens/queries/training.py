@@ -1,7 +1,8 @@
 """Fitting and tuning models, and the whole study.
 
-Queries that tune tree models are trial runs: they cross-validate the cheapest few of the 25 drawn
-candidates (see :func:`trial_searches`). The jobs that they call try all 25 by default, which takes hours.
+Queries that tune a tree model cross-validate all its 25 candidates on five folds. MLlib runs one Spark job per
+tree level, so that is slow even on small data. Finished candidates are kept while the process lives, and a query
+that meets the very same folds again does not refit them.
 """
 
 from __future__ import annotations
@@ -12,20 +13,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cluster import concurrently, scratch_folder
+from wardlens.cluster import concurrently, materialize, process_folder, scratch_folder
 from wardlens.models.folds import Folds, assign_folds, training_rows
 from wardlens.models.learners import BOOSTED, FOREST, LEARNERS, LOGISTIC, Learner
 from wardlens.models.risk_model import RiskModel
 from wardlens.operators.relational import stack
 from wardlens.operators.sampling import TEST
+from wardlens.plans.ablation import ABLATION, ablation_job
 from wardlens.plans.corrections import correction_effects
 from wardlens.plans.end_to_end import COMPARISON, run_study
 from wardlens.plans.evaluation import cross_validate_without_leaks
-from wardlens.plans.modelling import PREDICTIONS, SHAPLEY_VALUES, fit_on_train, model_job, write_explanation
-from wardlens.plans.study import AS_PUBLISHED, CORRECTED, FULL_SEARCHES, LABEL, STAY, UNTUNED_SETTINGS, trial_searches
+from wardlens.plans.features import feature_groups
+from wardlens.plans.modelling import (
+    PREDICTIONS,
+    SHAPLEY_VALUES,
+    TREE_SEARCH,
+    fit_on_train,
+    model_job,
+    search_progress,
+    tree_search_job,
+    write_explanation,
+)
+from wardlens.plans.study import AS_PUBLISHED, CORRECTED, FULL_SEARCHES, LABEL, STAY, UNTUNED_SETTINGS, Study
 from wardlens.plans.training_sets import TrainingSets, prepared_splits, training_sets_job
+from wardlens.queries.features import feature_matrix_corrected
 from wardlens.queries.inputs import registry, registry_file, standardized_registry
-from wardlens.sources.stages import Stage
+from wardlens.sources.stages import Progress, Stage
 from wardlens.sources.tables import SourceTables
 
 
@@ -102,32 +115,52 @@ def logistic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stay scored by the random forest that a trial search chose, with its settings."""
+    """Every stay scored by the best of 25 random forests, with its settings."""
     predictions, settings = _model_job(spark, data_dir, FOREST)
     return predictions.withColumn("params", F.lit(json.dumps(settings)))
 
 
 def boosted_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stay scored by the boosted model that a trial search chose, with its settings."""
+    """Every stay scored by the best of 25 boosted models, with its settings."""
     predictions, settings = _model_job(spark, data_dir, BOOSTED)
     return predictions.withColumn("params", F.lit(json.dumps(settings)))
 
 
 def study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models' test metrics from a trial run of the whole study as published."""
-    run = run_study(spark, data_dir, scratch_folder(spark, "study"), AS_PUBLISHED, trial_searches())
-    return run.read_table(COMPARISON)
+    """The three models' test metrics from the whole study as published."""
+    return _study(spark, data_dir, AS_PUBLISHED)
 
 
 def study_end_to_end_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models' test metrics from a trial run of the whole study without its leaks."""
-    run = run_study(spark, data_dir, scratch_folder(spark, "study"), CORRECTED, trial_searches())
-    return run.read_table(COMPARISON).drop("n_features")
+    """The three models' test metrics from the whole study without its leaks."""
+    return _study(spark, data_dir, CORRECTED).drop("n_features")
 
 
 def leak_effect_on_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each correction on its own changes the three models' test metrics; only the logistic one is tuned."""
-    return correction_effects(SourceTables.read(spark, data_dir), trial_searches(tree_candidates=1))
+    """How each correction on its own changes the three tuned models' test metrics."""
+    return correction_effects(SourceTables.read(spark, data_dir), FULL_SEARCHES, progress=_progress(spark))
+
+
+def tree_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC area of all 25 forests and 25 boosted models on each of five folds, and the two winners."""
+    out_dir, searches = scratch_folder(spark, "search"), [FULL_SEARCHES[FOREST.name], FULL_SEARCHES[BOOSTED.name]]
+    training_sets_job(spark, registry_file(spark, data_dir), out_dir)
+    return tree_search_job(spark, out_dir, searches, _progress(spark)).read_table(TREE_SEARCH)
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test ROC area a logistic model loses without each group of features."""
+    matrix = materialize(feature_matrix_corrected(spark, data_dir))
+    return ablation_job(matrix, feature_groups(CORRECTED), scratch_folder(spark, "ablation")).read_table(ABLATION)
+
+
+def _progress(spark: SparkSession) -> Progress:
+    return search_progress(spark, process_folder(spark))
+
+
+def _study(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    run = run_study(spark, data_dir, scratch_folder(spark, "study"), study, FULL_SEARCHES, progress=_progress(spark))
+    return run.read_table(COMPARISON)
 
 
 def _coefficients(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -149,5 +182,5 @@ def _untuned_predictions(spark: SparkSession, data_dir: str, learner: Learner) -
 def _model_job(spark: SparkSession, data_dir: str, learner: Learner) -> tuple[DataFrame, dict]:
     out_dir = scratch_folder(spark, learner.name)
     training_sets_job(spark, registry_file(spark, data_dir), out_dir)
-    run = model_job(spark, out_dir, trial_searches()[learner.name])
+    run = model_job(spark, out_dir, FULL_SEARCHES[learner.name], progress=_progress(spark))
     return run.read_table(PREDICTIONS), run.facts["settings"]
