@@ -60,7 +60,8 @@ def test_the_packed_ids_are_those_of_the_mix(results):
     assert set(Counter(mixed).values()) == {1, 2}
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     expected = Counter((row.doc_id, token) for row in mixed for token in [*tokenizer.encode(row.text).ids, 2])
-    assert Counter((row.doc_id, token) for row in pieces for token in np.frombuffer(row.ids, "<u4").tolist()) == expected
+    found = Counter((row.doc_id, token) for row in pieces for token in np.frombuffer(row.ids, "<u4").tolist())
+    assert found == expected
 
 
 def test_a_second_run_keeps_the_finished_stages(spark, folder):

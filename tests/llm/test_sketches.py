@@ -21,7 +21,7 @@ def estimates(spark, pairs):
 
 
 def test_small_sets_are_measured_exactly(spark):
-    pairs = [(numbered(0, 24), numbered(10, 44)), ("Two  words", "two\nwords"), (None, ""), ("a", " "), ("x " * 99, "y")]
+    pairs = [(numbered(0, 24), numbered(10, 44)), ("Two  words", "two\nwords"), (None, ""), ("a", " "), ("x " * 9, "y")]
     assert estimates(spark, pairs) == [(10 / 40, 10 / 20, 20), (1, 1, 1), (1, 1, 0), (0, 0, 1), (0, 0, 1)]
 
 

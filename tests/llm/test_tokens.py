@@ -18,7 +18,7 @@ from wardlens.llm.queries import paragraph_token_counts, read
 from wardlens.llm.token_counts import RULES, count_field_tokens, count_section_tokens, paragraphs
 from wardlens.llm.tokenizer import Encoder, default_tokenizer_file
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "the", "é", "😀", "—", "'s", "42", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u2003\x85\x1cé😀—", "the", "'s", "42", "<|endoftext|>"]
 SECTIONED = "doc_id long, text string, spans array<struct<name: string, start: long, length: long>>"
 
 
