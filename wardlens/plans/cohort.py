@@ -99,5 +99,6 @@ def cohort_job(
     def build(run: Run) -> None:
         concurrently(spark, [lambda: write_cohort(run), lambda: write_attrition(run)])
 
-    recipe = {"sources": table_stamps(spark, source_dir, inputs), **study.settings("min_stay_hours", "whole_first_stay")}
+    settings = study.settings("min_stay_hours", "whole_first_stay")
+    recipe = {"sources": table_stamps(spark, source_dir, inputs), **settings}
     return Stage(spark, out_dir, COHORT).produce(build, recipe, resume)
