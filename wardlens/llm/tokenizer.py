@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -27,6 +28,7 @@ _SPACE = 0x20
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
+_MEMORY_BYTES = 64 << 20
 
 
 def default_tokenizer_file() -> str:
@@ -47,7 +49,8 @@ class Encoder:
     """Gives the ids and offsets of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
     A byte-level BPE always starts a new token at a space before a word, and encodes what follows the same way
-    in any context. For such a file each distinct word of a batch is therefore encoded only once.
+    in any context. For such a file each distinct word is therefore encoded only once, and remembered from
+    batch to batch in a bounded memory.
     """
 
     def __init__(self, definition: str):
@@ -55,6 +58,7 @@ class Encoder:
         settings = json.loads(definition)
         self._added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._by_word = _encodes_words_apart(settings)
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
@@ -65,7 +69,7 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_utf8(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._recall(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def spans(self, texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,6 +109,16 @@ class Encoder:
         starts[spaces] = opens_word[data[1:][spaces]]
         return starts
 
+    def _recall(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct words. A full memory keeps its older half, which the common words have entered."""
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places, new = np.where(is_new, len(self._known) + is_new.cumsum() - 1, places), words.filter(is_new)
+        learned = pa.table({"word": new, "ids": self._encode_words(new)})
+        known = pa.concat_tables([self._known, learned]).combine_chunks()
+        self._known = known if known.nbytes < _MEMORY_BYTES else known.slice(0, len(known) // 2)
+        return known["ids"].take(places).combine_chunks()
+
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Words are encoded in runs, which is quicker than singly, and told apart again by their bytes."""
         data, offsets = utf8(words)
