@@ -14,7 +14,7 @@ GAP_DECAY = 0.6
 SQUARINGS = 3
 
 _BEGIN, _END = 2, 3
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 256
 
 
 class LandmarkKernel:
@@ -37,12 +37,15 @@ class LandmarkKernel:
         for _, symbols in groups:
             known[self._pairs(symbols)] = True
         self._pair_numbers = (known.cumsum() * known).astype(np.int32)
-        self._basis = np.zeros((known.sum() + 1, len(landmarks)), np.float32)
+        self._basis = np.zeros((known.sum() + 1, len(landmarks)))
         for rows, symbols in groups:
             self._basis[:, rows] = self._unit_features(symbols).T
 
     def similarities(self, words: pa.StringArray, mix: np.ndarray | None = None) -> np.ndarray:
-        """The kernel of each word with each landmark, or only the product of that matrix with ``mix``."""
+        """The kernel of each word with each landmark, or only the product of that matrix with ``mix``.
+
+        It is computed in double and returned in single precision, so it does not depend on the other words.
+        """
         result = np.empty((len(words), *(self._basis if mix is None else mix).shape[1:]), np.float32)
         for rows, symbols in _by_length(words):
             kernel = self._unit_features(symbols) @ self._basis
@@ -71,7 +74,7 @@ class LandmarkKernel:
         norms = np.sqrt(np.einsum("wij,wij->w", weights @ same, same @ weights))
         cells = self._pair_numbers[self._pairs(symbols)] + width * np.arange(count)[:, None]
         shares = weights[np.triu_indices(length, 1)] / norms[:, None]
-        return np.bincount(cells.ravel(), shares.ravel(), count * width).reshape(count, width).astype(np.float32)
+        return np.bincount(cells.ravel(), shares.ravel(), count * width).reshape(count, width)
 
 
 def _by_length(words: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
