@@ -73,3 +73,10 @@ def test_an_empty_corpus_gives_no_pieces(spark, folder, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_no_stage_fails_on_bytes_that_are_not_utf8(spark, folder):
+    # The text is corrupted on purpose.
+    broken = "concat('a line that is long enough ', string(unhex('FF80')), id)"
+    docs = spark.range(2, numPartitions=1).selectExpr("id as doc_id", f"{broken} as text", "'a' as source")
+    assert all(stage(spark, docs, str(folder)).select("doc_id").collect() for _, stage in corpus_pipeline.STAGES)

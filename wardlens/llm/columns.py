@@ -16,6 +16,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """:func:`or_empty`, with the replacement character for bytes that are not UTF-8, which Python would reject."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

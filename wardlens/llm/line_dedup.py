@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlens.cluster import MAX_BROADCAST_ROWS, broadcast_if_small, store
 from wardlens.functions.values import quoted
-from wardlens.llm.columns import WHITE_SPACE, enveloped, let
+from wardlens.llm.columns import WHITE_SPACE, decodable, enveloped, let
 
 _DOCUMENT = ["doc_key", "text_hash"]
 _VARIANTS = "place struct<doc_key: long, text_hash: long, line_no: int>, variant long, gaps long, is_new boolean"
@@ -153,7 +153,7 @@ def _document_keys() -> dict[str, Column]:
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", "text").withColumns(_document_keys())
+    return documents.select("doc_id", "text").withColumns(_document_keys() | {"text": decodable("text")})
 
 
 def _placed(lines: DataFrame) -> DataFrame:

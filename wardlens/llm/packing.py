@@ -19,7 +19,7 @@ from wardlens.cluster import local_table, store
 from wardlens.errors import UnusableData
 from wardlens.functions.values import constant, draw
 from wardlens.llm.batches import offsets_of, ranges, text_slices
-from wardlens.llm.columns import enveloped
+from wardlens.llm.columns import decodable, enveloped
 from wardlens.llm.pack_plan import Pattern, plan_packing
 from wardlens.llm.prefix_sums import range_rows, sum_before
 from wardlens.llm.tokenizer import shared_encoder
@@ -47,7 +47,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return documents.select(F.col("doc_id").cast("long"), decodable("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.values import SEED, as_column, draw, sigmoid
 from wardlens.llm.batches import text_slices
-from wardlens.llm.columns import or_empty
+from wardlens.llm.columns import decodable
 from wardlens.operators.relational import stack
 
 # The columns of a training row that are not zero, as indices or a slice, and their values.
@@ -37,7 +37,7 @@ class TextClassifier(ABC):
         def margin(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([np.empty(0), *(self.margins(part) for _, part in text_slices(texts))]))
 
-        return sigmoid(_LOG_ODDS_PER_MARGIN * margin(text))
+        return sigmoid(_LOG_ODDS_PER_MARGIN * margin(decodable(text)))
 
 
 def labelled_sample(
@@ -52,7 +52,7 @@ def labelled_sample(
     lot = draw(["doc_id"], "training sample")
     known = labels.select("doc_id", as_column(label).try_cast("double").alias("label")).dropna()
     drawn = stack(known.where(F.col("label") == value).orderBy(lot).limit(max_rows) for value in (0, 1))
-    texts = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = documents.select("doc_id", decodable("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     chars, in_order = F.length("text"), Window.partitionBy("label").orderBy(lot, "text")
     spent = F.sum(chars).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - chars
     fits = (spent < max_chars) & (F.row_number().over(in_order) <= max_rows)

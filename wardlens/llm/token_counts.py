@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.values import as_column
 from wardlens.llm.batches import ranges, text_slices
-from wardlens.llm.columns import or_empty
+from wardlens.llm.columns import decodable, or_empty
 from wardlens.llm.tokenizer import Encoder, shared_encoder
 
 _SECTIONS = "array<struct<name: string, start: long, length: long>>"
@@ -71,8 +71,8 @@ def count_section_tokens(
             for rows, texts in text_slices(batch["text"]):
                 yield _count_batch(batch[rows], texts, encoder.value, allocate)
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text", sections.cast(_SECTIONS).alias("sections"))
-    return rows.mapInArrow(count, _COUNTS)
+    rows = documents.select(F.col("doc_id").cast("long"), decodable("text"), sections.cast(_SECTIONS))
+    return rows.toDF("doc_id", "text", "sections").mapInArrow(count, _COUNTS)
 
 
 def count_field_tokens(
