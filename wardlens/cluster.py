@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 import pyarrow as pa
@@ -129,10 +129,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order; after a failure none starts."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         try:
-            return [future.result() for future in futures]
+            wait(futures, return_when=FIRST_EXCEPTION)
         finally:
             pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
