@@ -44,6 +44,13 @@ def test_the_encoder_gives_the_tokenizers_ids_and_offsets(encoders, texts):
     assert [list(zip(*spans)) for spans in encoder.spans(column)] == [encoding.offsets for encoding in expected]
 
 
+def test_a_full_memory_of_words_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr("wardlens.llm.tokenizer._MEMORY_BYTES", 3000)
+    encoder, generator = Encoder(tokenizer.to_str()), random.Random(0)
+    for text in (prose(generator, 100) for _ in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize("rule", RULES)
 def test_crossing_tokens_are_allocated_by_the_rule(spark, tokenizer, rule):
     generator, rows, tokens, crossing = random.Random(0), [], Counter(), Counter()

@@ -22,7 +22,7 @@ from wardlens.llm.batches import offsets_of, ranges, text_slices
 from wardlens.llm.columns import decodable, enveloped
 from wardlens.llm.pack_plan import Pattern, plan_packing
 from wardlens.llm.prefix_sums import range_rows, sum_before
-from wardlens.llm.tokenizer import shared_encoder
+from wardlens.llm.tokenizer import ENCODED_AT_ONCE, shared_encoder
 
 CAPACITY = 1024
 
@@ -42,7 +42,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], ENCODED_AT_ONCE):
                 ids, offsets = encoder.value.encode(texts)
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)

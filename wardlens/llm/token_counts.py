@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.values import as_column
 from wardlens.llm.batches import ranges, text_slices
 from wardlens.llm.columns import decodable, or_empty
-from wardlens.llm.tokenizer import Encoder, shared_encoder
+from wardlens.llm.tokenizer import ENCODED_AT_ONCE, Encoder, shared_encoder
 
 _SECTIONS = "array<struct<name: string, start: long, length: long>>"
 _COUNTS = (
@@ -68,7 +68,7 @@ def count_section_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], ENCODED_AT_ONCE):
                 yield _count_batch(batch[rows], texts, encoder.value, allocate)
 
     rows = documents.select(F.col("doc_id").cast("long"), decodable("text"), sections.cast(_SECTIONS))

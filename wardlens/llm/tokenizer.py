@@ -23,12 +23,14 @@ from wardlens.llm.batches import from_utf8, offsets_of, utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
+# Encoding takes some twenty times the size of its text in memory.
+ENCODED_AT_ONCE = 6 << 20
 
 _SPACE = 0x20
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 48 << 20
 
 
 def default_tokenizer_file() -> str:
@@ -111,9 +113,11 @@ class Encoder:
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct words. A full memory keeps its older half, which the common words have entered."""
-        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy()
-        is_new = places < 0
-        places, new = np.where(is_new, len(self._known) + is_new.cumsum() - 1, places), words.filter(is_new)
+        # The memory is probed against a hash table of the batch, which is far smaller than one of the memory.
+        matches, places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
         learned = pa.table({"word": new, "ids": self._encode_words(new)})
         known = pa.concat_tables([self._known, learned]).combine_chunks()
         self._known = known if known.nbytes < _MEMORY_BYTES else known.slice(0, len(known) // 2)
