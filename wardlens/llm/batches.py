@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+# Splitting or encoding a text takes some twenty times its size in memory.
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.StringArray]]:
@@ -22,6 +23,8 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
     cuts = np.searchsorted(ends, np.arange(1, parts) * ends[-1] // parts) + 1
     for start, stop in pairwise(sorted({0, *cuts.tolist(), len(texts)})):
         yield slice(start, stop), texts[start:stop]
+        # Arrow would keep what the slice took, also while the worker idles beside a JVM that needs the room.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

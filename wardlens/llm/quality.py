@@ -29,7 +29,6 @@ _HASH_BITS = 19
 _SMOOTHING = 1.0
 _COST = 10.0
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,7 +83,7 @@ def _scaled(kinds: tuple[np.ndarray, ...], ratios: np.ndarray) -> tuple[np.ndarr
 
 def _grams(texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, the distinct columns of its word n-grams and of its shape n-grams."""
-    for _, part in text_slices(texts, _SLICE_BYTES):
+    for _, part in text_slices(texts):
         vocabulary, words, offsets = split_words(part)
         data, starts = utf8(vocabulary)
         spellings, shapes = _hashes(data, starts)[words], _hashes(*_shapes(data, starts))[words]

@@ -23,14 +23,12 @@ from wardlens.llm.batches import from_utf8, offsets_of, utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
-# Encoding takes some twenty times the size of its text in memory.
-ENCODED_AT_ONCE = 6 << 20
 
 _SPACE = 0x20
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 
 
 def default_tokenizer_file() -> str:
