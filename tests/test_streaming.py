@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the order of arrival and however they are interrupted."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,26 @@ def test_vital_summaries(spark, tiny_dir, stays, in_two_runs):
     assert_same_rows(live, batch.select("stay_id", "concept", "count", "mean", "min", "max", "std").toDF(*live.columns))
 
 
+def test_an_admission_with_many_overlapping_stays_is_salted(spark, tmp_path, monkeypatch):
+    ids, entry = ("1L as subject_id", "1L as hadm_id"), "timestamp_ntz'2150-01-01 00:00:00'"
+    overlapping = spark.range(30).selectExpr(*ids, "id as stay_id", f"{entry} + id * interval 1 minute as intime")
+    readings = "50912 as itemid", f"{entry} + id * interval 1 minute as charttime", "double(id) as valuenum"
+    labs = spark.range(100).selectExpr("id as row_seq", *ids, *readings)
+    labs.write.parquet(f"{tmp_path}/landing")
+    tasks, salted = [], partial(jobs.join_many_to_many, task_pairs=100)
+
+    def watched(left, right, keys):
+        joined = salted(left, right, keys)
+        tasks.append(joined.select(F.spark_partition_id()).distinct().count())
+        return joined
+
+    monkeypatch.setattr(jobs, "join_many_to_many", watched)
+    arriving = spark.readStream.schema(labs.schema).parquet(f"{tmp_path}/landing")
+    trends = jobs.keep_lab_trends(arriving, overlapping, f"{tmp_path}/out").result()
+    assert sorted(trends.collect()) == [(stay, 50912, 100 - stay, stay, 99, 99 - stay) for stay in range(30)]
+    assert min(tasks) > 1
+
+
 def test_lab_trends(spark, tiny_dir, stays, in_two_runs):
     live = in_two_runs(schemas.LABEVENTS, jobs.keep_lab_trends, stays)
     assert_same_rows(live, lab_trends(read_table(spark, tiny_dir, schemas.LABEVENTS), stays).select(*live.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.times import time_order, window_end
 from wardlens.functions.values import finite, quoted
-from wardlens.operators.relational import Join
+from wardlens.operators.relational import Join, join_plainly
 
 BASIC_STATISTICS = ("mean", "min", "max", "std", "count")
 TREND_STATISTICS = ("first", "last", "delta")
@@ -26,7 +26,7 @@ def events_in_window(
     time: str,
     anchor: str,
     hours: float,
-    join: Join = lambda left, right, keys: left.join(right, keys),
+    join: Join = join_plainly,
 ) -> DataFrame:
     """Each event with every anchor row of its keys that lies at most ``hours`` before it, ends included.
 

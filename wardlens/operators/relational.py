@@ -32,6 +32,11 @@ def attach_blocks(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> Dat
     return reduce(lambda joined, block: joined.join(block, key, "left"), blocks, base)
 
 
+def join_plainly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An ordinary inner join, for operators that let their caller choose a :data:`Join`."""
+    return left.join(right, list(keys))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which, as in ``groupBy``, null is a key like any other."""
     theirs = {key: f"_right_{key}" for key in keys}

@@ -25,7 +25,7 @@ from wardlens.operators.events import (
     wide_columns,
     widen,
 )
-from wardlens.operators.relational import Join, attach_blocks, join_hot_keys
+from wardlens.operators.relational import Join, attach_blocks, join_hot_keys, join_plainly
 from wardlens.plans.cohort import COHORT, one_row_per_stay
 from wardlens.plans.study import (
     ADMISSION,
@@ -70,9 +70,11 @@ def early_vitals(chart: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED
     return events_in_window(readings, stays, STAY_KEYS, "charttime", "intime", study.window_hours)
 
 
-def early_labs(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
+def early_labs(
+    labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED, join: Join = join_plainly
+) -> DataFrame:
     """The results of each stay's admission that fall in the stay's window."""
-    return events_in_window(labs, stays, [PATIENT, ADMISSION], "charttime", "intime", study.window_hours)
+    return events_in_window(labs, stays, [PATIENT, ADMISSION], "charttime", "intime", study.window_hours, join)
 
 
 def vital_summaries(chart: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
@@ -96,9 +98,14 @@ def lab_features(labs: DataFrame, cohort: DataFrame, study: Study = AS_PUBLISHED
     return _for_every_stay(cohort, _lab_columns(labs, cohort, study))
 
 
-def lab_trends(labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED) -> DataFrame:
-    """Per stay and item, the :func:`event_trends` of the usable early results."""
-    results = early_labs(labs.where(is_finite("valuenum")), stays, study)
+def lab_trends(
+    labs: DataFrame, stays: DataFrame, study: Study = AS_PUBLISHED, join: Join = join_plainly
+) -> DataFrame:
+    """Per stay and item, the :func:`event_trends` of the usable early results.
+
+    A cohort has one stay per admission. Where many stays of an admission can overlap, pass a salting ``join``.
+    """
+    results = early_labs(labs.where(is_finite("valuenum")), stays, study, join)
     return event_trends(results, [STAY, "itemid"], "charttime", "row_seq", "valuenum")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.models.linear import LinearModel
 from wardlens.operators.events import merge_summaries, merge_trends
 from wardlens.operators.metrics import CONFUSION_CELLS, threshold_metrics
+from wardlens.operators.relational import join_many_to_many
 from wardlens.plans.cohort import first_stays, with_mortality
 from wardlens.plans.evaluation import DEATH_MEASURES, decided_scores
 from wardlens.plans.features import lab_trends, vital_summaries
@@ -70,11 +71,14 @@ def keep_vital_summaries(
 def keep_lab_trends(
     labs: DataFrame, stays: DataFrame, out_dir: str, study: Study = AS_PUBLISHED, interval: str | None = None
 ) -> LiveTable:
-    """Each stay's first and latest early result per item from a stream of ``labs`` in any order."""
+    """Each stay's first and latest early result per item from a stream of ``labs`` in any order.
+
+    A result counts for every stay of its admission whose window holds it, so an admission with many is salted.
+    """
     entries, merge = _entries(stays), partial(merge_trends, keys=[STAY, "itemid"])
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return lab_trends(batch, entries.near(batch), study)
+        return lab_trends(batch, entries.near(batch), study, join_many_to_many)
 
     live = accumulate_stream(labs.select("row_seq", PATIENT, ADMISSION, *_READING), summarize, merge, out_dir, interval)
     return live.showing(STAY, "itemid", "n_values", "start_value", "end_value", "delta")
