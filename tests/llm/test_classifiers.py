@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, documents, odd_documents, prose
 from tests.support import frame, pairwise_auc
+from wardlens.errors import MissingInput
 from wardlens.llm.quality import QualityModel
 from wardlens.llm.queries import quality_scores, read, toxicity_model, toxicity_scores
 from wardlens.llm.sentences import Sentences
@@ -107,6 +108,22 @@ def test_odd_rows_get_a_score(request, spark, name):
     assert documents(spark, []).select(model.score("text")).isEmpty()
 
 
+def test_saved_models_give_the_same_margins(spark, tmp_path, toxicity, quality):
+    texts = pa.array(["", "nitxwit ahead", "BUY!! NOW!!", prose(random.Random(4), 300)])
+    untaught = ToxicityModel.from_texts(texts, np.zeros(len(texts), bool))
+    for number, model in enumerate([toxicity, quality, untaught]):
+        model.save(spark, f"{tmp_path}/{number}")
+        assert type(model).load(spark, f"{tmp_path}/{number}").margins(texts).tolist() == model.margins(texts).tolist()
+    for other in ("0", "absent"):
+        with pytest.raises(MissingInput, match="no saved QualityModel"):
+            QualityModel.load(spark, f"{tmp_path}/{other}")
+
+
+def test_only_junk_rows_are_dropped(spark, quality):
+    rows = documents(spark, ["deal " * 50, prose(random.Random(3), 80)])
+    assert quality.keep_clean(rows, 0.3).collect() == rows.collect()[1:]
+
+
 def test_only_toxic_rows_are_dropped(spark, toxicity):
     rows = odd_documents(spark).withColumn("text", F.replace("text", F.lit("first text"), F.lit("nitwit")))
     kept = toxicity.keep_clean(rows, 0.3).collect()
@@ -122,6 +139,13 @@ def test_the_training_sample_is_bounded_and_skips_unusable_labels(spark):
     assert sum(map(len, labelled_sample(texts, labels, "toxic", 1000, 24)[0].to_pylist())) == 48
 
 
+def test_very_long_texts_do_not_crowd_out_the_training_sample(spark):
+    texts = documents(spark, ["long " * 400] * 30 + [f"text {number}" for number in range(10)])
+    labels = frame(spark, "doc_id long, toxic int", [(number, int(number > 0)) for number in range(40)])
+    sample, toxic = labelled_sample(texts, labels, "toxic", 100, 1000)
+    assert Counter(zip(map(len, sample.to_pylist()), toxic)) == {(6, True): 10, (2000, True): 1, (2000, False): 1}
+
+
 def test_models_without_labels_have_no_opinion(spark):
     nothing, labels = documents(spark, []), frame(spark, "doc_id long, quality int, toxic int", [])
     assert ToxicityModel.fit(nothing, labels).margins(pa.array(["nitwit", ""])).tolist() == [-1, -1]

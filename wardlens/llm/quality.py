@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ class QualityModel(TextClassifier):
     weights: np.ndarray
     bias: float
 
+    saved_columns = "ratios array<float>, weights array<float>, bias double"
+
     @classmethod
     def fit(
         cls,
@@ -74,6 +77,17 @@ class QualityModel(TextClassifier):
         rows = (_scaled(kinds, self.ratios) for kinds in _grams(texts))
         return np.array([self.weights[columns] @ values for columns, values in rows], float) + self.bias
 
+    def keep_clean(self, documents: DataFrame, threshold: float) -> DataFrame:
+        """The rows, with all their columns, whose ``text`` scores at least ``threshold``. Nothing is shuffled."""
+        return documents.where(self.score("text") >= threshold)
+
+    def _to_row(self) -> tuple:
+        return self.ratios, self.weights, self.bias
+
+    @classmethod
+    def _from_row(cls, row: dict[str, Any]) -> QualityModel:
+        return cls(np.array(row["ratios"], np.float32), np.array(row["weights"], np.float32), row["bias"])
+
 
 def _scaled(kinds: tuple[np.ndarray, ...], ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indicators times their ratios. Words and shapes each get at most unit length, however long the text."""

@@ -14,6 +14,7 @@ from wardlens.llm.mixing import Mix, cyclic_weights
 from wardlens.llm.packing import cut_pieces, pack
 from wardlens.llm.quality import QualityModel
 from wardlens.llm.simhash import near_duplicate_groups
+from wardlens.llm.sketches import BottomK
 from wardlens.llm.svm import TextClassifier
 from wardlens.llm.token_counts import count_section_tokens, paragraphs
 from wardlens.llm.tokenizer import default_tokenizer_file
@@ -71,6 +72,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch of five-word shingles, and how many distinct shingles it has."""
+    return BottomK().fingerprints(spread(read(spark, data_dir, "documents")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens, with a checksum of its ids."""
     return pack(checksummed_pieces(spread(read(spark, data_dir, "documents"))).drop("ids"))

@@ -1,30 +1,42 @@
-"""What the two text classifiers share: a bounded training sample, the solver, and scoring a column."""
+"""What the two text classifiers share: a bounded training sample, the solver, scoring a column, and saving."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlens.cluster import local_table
+from wardlens.errors import MissingInput
 from wardlens.functions.values import SEED, as_column, draw, sigmoid
 from wardlens.llm.batches import text_slices
 from wardlens.llm.columns import decodable
 from wardlens.operators.relational import stack
+from wardlens.sources.files import Location
 
 # The columns of a training row that are not zero, as indices or a slice, and their values.
 Row = tuple[np.ndarray | slice, np.ndarray]
 
 _LOG_ODDS_PER_MARGIN = 4.0
+_FAIR_SHARE = 0.1
 _MAX_EPOCHS = 200
 _TOLERANCE = 0.05
 
 
 class TextClassifier(ABC):
-    """A fitted model that gives each whole text a margin: positive for label 1, negative for label 0."""
+    """A fitted model that gives each whole text a margin: positive for label 1, negative for label 0.
+
+    Attributes:
+        saved_columns: The schema of the single row in which the model is saved.
+    """
+
+    saved_columns: ClassVar[str]
 
     @abstractmethod
     def margins(self, texts: pa.StringArray) -> np.ndarray:
@@ -39,6 +51,33 @@ class TextClassifier(ABC):
 
         return sigmoid(_LOG_ODDS_PER_MARGIN * margin(decodable(text)))
 
+    @abstractmethod
+    def keep_clean(self, documents: DataFrame, threshold: float) -> DataFrame:
+        """The rows, with all their columns, whose ``text`` scores on the wanted side of ``threshold``."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new path as Parquet, so that it can judge corpora that have no labels."""
+        local_table(spark, self.saved_columns, [self._to_row()]).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model of this kind. It gives exactly the scores that it gave before."""
+        if Location(spark, path).exists():
+            saved = spark.read.parquet(path)
+            if saved.columns == StructType.fromDDL(cls.saved_columns).names:
+                (row,) = saved.toArrow().to_pylist()
+                return cls._from_row(row)
+        raise MissingInput(f"There is no saved {cls.__name__} at {path}.")
+
+    @abstractmethod
+    def _to_row(self) -> tuple:
+        """The values of the :attr:`saved_columns`."""
+
+    @classmethod
+    @abstractmethod
+    def _from_row(cls, row: dict[str, Any]) -> Self:
+        """The model that was saved as this row."""
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int
@@ -47,13 +86,15 @@ def labelled_sample(
 
     ``labels`` gives the 0/1 ``label`` of a ``doc_id``; its other rows are ignored, and one that is repeated counts
     as often. Each class supplies at most ``max_rows`` texts, and no more once they reach ``max_chars``
-    characters. The ids are drawn first, so the documents are scanned but not shuffled.
+    characters. Texts that would take over a tenth of those come last, so that a few very long ones cannot crowd
+    out their class. The ids are drawn first, so the documents are scanned but not shuffled.
     """
     lot = draw(["doc_id"], "training sample")
     known = labels.select("doc_id", as_column(label).try_cast("double").alias("label")).dropna()
     drawn = stack(known.where(F.col("label") == value).orderBy(lot).limit(max_rows) for value in (0, 1))
     texts = documents.select("doc_id", decodable("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    chars, in_order = F.length("text"), Window.partitionBy("label").orderBy(lot, "text")
+    chars = F.length("text")
+    in_order = Window.partitionBy("label").orderBy(chars > _FAIR_SHARE * max_chars, lot, "text")
     spent = F.sum(chars).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - chars
     fits = (spent < max_chars) & (F.row_number().over(in_order) <= max_rows)
     sample = texts.select("text", "label", lot.alias("lot"), fits.alias("fits")).where("fits")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,11 @@ class ToxicityModel(TextClassifier):
     weights: np.ndarray
     bias: float
 
+    saved_columns = (
+        "landmarks array<string>, decay double, squarings int, "
+        "sentence_weights array<float>, sentence_bias double, weights array<double>, bias double"
+    )
+
     @classmethod
     def fit(
         cls,
@@ -133,6 +139,16 @@ class ToxicityModel(TextClassifier):
         """The rows, with all their columns, whose ``text`` scores below ``threshold``. Nothing is shuffled."""
         return documents.where(self.score("text") < threshold)
 
+    def _to_row(self) -> tuple:
+        machine, kernel = self.sentences, self.sentences.kernel
+        return kernel.landmarks, kernel.decay, kernel.squarings, machine.weights, machine.bias, self.weights, self.bias
+
+    @classmethod
+    def _from_row(cls, row: dict[str, Any]) -> ToxicityModel:
+        kernel = LandmarkKernel(row["landmarks"], row["decay"], row["squarings"])
+        machine = SentenceModel(kernel, np.array(row["sentence_weights"], np.float32), row["sentence_bias"])
+        return cls(machine, np.array(row["weights"]), row["bias"])
+
 
 def _fit_dense(rows: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     return fit_hinge([(slice(None), row) for row in rows], positive, rows.shape[1], cost)
