@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.cluster import tasks_for
 from wardlens.functions.times import hours_between, time_order
 from wardlens.operators.concepts import concept_names, map_concepts
 from wardlens.operators.relational import stack
@@ -18,7 +19,8 @@ def hourly_series(chart: DataFrame, labs: DataFrame, cohort: DataFrame, study: S
     """One row for every stay, ``measurement`` and ``hour_no`` of the window, whose very end counts to its last hour.
 
     ``n_values`` and ``mean_value`` describe that hour's finite values. ``latest_value`` is the last one up to the
-    hour's end, by time and then by position, and ``hours_since`` is its age at that end.
+    hour's end, by time and then by position, and ``hours_since`` is its age at that end. ``cohort`` is read several
+    times, so pass stored rows.
     """
     stays, last_hour = cohort.select(*STAY_KEYS, "intime"), math.ceil(study.window_hours) - 1
     early = early_vitals(chart, stays, study), early_labs(map_concepts(labs, study.lab_items), stays, study)
@@ -37,11 +39,12 @@ def hourly_series(chart: DataFrame, labs: DataFrame, cohort: DataFrame, study: S
             F.max("hours").alias("last_hours"),
         )
     )
-    names = F.lit(concept_names(study.vital_items + study.lab_items))
-    grid = stays.select(STAY, F.explode(names).alias("measurement"))
+    names = concept_names(study.vital_items + study.lab_items)
+    grid = stays.select(STAY, F.explode(F.lit(names)).alias("measurement"))
     grid = grid.withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(last_hour))))
     # A stay has a fixed number of slots, so one shuffle by stay serves both filling the grid and carrying forward.
-    slots = grid.unionByName(observed, allowMissingColumns=True).repartition(STAY).groupBy(slot)
+    tasks = tasks_for(stays.sparkSession, stays.count() * len(names) * (last_hour + 1))
+    slots = grid.unionByName(observed, allowMissingColumns=True).repartition(tasks, STAY).groupBy(slot)
     filled = slots.agg(*(F.max(name).alias(name) for name in observed.columns if name not in slot))
     so_far = Window.partitionBy(STAY, "measurement").orderBy("hour_no")
     return filled.select(
