@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.cluster import tasks_for
 from wardlens.functions.values import finite, quoted
 from wardlens.functions.vectors import name_at
 from wardlens.operators.relational import feature_list, join_hot_keys, stack, to_long
@@ -130,18 +131,26 @@ def coverage(
     """Per group: ``n_rows``, ``n_missing`` values, and the exact distinct count of each owner column.
 
     ``owners`` maps output names to id columns. ``members``, a table of some of those ids, restricts the
-    events; it is joined after they have been reduced to one row per group and owner.
+    events; it is joined after they have been reduced to one row per group and owner. The ids are then told apart
+    in a number of tasks that grows with the events, so that a task holds a bounded share of them.
     """
-    owned = events.groupBy(*groups, *owners.values()).agg(
-        F.count("*").alias("n_rows"), F.count_if(finite(value).isNull()).alias("n_missing")
-    )
+    ids = list(dict.fromkeys(owners.values()))
+    counts = {"n_rows": F.count("*"), "n_missing": F.count_if(finite(value).isNull())}
+    owned = events.groupBy(*groups, *ids).agg(*(count.alias(name) for name, count in counts.items()))
     if members is not None:
         owned = join_hot_keys(owned, members.distinct(), members.columns)
-    return owned.groupBy(*groups).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_missing").alias("n_missing"),
-        *(F.count_distinct(owner).alias(name) for name, owner in owners.items()),
-    )
+    sums = [F.sum(name).alias(name) for name in counts]
+
+    def alone(owner: str) -> Column:
+        """A row with only this one of its ids. The counts go with the first id, so they are added once."""
+        kept = (F.when(F.lit(name == owner), F.col(name)).alias(name) for name in ids)
+        return F.struct(*kept, *((F.col(name) * int(owner == ids[0])).alias(name) for name in counts))
+
+    if ids:
+        single = owned.select(*groups, F.inline(F.array(*map(alone, ids))))
+        tasks = tasks_for(events.sparkSession, events.count())
+        owned = single.repartition(tasks, *groups, *ids).groupBy(*groups, *ids).agg(*sums)
+    return owned.groupBy(*groups).agg(*sums, *(F.count(owner).alias(name) for name, owner in owners.items()))
 
 
 def approx_coverage(events: DataFrame, groups: Sequence[str], owners: Mapping[str, str]) -> DataFrame:
