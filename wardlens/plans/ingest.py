@@ -28,11 +28,11 @@ def load_sources_job(spark: SparkSession, csv_dir: str, out_dir: str) -> Run:
     ``<out_dir>/sources`` is then a source folder for the other jobs. Each file of events is ordered by item,
     which takes no shuffle and lets a scan for the study's items skip the pages of all others.
     """
-    sources = vars(SourceTables.read(spark, csv_dir))
+    sources = vars(SourceTables.read(spark, csv_dir, single_use=True))
 
     def store(run: Run, name: str, table: DataFrame) -> DataFrame:
         by_item = table.sortWithinPartitions("itemid") if "itemid" in table.columns else table
-        return run.write_table(name, by_item)
+        return run.write_table(name, by_item, compression="zstd")
 
     def build(run: Run) -> None:
         loaded = concurrently(spark, [partial(store, run, name, table) for name, table in sources.items()])
